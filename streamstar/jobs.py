@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
-from streamstar.plans import enrichment, reports, warehouse
+from streamstar.plans import diagnostics, enrichment, reports, warehouse
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 
@@ -56,8 +56,6 @@ def dim_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the time dimension and the start-time texts that did not parse."""
-    from streamstar.plans import diagnostics
-
     staging = _staging(spark, data_dir)
     store = _store(spark, "dim_time")
     store.write("time", warehouse.build_time(staging))
@@ -188,3 +186,33 @@ def dim_games_with_fuzzy_titles(spark: SparkSession, data_dir: str) -> DataFrame
 def fact_streams_with_title_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.build_streams_with_title_map(_staging(spark, data_dir),
                                                    _catalog(spark, data_dir))
+
+
+# --- diagnostics ---------------------------------------------------------------------
+
+def unparsable_stream_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.unparsable_stream_times(_staging(spark, data_dir))
+
+
+def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.dropped_rows_report(_staging(spark, data_dir))
+
+
+def lost_streams_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.lost_streams_report(_staging(spark, data_dir), _catalog(spark, data_dir))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.redelivered_files(_staging(spark, data_dir))
+
+
+def broadcaster_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.broadcaster_renames(_staging(spark, data_dir))
+
+
+def namesake_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.namesake_broadcasters(_staging(spark, data_dir))
+
+
+def game_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.game_switches(_staging(spark, data_dir))

@@ -261,3 +261,69 @@ FROM titles t JOIN usable u USING (game_title)
 WHERE t.game_title NOT IN (SELECT game_title FROM title_hit)
 GROUP BY t.game_title, t.match_key
 """
+
+UNPARSABLE_STREAM_TIMES_SQL = WAREHOUSE_CTES + """
+SELECT stream_time, CAST(count(*) AS BIGINT) AS n_rows
+FROM parsed WHERE stream_time IS NOT NULL AND time_id IS NULL
+GROUP BY stream_time
+"""
+
+DROPPED_ROWS_REPORT_SQL = WAREHOUSE_CTES + """
+SELECT reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
+  SELECT CASE
+    WHEN stream_id IS NULL THEN 'no_stream_id'
+    WHEN game_title IS NULL OR game_title = '-1' THEN 'no_title'
+    WHEN broadcaster_id IS NULL OR broadcaster_name IS NULL THEN 'no_broadcaster'
+    WHEN time_id IS NULL THEN 'no_time' END AS reason
+  FROM parsed
+) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+LOST_STREAMS_REPORT_SQL = WAREHOUSE_CTES + """
+SELECT b.stream_id, b.game_title,
+  CASE WHEN EXISTS (SELECT 1 FROM title_hit h JOIN games g ON g.game_id = CAST(h.id AS VARCHAR)
+                    WHERE h.game_title = b.game_title)
+       THEN 'other_spelling' ELSE 'no_game' END AS reason
+FROM best_stream b
+WHERE b.game_title NOT IN (SELECT game_title FROM games)
+"""
+
+REDELIVERED_FILES_SQL = r"""
+WITH files AS (
+  SELECT source_file, count(*) AS n_rows FROM stream_rows GROUP BY source_file
+),
+rowsets AS (
+  SELECT source_file, list(r ORDER BY r) AS content FROM (
+    SELECT source_file, to_json(struct_pack(stream_id, views, stream_time, game_title,
+      broadcaster_id, broadcaster_name, delay_setting, broadcaster_followers, partner_status,
+      broadcaster_language, broadcaster_total_views, stream_language, broadcaster_created_time,
+      playback_bitrate, source_resolution, empty_col))::VARCHAR AS r
+    FROM stream_rows
+  ) GROUP BY source_file
+)
+SELECT a.source_file, min(b.source_file) AS copy_of, CAST(f.n_rows AS BIGINT) AS n_rows
+FROM rowsets a JOIN rowsets b ON a.content = b.content AND a.source_file <> b.source_file
+JOIN files f ON f.source_file = a.source_file
+GROUP BY a.source_file, f.n_rows
+"""
+
+BROADCASTER_RENAMES_SQL = """
+SELECT broadcaster_id, list_sort(list(DISTINCT broadcaster_name)) AS names,
+  CAST(count(DISTINCT broadcaster_name) AS INTEGER) AS n_names
+FROM stream_rows WHERE broadcaster_id IS NOT NULL AND broadcaster_name IS NOT NULL
+GROUP BY broadcaster_id HAVING count(DISTINCT broadcaster_name) >= 2
+"""
+
+NAMESAKE_BROADCASTERS_SQL = """
+SELECT broadcaster_name, list_sort(list(DISTINCT broadcaster_id)) AS ids,
+  CAST(count(DISTINCT broadcaster_id) AS INTEGER) AS n_ids
+FROM stream_rows WHERE broadcaster_id IS NOT NULL AND broadcaster_name IS NOT NULL
+GROUP BY broadcaster_name HAVING count(DISTINCT broadcaster_id) >= 2
+"""
+
+GAME_SWITCHES_SQL = """
+SELECT stream_id, list_sort(list(DISTINCT game_title)) AS titles,
+  CAST(count(DISTINCT game_title) AS INTEGER) AS n_titles
+FROM stream_rows WHERE stream_id IS NOT NULL AND game_title IS NOT NULL AND game_title <> '-1'
+GROUP BY stream_id HAVING count(DISTINCT game_title) >= 2
+"""
