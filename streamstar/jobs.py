@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
-from streamstar.plans import diagnostics, enrichment, reports, warehouse
+from streamstar.plans import diagnostics, enrichment, reports, responses, warehouse
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 
@@ -37,6 +37,10 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_catalog")
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_responses")
+
+
 def _warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return warehouse.build_warehouse(_staging(spark, data_dir), _catalog(spark, data_dir))
 
@@ -73,6 +77,17 @@ def dim_games_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("games")
 
 
+def dim_games_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the game dimension from stored search answers."""
+    staging = _staging(spark, data_dir)
+    answers = _responses(spark, data_dir)
+    missing = (responses.title_answers(staging, answers).where(F.col("id").isNull()).count())
+    log.info("%d distinct usable titles have no usable stored answer", missing)
+    store = _store(spark, "dim_games_from_responses")
+    store.write("games", responses.build_games_from_responses(staging, answers))
+    return store.read("games")
+
+
 def fact_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write games, then the stream fact keyed to them."""
     staging = _staging(spark, data_dir)
@@ -216,3 +231,17 @@ def namesake_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.game_switches(_staging(spark, data_dir))
+
+
+# --- stored search answers -----------------------------------------------------------
+
+def scan_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.scan_search_responses(_responses(spark, data_dir))
+
+
+def search_response_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.search_response_hits(_responses(spark, data_dir))
+
+
+def first_hit_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.first_hit_per_title(_responses(spark, data_dir))
