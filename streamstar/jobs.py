@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
-from streamstar.plans import diagnostics, enrichment, reports, responses, warehouse
+from streamstar.plans import diagnostics, enrichment, reports, responses, staging, warehouse
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
+from streamstar.sources.delivery import read_delivery_lines
 
 log = logging.getLogger("streamstar")
 
@@ -245,3 +246,55 @@ def search_response_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_hit_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.first_hit_per_title(_responses(spark, data_dir))
+
+
+# --- delivered files -----------------------------------------------------------------
+# These take the delivery folder itself: every file below it is one delivered file.
+
+def stage_delivery(spark: SparkSession, folder: str, header: bool = False,
+                   store: TableStore | None = None) -> DataFrame:
+    """File-level load of a delivery folder into staging.
+
+    Accepted files are appended to the ``staging`` table, partitioned by the
+    delivery day folder; bad lines of rejected files go to ``quarantine`` with
+    their reasons. Returns the staged rows of this delivery.
+    """
+    store = store or _store(spark, "stage_delivery")
+    rows, bad = staging.stage_files(read_delivery_lines(spark, folder, header=header))
+    _append_staged(store, rows, bad)
+    return _appended(store, folder)
+
+
+def stage_delivery_row_level(spark: SparkSession, folder: str,
+                             store: TableStore | None = None) -> DataFrame:
+    """Row-level load: every good line is staged, bad lines are quarantined."""
+    store = store or _store(spark, "stage_delivery_row_level")
+    rows, bad = staging.stage_lines(read_delivery_lines(spark, folder))
+    _append_staged(store, rows, bad)
+    return _appended(store, folder)
+
+
+def _append_staged(store: TableStore, rows: DataFrame, bad: DataFrame) -> None:
+    store.append("quarantine", bad)
+    store.append("staging", rows.withColumn("delivery_day", F.split("source_file", "/")[0]),
+                 partition_by=["delivery_day"])
+
+
+def _appended(store: TableStore, folder: str) -> DataFrame:
+    return store.read_appended("staging").drop("delivery_day")
+
+
+def check_row_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every delivered line that does not fit the layout."""
+    store = _store(spark, "check_row_types")
+    store.write("rejects", staging.check_row_types(read_delivery_lines(spark, folder)))
+    return store.read("rejects")
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.rejected_files(read_delivery_lines(spark, folder))
+
+
+def delivery_load_audit(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Account for every entry of ``manifest`` (source_file, n_lines)."""
+    return staging.delivery_load_audit(manifest, read_delivery_lines(spark, folder))

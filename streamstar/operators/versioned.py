@@ -7,6 +7,10 @@ see half a table. Each write therefore goes to a new version folder
 so a failed or unpublished write leaves them on the previous version.
 Candidate versions can be written unpublished and published later, which is
 how an audited load switches readers over only when its checks pass.
+
+Append-only tables (staging, quarantine) are not versioned: ``append`` adds
+files to ``<root>/<table>/rows`` through Spark's commit protocol, so a failed
+append adds nothing.
 """
 
 from __future__ import annotations
@@ -63,3 +67,13 @@ class TableStore:
         """Point readers of ``table`` at ``version``."""
         pointer = self.spark.createDataFrame([(version,)], "value string").coalesce(1)
         pointer.write.mode("overwrite").text(self._pointer(table))
+
+    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Append rows to an append-only table."""
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{table}/rows")
+
+    def read_appended(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{table}/rows")
