@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
-from streamstar.plans import diagnostics, enrichment, reports, responses, staging, warehouse
+from streamstar.plans import (catalog, diagnostics, enrichment, load, merges, reports, responses,
+                              staging, warehouse)
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
@@ -28,6 +29,8 @@ PERIOD_START = dt.date(2015, 2, 1)
 PERIOD_END = dt.date(2015, 2, 15)
 REPORT_YEAR, REPORT_MONTH = 2015, 2
 TOP_K = 10
+# The last delivery day of the first load in the packaged merge jobs.
+FIRST_LOAD_LAST_DAY = dt.date(2015, 2, 14)
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,3 +301,118 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_load_audit(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """Account for every entry of ``manifest`` (source_file, n_lines)."""
     return staging.delivery_load_audit(manifest, read_delivery_lines(spark, folder))
+
+
+# --- full load, checks, publish, marts ------------------------------------------------
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "catalog_changes")
+
+
+def _loaded(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    store = _store(spark, job)
+    load.load_warehouse(store, _staging(spark, data_dir), _catalog(spark, data_dir))
+    return load.read_tables(store)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all history, write and check the four tables; (table_name, n_rows)."""
+    store = _store(spark, "load_warehouse")
+    counts = load.load_warehouse(store, _staging(spark, data_dir), _catalog(spark, data_dir))
+    store.write("load_counts", counts)
+    return store.read("load_counts")
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.primary_key_report(_loaded(spark, data_dir, "check_primary_key"))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.not_null_report(_loaded(spark, data_dir, "check_not_null"))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.foreign_key_report(_loaded(spark, data_dir, "check_foreign_keys"))
+
+
+def audit_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write candidate tables, check them and publish only when clean."""
+    store = _store(spark, "audit_and_publish")
+    return load.audit_and_publish(store, _staging(spark, data_dir), _catalog(spark, data_dir))
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marts written after a first load, then refreshed month by month after
+    a reload of the whole history; returns the refreshed marts."""
+    staging_rows = _staging(spark, data_dir)
+    cat = _catalog(spark, data_dir)
+    store = _store(spark, "refresh_marts")
+    path = f"{store.root}/marts"
+    first = load.read_tables(store, load.write_tables(
+        store, merges.staging_until(staging_rows, FIRST_LOAD_LAST_DAY), cat))
+    load.refresh_marts(spark, path, None, first)
+    second = load.read_tables(store, load.write_tables(store, staging_rows, cat))
+    load.refresh_marts(spark, path, first, second)
+    return spark.read.parquet(path).select("mart", "name", "year", "month", "value")
+
+
+# --- merges ---------------------------------------------------------------------------
+
+def upsert_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "upsert_broadcasters")
+    target, merged = merges.upsert_broadcasters(_staging(spark, data_dir), FIRST_LOAD_LAST_DAY)
+    store.write("broadcasters", target)
+    store.write("broadcasters", merges.merge_broadcasters(
+        store.read("broadcasters"), warehouse.build_broadcasters(_staging(spark, data_dir))))
+    return store.read("broadcasters")
+
+
+def upsert_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "upsert_stream_views")
+    staging_rows, cat = _staging(spark, data_dir), _catalog(spark, data_dir)
+    early = merges.staging_until(staging_rows, FIRST_LOAD_LAST_DAY)
+    store.write("streams", warehouse.build_streams(early, enrichment.build_games_from_catalog(early, cat)))
+    source = warehouse.build_streams(staging_rows, enrichment.build_games_from_catalog(staging_rows, cat))
+    store.write("streams", merges.merge_streams(store.read("streams"), source))
+    return store.read("streams")
+
+
+def insert_new_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append only unseen start times to the time table."""
+    store = _store(spark, "insert_new_times")
+    target, _ = merges.insert_new_times(_staging(spark, data_dir), FIRST_LOAD_LAST_DAY)
+    store.append("time", target)
+    later = warehouse.parsed_times(merges.staging_after(_staging(spark, data_dir), FIRST_LOAD_LAST_DAY))
+    current = store.read_appended("time")
+    new_rows = warehouse.time_rows(later.join(current.select("time_id"), "time_id", "left_anti"))
+    store.append("time", new_rows)
+    return store.read_appended("time")
+
+
+def upsert_games_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "upsert_games_replace")
+    staging_rows, cat = _staging(spark, data_dir), _catalog(spark, data_dir)
+    store.write("games", enrichment.build_games_from_catalog(
+        merges.staging_until(staging_rows, FIRST_LOAD_LAST_DAY), cat))
+    store.write("games", merges.merge_games(
+        store.read("games"), enrichment.build_games_from_catalog(staging_rows, cat)))
+    return store.read("games")
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog refreshed with the change feed as a new version."""
+    store = _store(spark, "catalog_refresh")
+    store.write("game_catalog", catalog.refresh_catalog(_catalog(spark, data_dir),
+                                                        _changes(spark, data_dir)))
+    return store.read("game_catalog")
+
+
+def games_after_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the catalog, then upsert games re-resolved against it."""
+    store = _store(spark, "games_after_catalog_refresh")
+    staging_rows, cat = _staging(spark, data_dir), _catalog(spark, data_dir)
+    store.write("games", enrichment.build_games_from_catalog(staging_rows, cat))
+    store.write("game_catalog", catalog.refresh_catalog(cat, _changes(spark, data_dir)))
+    refreshed = enrichment.build_games_from_catalog(staging_rows, store.read("game_catalog"))
+    store.write("games", merges.merge_games(store.read("games"), refreshed))
+    return store.read("games")
