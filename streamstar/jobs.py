@@ -21,6 +21,8 @@ from streamstar.plans import (catalog, diagnostics, enrichment, load, merges, re
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
+from streamstar.streaming import best_rows as streaming_best
+from streamstar.streaming.incremental import IncrementalWarehouse, replay_differences
 
 log = logging.getLogger("streamstar")
 
@@ -29,6 +31,8 @@ PERIOD_START = dt.date(2015, 2, 1)
 PERIOD_END = dt.date(2015, 2, 15)
 REPORT_YEAR, REPORT_MONTH = 2015, 2
 TOP_K = 10
+# The delivery fed a second time by the replay check.
+REPLAY_DAY = dt.date(2015, 2, 10)
 # The last delivery day of the first load in the packaged merge jobs.
 FIRST_LOAD_LAST_DAY = dt.date(2015, 2, 14)
 
@@ -416,3 +420,58 @@ def games_after_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     refreshed = enrichment.build_games_from_catalog(staging_rows, store.read("game_catalog"))
     store.write("games", merges.merge_games(store.read("games"), refreshed))
     return store.read("games")
+
+
+# --- streaming ------------------------------------------------------------------------
+
+# Streaming jobs read the data folder as a landing folder and take the
+# stream_rows file from it.
+STREAM_FILES = "stream_rows.parquet"
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the deliveries into the warehouse day by day; returns streams."""
+    engine = IncrementalWarehouse(_store(spark, "incremental_load"), _catalog(spark, data_dir))
+    engine.run(spark, data_dir, file_glob=STREAM_FILES)
+    return engine.store.read("streams")
+
+
+def streaming_top_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-broadcasters report, refreshed after each streamed delivery."""
+    engine = IncrementalWarehouse(_store(spark, "streaming_top_broadcasters"),
+                                  _catalog(spark, data_dir), report_k=TOP_K)
+    engine.run(spark, data_dir, file_glob=STREAM_FILES)
+    return engine.store.read("top_broadcasters")
+
+
+def streaming_best_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "streaming_best_rows")
+    return streaming_best.run_best_rows(spark, data_dir, store, streaming_best.stream_state(store),
+                                        file_glob=STREAM_FILES)
+
+
+def streaming_best_broadcaster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "streaming_best_broadcaster_rows")
+    return streaming_best.run_best_rows(spark, data_dir, store,
+                                        streaming_best.broadcaster_state(store),
+                                        file_glob=STREAM_FILES)
+
+
+def replay_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery, feed one day again, and list rows that changed."""
+    store = _store(spark, "replay_delivery_check")
+    engine = IncrementalWarehouse(store, _catalog(spark, data_dir))
+    engine.run(spark, data_dir, file_glob=STREAM_FILES)
+    # Snapshot the tables: the time table grows by appends, so a lazy read of
+    # its folder would see rows added by the replay.
+    before = {}
+    for table in ("broadcasters", "time", "games", "streams"):
+        before[table] = store.read(f"before_{table}", store.write(f"before_{table}", store.read(table)))
+    redelivery = f"{store.root}/redelivery"
+    (_staging(spark, data_dir).where(F.col("batch_day") == F.lit(REPLAY_DAY))
+     .write.mode("errorifexists").parquet(redelivery))
+    engine.run(spark, redelivery, source_name="redelivery")
+    after = engine.tables()
+    diff = replay_differences(before, after)
+    store.write("replay_differences", diff)
+    return store.read("replay_differences")

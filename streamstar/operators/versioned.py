@@ -2,11 +2,15 @@
 
 Parquet cannot be overwritten while a plan reads it, and a reader must never
 see half a table. Each write therefore goes to a new version folder
-``<root>/<table>/v-<n>-<id>`` and only then is the table's pointer file
-``<root>/<table>/_CURRENT`` rewritten to name it. Readers resolve the pointer,
-so a failed or unpublished write leaves them on the previous version.
-Candidate versions can be written unpublished and published later, which is
-how an audited load switches readers over only when its checks pass.
+``<root>/<table>/v-<id>``, and readers find the current version of every table
+in a manifest. Publishing writes a new manifest ``<root>/_manifest/seq=<n>``
+(the full table-to-version mapping) with one small job; the highest sequence
+number wins. Several tables published together switch together, a failed or
+unpublished write leaves readers on the previous versions, and candidate
+versions can be written unpublished and published after they pass checks.
+
+The store assumes one writer at a time. It caches the manifest it last read
+or wrote, so resolving a table costs no Spark job; ``refresh`` rereads it.
 
 Append-only tables (staging, quarantine) are not versioned: ``append`` adds
 files to ``<root>/<table>/rows`` through Spark's commit protocol, so a failed
@@ -17,31 +21,55 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 class TableStore:
-    """A folder of versioned Parquet tables with one pointer per table."""
+    """A folder of versioned Parquet tables with one manifest."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, str] | None = None
+        self._seq = -1
+        self._schemas: dict[str, object] = {}
 
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}/_CURRENT"
+    # -- manifest ------------------------------------------------------------------
+    def refresh(self) -> dict[str, str]:
+        try:
+            rows = (self.spark.read.text(f"{self.root}/_manifest")
+                    .select("seq", "value").collect())
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            rows = []
+        self._seq = max((r.seq for r in rows), default=-1)
+        self._versions = dict(r.value.split("\t", 1) for r in rows if r.seq == self._seq)
+        return self._versions
+
+    def versions(self) -> dict[str, str]:
+        return dict(self._versions if self._versions is not None else self.refresh())
 
     def current_version(self, table: str) -> str | None:
-        try:
-            row = self.spark.read.text(self._pointer(table)).first()
-        except Exception as err:  # a table never published has no pointer
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return row.value.strip() if row else None
+        return self.versions().get(table)
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
+    def publish_many(self, versions: dict[str, str]) -> None:
+        """Point readers of several tables at new versions, all at once."""
+        mapping = {**self.versions(), **versions}
+        seq = self._seq + 1
+        lines = self.spark.createDataFrame([(f"{t}\t{v}",) for t, v in sorted(mapping.items())],
+                                           "value string")
+        lines.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifest/seq={seq}")
+        self._versions, self._seq = mapping, seq
+
+    def publish(self, table: str, version: str) -> None:
+        self.publish_many({table: version})
+
+    # -- tables --------------------------------------------------------------------
     def path(self, table: str, version: str | None = None) -> str:
         version = version or self.current_version(table)
         if version is None:
@@ -49,7 +77,10 @@ class TableStore:
         return f"{self.root}/{table}/{version}"
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, version))
+        path = self.path(table, version)
+        schema = self._schemas.get(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
 
     def write(self, table: str, df: DataFrame, publish: bool = True,
               partition_by: list[str] | None = None) -> str:
@@ -58,16 +89,14 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{table}/{version}")
+        path = f"{self.root}/{table}/{version}"
+        writer.parquet(path)
+        if not partition_by:
+            self._schemas[path] = df.schema
         if publish:
             self.publish(table, version)
         return version
 
-    def publish(self, table: str, version: str) -> None:
-        """Point readers of ``table`` at ``version``."""
-        pointer = self.spark.createDataFrame([(version,)], "value string").coalesce(1)
-        pointer.write.mode("overwrite").text(self._pointer(table))
-
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows to an append-only table."""
         writer = df.write.mode("append")
@@ -77,3 +106,4 @@ class TableStore:
 
     def read_appended(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}/rows")
+

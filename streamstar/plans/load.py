@@ -77,12 +77,14 @@ def write_tables(store: TableStore, staging: DataFrame, catalog: DataFrame,
     Returns the version written for each table.
     """
     versions = {
-        "broadcasters": store.write("broadcasters", build_broadcasters(staging), publish),
-        "time": store.write("time", build_time(staging), publish),
-        "games": store.write("games", build_games_from_catalog(staging, catalog), publish),
+        "broadcasters": store.write("broadcasters", build_broadcasters(staging), publish=False),
+        "time": store.write("time", build_time(staging), publish=False),
+        "games": store.write("games", build_games_from_catalog(staging, catalog), publish=False),
     }
     games = store.read("games", versions["games"])
-    versions["streams"] = store.write("streams", build_streams(staging, games), publish)
+    versions["streams"] = store.write("streams", build_streams(staging, games), publish=False)
+    if publish:
+        store.publish_many(versions)
     return versions
 
 
@@ -119,8 +121,7 @@ def audit_and_publish(store: TableStore, staging: DataFrame, catalog: DataFrame)
     store.write("audit", check_summary(candidates))
     failures = store.read("audit")
     if failures.limit(1).count() == 0:
-        for table in TABLES:
-            store.publish(table, versions[table])
+        store.publish_many(versions)
     return failures
 
 
