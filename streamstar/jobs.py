@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
 from streamstar.plans import (catalog, diagnostics, enrichment, load, merges, reports, responses,
-                              staging, warehouse)
+                              sketches, staging, warehouse)
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
@@ -475,3 +475,18 @@ def replay_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     diff = replay_differences(before, after)
     store.write("replay_differences", diff)
     return store.read("replay_differences")
+
+
+# --- approximate answers ----------------------------------------------------------------
+
+def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_titles(_staging(spark, data_dir))
+
+
+def approx_broadcasters_per_game_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _warehouse(spark, data_dir)
+    return sketches.approx_broadcasters_per_game_month(w["streams"], w["games"])
+
+
+def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_titles(_staging(spark, data_dir))
