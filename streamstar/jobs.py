@@ -22,6 +22,7 @@ from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
 from streamstar.streaming import best_rows as streaming_best
+from streamstar.streaming.deliveries import DeliveryIngest
 from streamstar.streaming.incremental import IncrementalWarehouse, replay_differences
 
 log = logging.getLogger("streamstar")
@@ -291,6 +292,14 @@ def _appended(store: TableStore, folder: str) -> DataFrame:
     return store.read_appended("staging").drop("delivery_day")
 
 
+def stream_stage_deliveries(spark: SparkSession, folder: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the files of a delivery folder as a stream; returns staging."""
+    ingest = DeliveryIngest(new_run_dir(spark, "stream_stage_deliveries"), folder)
+    ingest.run(spark, max_files_per_trigger)
+    return ingest.staging(spark)
+
+
 def check_row_types(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return every delivered line that does not fit the layout."""
     store = _store(spark, "check_row_types")

@@ -29,22 +29,33 @@ def _strip_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
-def read_delivery_lines(spark: SparkSession, folder: str, header: bool = False) -> DataFrame:
-    """(source_file, line_no, line) for every line of every readable file.
+def delivery_text(spark: SparkSession, folder: str, streaming: bool = False,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw lines of the readable files below ``folder`` with their file metadata.
+
+    With ``streaming`` the folder is read as a file stream: files are picked
+    up once, as they arrive, at most ``max_files_per_trigger`` per batch.
+    """
+    reader = spark.readStream if streaming else spark.read
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = (reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+           .select(F.col("value").alias("line"),
+                   F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_path"),
+                   F.col("_metadata.file_name").alias("_name"),
+                   F.col("_metadata.file_block_start").alias("_block")))
+    return raw.where(~F.col("_name").startswith(".") & ~F.col("_name").startswith("_"))
+
+
+def number_lines(raw: DataFrame, folder: str, header: bool = False) -> DataFrame:
+    """(source_file, line_no, line) from the output of ``delivery_text``.
 
     ``source_file`` is the path relative to ``folder``. With ``header`` the
     first line of every file is dropped and the rest keep their numbers minus
     one, so numbering starts at 1 after the header.
     """
     root = _strip_scheme(folder)
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .text(folder)
-           .select(F.col("value").alias("line"),
-                   F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_path"),
-                   F.col("_metadata.file_name").alias("_name"),
-                   F.col("_metadata.file_block_start").alias("_block"))
-           .where(~F.col("_name").startswith(".") & ~F.col("_name").startswith("_"))
-           .withColumn("_row_id", F.monotonically_increasing_id()))
+    raw = raw.withColumn("_row_id", F.monotonically_increasing_id())
     blocks = (raw.groupBy("_path", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id")))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,3 +68,8 @@ def read_delivery_lines(spark: SparkSession, folder: str, header: bool = False)
         lines = (lines.where(F.col("line_no") > 1)
                  .withColumn("line_no", F.col("line_no") - 1))
     return lines
+
+
+def read_delivery_lines(spark: SparkSession, folder: str, header: bool = False) -> DataFrame:
+    """(source_file, line_no, line) for every line of every readable file."""
+    return number_lines(delivery_text(spark, folder), folder, header)
