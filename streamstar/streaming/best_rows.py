@@ -29,9 +29,9 @@ STAGING_ROW_SCHEMA = ", ".join(
 
 def staging_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                    file_glob: str | None = None) -> DataFrame:
-    """Staging rows (the stream_rows layout) arriving as Parquet files in the
-    folder ``source``; ``file_glob`` restricts which file names count."""
-    reader = spark.readStream.schema(STAGING_ROW_SCHEMA)
+    """Staging rows (the stream_rows layout) arriving as Parquet files anywhere
+    below the folder ``source``; ``file_glob`` restricts which file names count."""
+    reader = spark.readStream.schema(STAGING_ROW_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
