@@ -1,8 +1,8 @@
 """The batch load, its checks, the audited publish and the monthly marts.
 
-``load_warehouse`` stages the history, builds the three dimensions from the
-staged table, then the fact from the written games table, and finally checks
-keys, required columns and foreign keys, raising if any fails. Every table is
+``load_warehouse`` stages the history and builds the three dimensions from
+it, then the fact from the written games table, and finally checks keys,
+required columns and foreign keys, raising if any fails. Every table is
 written as a new version (see ``TableStore``), so rerunning the load on the
 same input rewrites identical tables.
 
@@ -13,6 +13,7 @@ readers at them only when no check fails.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -70,17 +71,31 @@ def check_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return pk.unionByName(nn).unionByName(fk)
 
 
+def run_concurrently(tasks: dict[str, callable]) -> dict[str, object]:
+    """Run independent Spark actions from several driver threads at once.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small independent writes overlap instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_tables(store: TableStore, staging: DataFrame, catalog: DataFrame,
-                 publish: bool = True) -> dict[str, str]:
+                 publish: bool = True, extra: dict[str, callable] | None = None) -> dict[str, str]:
     """Write broadcasters, time and games, then streams from the written games.
 
-    Returns the version written for each table.
+    The three dimensions are independent and are written concurrently; the
+    fact is written after all of them. ``extra`` adds more independent writes
+    to the first step. Returns the version written for each table.
     """
-    versions = {
-        "broadcasters": store.write("broadcasters", build_broadcasters(staging), publish=False),
-        "time": store.write("time", build_time(staging), publish=False),
-        "games": store.write("games", build_games_from_catalog(staging, catalog), publish=False),
-    }
+    versions = run_concurrently({
+        "broadcasters": lambda: store.write("broadcasters", build_broadcasters(staging), publish=False),
+        "time": lambda: store.write("time", build_time(staging), publish=False),
+        "games": lambda: store.write("games", build_games_from_catalog(staging, catalog), publish=False),
+        **(extra or {}),
+    })
     games = store.read("games", versions["games"])
     versions["streams"] = store.write("streams", build_streams(staging, games), publish=False)
     if publish:
@@ -99,9 +114,11 @@ def load_warehouse(store: TableStore, history: DataFrame, catalog: DataFrame) ->
     Returns (table_name, n_rows) per table. Raises ``LoadCheckError`` when a
     check fails; the failing tables stay written but the error says which.
     """
-    store.write("staging", history, partition_by=["batch_day"])
-    staging = store.read("staging")
-    versions = write_tables(store, staging, catalog)
+    # The staged copy holds exactly the rows of ``history``; the dimensions are
+    # built from ``history`` itself while the copy is written, instead of
+    # re-reading the copy's many per-day files.
+    versions = write_tables(store, history, catalog, extra={
+        "staging": lambda: store.write("staging", history, publish=False, partition_by=["batch_day"])})
     tables = read_tables(store, versions)
     failures = check_summary(tables).collect()
     if failures:

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from streamstar.functions import usable_title
 from streamstar.operators import TableStore
 from streamstar.plans import merges
+from streamstar.plans.load import run_concurrently
 from streamstar.plans.enrichment import games_from_title_pairs, title_hits
 from streamstar.plans.reports import top_broadcasters
 from streamstar.plans.warehouse import (clean_broadcasters, parsed_times, streams_from_best_rows,
@@ -55,55 +56,70 @@ class IncrementalWarehouse:
         self.broadcasters_state = broadcaster_state(store)
 
     # -- one day -------------------------------------------------------------------
-    def apply_day(self, day_rows: DataFrame) -> None:
+    def _fold_titles(self, day_rows: DataFrame) -> str | None:
+        """New version of the seen titles, or None when the day adds none."""
         store = self.store
-        pending: dict[str, str] = {}
-
-        pending["best_broadcaster_rows"] = self.broadcasters_state.fold(day_rows, publish=False)
-        pending["best_stream_rows"] = self.streams_state.fold(day_rows, publish=False)
-        best_channels = store.read("best_broadcaster_rows", pending["best_broadcaster_rows"])
-        best_streams = store.read("best_stream_rows", pending["best_stream_rows"])
-
         day_titles = day_rows.where(usable_title("game_title")).select("game_title").distinct()
-        if store.exists("titles"):
-            new_titles = day_titles.join(store.read("titles"), "game_title", "left_anti")
-        else:
-            new_titles = day_titles
-        titles_changed = not store.exists("titles") or new_titles.limit(1).count() > 0
-        if titles_changed:
-            titles = day_titles if not store.exists("titles") else \
-                store.read("titles").unionByName(new_titles)
-            pending["titles"] = store.write("titles", titles, publish=False)
-
-        source_channels = clean_broadcasters(best_channels)
-        if store.exists("broadcasters"):
-            channels = merges.merge_broadcasters(store.read("broadcasters"), source_channels)
-        else:
-            channels = source_channels
-        pending["broadcasters"] = store.write("broadcasters", channels, publish=False)
-
-        # The time table only ever gains rows: append the unseen start times.
+        if not store.exists("titles"):
+            return store.write("titles", day_titles, publish=False)
+        new_titles = day_titles.join(store.read("titles"), "game_title", "left_anti")
+        if new_titles.limit(1).count() == 0:
+            return None
+        return store.write("titles", store.read("titles").unionByName(new_titles), publish=False)
+
+    def _append_times(self, day_rows: DataFrame) -> str | None:
+        """Append unseen start times; returns a version only for a new table."""
+        store = self.store
         day_times = parsed_times(day_rows)
         if store.exists("time"):
             day_times = day_times.join(store.read("time").select("time_id"), "time_id", "left_anti")
-            version = store.current_version("time")
+            version, new_table = store.current_version("time"), None
         else:
-            version = f"v-{uuid.uuid4().hex[:16]}"
-            pending["time"] = version
+            version = new_table = f"v-{uuid.uuid4().hex[:16]}"
         time_rows(day_times).write.mode("append").parquet(store.path("time", version))
+        return new_table
 
-        # Games change only when a title is seen for the first time.
-        if titles_changed:
-            titles = store.read("titles", pending["titles"])
-            source_games = games_from_title_pairs(title_hits(titles, self.catalog))
-            games = source_games if not store.exists("games") else \
-                merges.merge_games(store.read("games"), source_games)
-            pending["games"] = store.write("games", games, publish=False)
-        games = store.read("games", pending.get("games"))
+    def _merge_channels(self, best_version: str) -> str:
+        store = self.store
+        source = clean_broadcasters(store.read("best_broadcaster_rows", best_version))
+        channels = (merges.merge_broadcasters(store.read("broadcasters"), source)
+                    if store.exists("broadcasters") else source)
+        return store.write("broadcasters", channels, publish=False)
 
+    def _merge_games(self, titles_version: str | None) -> str | None:
+        """Games change only when a title is seen for the first time."""
+        store = self.store
+        if titles_version is None:
+            return None
+        titles = store.read("titles", titles_version)
+        source = games_from_title_pairs(title_hits(titles, self.catalog))
+        games = merges.merge_games(store.read("games"), source) if store.exists("games") else source
+        return store.write("games", games, publish=False)
+
+    def apply_day(self, day_rows: DataFrame) -> None:
+        """Fold one delivery day into the state and upsert the four tables.
+
+        Independent steps run as concurrent Spark jobs; everything written is
+        published together at the end of the day.
+        """
+        store = self.store
+        first = run_concurrently({
+            "best_broadcaster_rows": lambda: self.broadcasters_state.fold(day_rows, publish=False),
+            "best_stream_rows": lambda: self.streams_state.fold(day_rows, publish=False),
+            "titles": lambda: self._fold_titles(day_rows),
+            "time": lambda: self._append_times(day_rows),
+        })
+        second = run_concurrently({
+            "broadcasters": lambda: self._merge_channels(first["best_broadcaster_rows"]),
+            "games": lambda: self._merge_games(first["titles"]),
+        })
+        pending = {t: v for t, v in {**first, **second}.items() if v is not None}
+
+        games = store.read("games", pending.get("games"))
+        best_streams = store.read("best_stream_rows", pending["best_stream_rows"])
         source_streams = streams_from_best_rows(best_streams, title_game_ids(games))
-        streams = source_streams if not store.exists("streams") else \
-            merges.merge_streams(store.read("streams"), source_streams)
+        streams = (merges.merge_streams(store.read("streams"), source_streams)
+                   if store.exists("streams") else source_streams)
         pending["streams"] = store.write("streams", streams, publish=False)
 
         if self.report_k:
