@@ -13,8 +13,8 @@ Two habits keep these cheap at scale:
   same totals because the measures are decomposable, NULL sums included.
 
 Top-k reports keep NULL sums first where views are ranked (a channel whose
-every view count is unknown ranks above any number, matching the ranking of
-the original warehouse), and break ties by the group keys ascending in byte
+every view count is unknown ranks above any number, the same way the best
+observation of a stream treats an unknown view count), and break ties by the group keys ascending in byte
 order so the output is deterministic.
 """
 
