@@ -86,21 +86,33 @@ class IncrementalWarehouse:
                     if store.exists("broadcasters") else source)
         return store.write("broadcasters", channels, publish=False)
 
-    def _merge_games(self, titles_version: str | None) -> str | None:
-        """Games change only when a title is seen for the first time."""
+    def _games_frame(self, titles_version: str | None) -> DataFrame:
+        """The games table after the day (a plan; small: one row per game).
+
+        Games change only when a title is seen for the first time.
+        """
         store = self.store
         if titles_version is None:
-            return None
-        titles = store.read("titles", titles_version)
-        source = games_from_title_pairs(title_hits(titles, self.catalog))
-        games = merges.merge_games(store.read("games"), source) if store.exists("games") else source
-        return store.write("games", games, publish=False)
+            return store.read("games")
+        source = games_from_title_pairs(title_hits(store.read("titles", titles_version), self.catalog))
+        return merges.merge_games(store.read("games"), source) if store.exists("games") else source
+
+    def _merge_streams(self, best_version: str, games: DataFrame) -> str:
+        store = self.store
+        source = streams_from_best_rows(store.read("best_stream_rows", best_version),
+                                        title_game_ids(games))
+        streams = (merges.merge_streams(store.read("streams"), source)
+                   if store.exists("streams") else source)
+        return store.write("streams", streams, publish=False)
 
     def apply_day(self, day_rows: DataFrame) -> None:
         """Fold one delivery day into the state and upsert the four tables.
 
-        Independent steps run as concurrent Spark jobs; everything written is
-        published together at the end of the day.
+        Independent steps run as concurrent Spark jobs in two waves: first
+        the state tables and the time table, then broadcasters, games and
+        streams (the streams step plans the small games table itself rather
+        than waiting for it to be written). Everything written is published
+        together at the end of the day.
         """
         store = self.store
         first = run_concurrently({
@@ -109,19 +121,15 @@ class IncrementalWarehouse:
             "titles": lambda: self._fold_titles(day_rows),
             "time": lambda: self._append_times(day_rows),
         })
+        games = self._games_frame(first["titles"])
         second = run_concurrently({
             "broadcasters": lambda: self._merge_channels(first["best_broadcaster_rows"]),
-            "games": lambda: self._merge_games(first["titles"]),
+            "games": lambda: (store.write("games", games, publish=False)
+                              if first["titles"] is not None else None),
+            "streams": lambda: self._merge_streams(first["best_stream_rows"], games),
         })
         pending = {t: v for t, v in {**first, **second}.items() if v is not None}
 
-        games = store.read("games", pending.get("games"))
-        best_streams = store.read("best_stream_rows", pending["best_stream_rows"])
-        source_streams = streams_from_best_rows(best_streams, title_game_ids(games))
-        streams = (merges.merge_streams(store.read("streams"), source_streams)
-                   if store.exists("streams") else source_streams)
-        pending["streams"] = store.write("streams", streams, publish=False)
-
         if self.report_k:
             report = top_broadcasters(store.read("streams", pending["streams"]),
                                       store.read("broadcasters", pending["broadcasters"]),
