@@ -195,6 +195,11 @@ def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.unmatched_titles(_staging(spark, data_dir), _catalog(spark, data_dir))
 
 
+def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling resolving to a game, and whether it is the stored one."""
+    return enrichment.title_spelling_variants(_staging(spark, data_dir), _catalog(spark, data_dir))
+
+
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.fuzzy_title_match(_staging(spark, data_dir), _catalog(spark, data_dir))
 

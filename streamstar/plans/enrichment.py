@@ -156,3 +156,20 @@ def build_streams_with_title_map(staging: DataFrame, catalog: DataFrame,
     title_map = (all_title_pairs(staging, catalog, max_distance)
                  .select("game_title", F.col("id").cast("string").alias("game_id")))
     return streams_from_best_rows(best_stream_rows(staging), title_map)
+
+
+def title_spelling_variants(staging: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every staging spelling that resolves to a game, with its volume.
+
+    (game_id, game_title, n_rows, is_stored): is_stored is true for the one
+    spelling the games table keeps; the rows of the other spellings are what
+    the exact-title fact join loses for that game.
+    """
+    volume = distinct_titles(staging)
+    hits = title_hits(volume.select("game_title"), catalog).select(
+        F.col("id").cast("string").alias("game_id"), "game_title")
+    stored = games_from_title_pairs(title_hits(volume.select("game_title"), catalog)) \
+        .select("game_id", F.col("game_title").alias("_stored"))
+    return (hits.join(volume, "game_title").join(stored, "game_id")
+            .select("game_id", "game_title", F.col("n_rows").cast("bigint"),
+                    (F.col("game_title") == F.col("_stored")).alias("is_stored")))

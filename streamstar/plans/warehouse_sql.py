@@ -327,3 +327,11 @@ SELECT stream_id, list_sort(list(DISTINCT game_title)) AS titles,
 FROM stream_rows WHERE stream_id IS NOT NULL AND game_title IS NOT NULL AND game_title <> '-1'
 GROUP BY stream_id HAVING count(DISTINCT game_title) >= 2
 """
+
+TITLE_SPELLING_VARIANTS_SQL = WAREHOUSE_CTES + """
+SELECT CAST(h.id AS VARCHAR) AS game_id, h.game_title, CAST(count(*) AS BIGINT) AS n_rows,
+  (h.game_title = g.game_title) AS is_stored
+FROM title_hit h JOIN usable u ON u.game_title = h.game_title
+JOIN games g ON g.game_id = CAST(h.id AS VARCHAR)
+GROUP BY h.id, h.game_title, g.game_title
+"""

@@ -35,6 +35,7 @@ CASES = {
     "title_search_keys": warehouse_sql.TITLE_SEARCH_KEYS_SQL,
     "title_to_game_map": warehouse_sql.TITLE_TO_GAME_MAP_SQL,
     "unmatched_titles": warehouse_sql.UNMATCHED_TITLES_SQL,
+    "title_spelling_variants": warehouse_sql.TITLE_SPELLING_VARIANTS_SQL,
     "unparsable_stream_times": warehouse_sql.UNPARSABLE_STREAM_TIMES_SQL,
     "dropped_rows_report": warehouse_sql.DROPPED_ROWS_REPORT_SQL,
     "lost_streams_report": warehouse_sql.LOST_STREAMS_REPORT_SQL,
