@@ -82,6 +82,32 @@ def run_concurrently(tasks: dict[str, callable]) -> dict[str, object]:
         return {name: future.result() for name, future in futures.items()}
 
 
+def init_warehouse(store: TableStore) -> dict[str, str]:
+    """Create the staging table and the four warehouse tables, empty and typed.
+
+    A reset means a new store root: nothing is ever deleted in place.
+    """
+    spark = store.spark
+    staging_schema = schemas.STAGING.add("batch_day", "date").add("source_file", "string")
+    empty = {"staging": staging_schema, "broadcasters": schemas.BROADCASTERS,
+             "time": schemas.TIME, "games": schemas.GAMES, "streams": schemas.STREAMS}
+    versions = {name: store.write(name, spark.createDataFrame([], schema), publish=False)
+                for name, schema in empty.items()}
+    store.publish_many(versions)
+    return versions
+
+
+def register_views(store: TableStore, prefix: str = "") -> list[str]:
+    """Temporary views over the published tables, for ad-hoc ``spark.sql``."""
+    names = []
+    for table in store.versions():
+        if table.startswith("_"):
+            continue
+        store.read(table).createOrReplaceTempView(prefix + table)
+        names.append(prefix + table)
+    return names
+
+
 def write_tables(store: TableStore, staging: DataFrame, catalog: DataFrame,
                  publish: bool = True, extra: dict[str, callable] | None = None) -> dict[str, str]:
     """Write broadcasters, time and games, then streams from the written games.
