@@ -377,15 +377,20 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merges ---------------------------------------------------------------------------
 
 def upsert_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broadcasters loaded up to the first load's last day, then merged with a
+    rerun over all staging; the merge is written as a new version."""
     store = _store(spark, "upsert_broadcasters")
-    target, merged = merges.upsert_broadcasters(_staging(spark, data_dir), FIRST_LOAD_LAST_DAY)
-    store.write("broadcasters", target)
+    staging_rows = _staging(spark, data_dir)
+    store.write("broadcasters", warehouse.build_broadcasters(
+        merges.staging_until(staging_rows, FIRST_LOAD_LAST_DAY)))
     store.write("broadcasters", merges.merge_broadcasters(
-        store.read("broadcasters"), warehouse.build_broadcasters(_staging(spark, data_dir))))
+        store.read("broadcasters"), warehouse.build_broadcasters(staging_rows)))
     return store.read("broadcasters")
 
 
 def upsert_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams loaded up to the first load's last day, then merged (views only)
+    with a rerun over all staging."""
     store = _store(spark, "upsert_stream_views")
     staging_rows, cat = _staging(spark, data_dir), _catalog(spark, data_dir)
     early = merges.staging_until(staging_rows, FIRST_LOAD_LAST_DAY)
@@ -396,11 +401,12 @@ def upsert_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append only unseen start times to the time table."""
+    """Time rows up to the first load's last day, then only the unseen start
+    times of later deliveries appended."""
     store = _store(spark, "insert_new_times")
-    target, _ = merges.insert_new_times(_staging(spark, data_dir), FIRST_LOAD_LAST_DAY)
-    store.append("time", target)
-    later = warehouse.parsed_times(merges.staging_after(_staging(spark, data_dir), FIRST_LOAD_LAST_DAY))
+    staging_rows = _staging(spark, data_dir)
+    store.append("time", warehouse.build_time(merges.staging_until(staging_rows, FIRST_LOAD_LAST_DAY)))
+    later = warehouse.parsed_times(merges.staging_after(staging_rows, FIRST_LOAD_LAST_DAY))
     current = store.read_appended("time")
     new_rows = warehouse.time_rows(later.join(current.select("time_id"), "time_id", "left_anti"))
     store.append("time", new_rows)
@@ -408,6 +414,8 @@ def insert_new_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_games_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games resolved up to the first load's last day, then replaced by id with
+    a rerun over all staging."""
     store = _store(spark, "upsert_games_replace")
     staging_rows, cat = _staging(spark, data_dir), _catalog(spark, data_dir)
     store.write("games", enrichment.build_games_from_catalog(

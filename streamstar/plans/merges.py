@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamstar.operators import insert_ignore, upsert_columns, upsert_replace
-from streamstar.plans.enrichment import build_games_from_catalog
-from streamstar.plans.warehouse import build_broadcasters, build_streams, parsed_times, time_rows
+from streamstar.plans.warehouse import time_rows
 
 BROADCASTER_REFRESHED = ["broadcaster_followers", "broadcaster_language", "partner_status"]
 STREAM_REFRESHED = ["views"]
@@ -51,33 +50,3 @@ def staging_until(staging: DataFrame, last_day: dt.date) -> DataFrame:
 
 def staging_after(staging: DataFrame, last_day: dt.date) -> DataFrame:
     return staging.where(F.col("batch_day") > F.lit(last_day))
-
-
-def upsert_broadcasters(staging: DataFrame, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(target, merged): the dimension loaded up to ``last_day``, then merged
-    with a rerun over all staging."""
-    target = build_broadcasters(staging_until(staging, last_day))
-    return target, merge_broadcasters(target, build_broadcasters(staging))
-
-
-def upsert_stream_views(staging: DataFrame, catalog: DataFrame,
-                        last_day: dt.date) -> tuple[DataFrame, DataFrame]:
-    early = staging_until(staging, last_day)
-    target = build_streams(early, build_games_from_catalog(early, catalog))
-    source = build_streams(staging, build_games_from_catalog(staging, catalog))
-    return target, merge_streams(target, source)
-
-
-def insert_new_times(staging: DataFrame, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """(target, new rows): the time dimension up to ``last_day`` and the rows a
-    later batch adds to it."""
-    target = time_rows(parsed_times(staging_until(staging, last_day)))
-    later = parsed_times(staging_after(staging, last_day))
-    new_rows = time_rows(later.join(target.select("time_id"), "time_id", "left_anti"))
-    return target, new_rows
-
-
-def upsert_games_replace(staging: DataFrame, catalog: DataFrame,
-                         last_day: dt.date) -> tuple[DataFrame, DataFrame]:
-    target = build_games_from_catalog(staging_until(staging, last_day), catalog)
-    return target, merge_games(target, build_games_from_catalog(staging, catalog))
