@@ -109,68 +109,81 @@ def fact_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------------
 
 def top_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten broadcaster-months with the most views over the warehouse."""
     w = _warehouse(spark, data_dir)
     return reports.top_broadcasters(w["streams"], w["broadcasters"], TOP_K)
 
 
 def top_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten game-months with the most streams over the warehouse."""
     w = _warehouse(spark, data_dir)
     return reports.top_games(w["streams"], w["games"], TOP_K)
 
 
 def top_broadcasters_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start day, the ten broadcaster names with the most views."""
     w = _warehouse(spark, data_dir)
     return reports.top_broadcasters_by_day(w["streams"], w["broadcasters"], TOP_K)
 
 
 def top_broadcasters_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten broadcaster names with the most views in the report month."""
     w = _warehouse(spark, data_dir)
     return reports.top_broadcasters_in_month(w["streams"], w["broadcasters"],
                                              REPORT_YEAR, REPORT_MONTH, TOP_K)
 
 
 def top_games_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten games with the most streams in the report month."""
     w = _warehouse(spark, data_dir)
     return reports.top_games_in_month(w["streams"], w["games"], REPORT_YEAR, REPORT_MONTH, TOP_K)
 
 
 def streams_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams and views by weekday (Sunday 0) and hour of start."""
     return reports.streams_by_weekday_hour(_warehouse(spark, data_dir)["streams"])
 
 
 def views_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams, channels and views by the channel's cleaned language."""
     w = _warehouse(spark, data_dir)
     return reports.views_by_language(w["streams"], w["broadcasters"])
 
 
 def game_period_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and day of the period: streams, views, followers of its channels."""
     w = _warehouse(spark, data_dir)
     return reports.game_period_measures(w["streams"], w["games"], w["broadcasters"],
                                         PERIOD_START, PERIOD_END)
 
 
 def broadcaster_period_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and day of the period: streams and views, beside followers."""
     w = _warehouse(spark, data_dir)
     return reports.broadcaster_period_measures(w["streams"], w["broadcasters"],
                                                PERIOD_START, PERIOD_END)
 
 
 def partner_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top non-partners to approach and partners to watch, by views then followers."""
     w = _warehouse(spark, data_dir)
     return reports.partner_prospects(w["streams"], w["broadcasters"], TOP_K)
 
 
 def game_trends_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams, views and games per catalog genre."""
     return reports.game_trends_by_list(_warehouse(spark, data_dir)["streams"],
                                        _catalog(spark, data_dir), "genres", "genre")
 
 
 def game_trends_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams, views and games per catalog publisher."""
     return reports.game_trends_by_list(_warehouse(spark, data_dir)["streams"],
                                        _catalog(spark, data_dir), "publishers", "publisher")
 
 
 def game_trends_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams, views and games per release year of the game streamed."""
     w = _warehouse(spark, data_dir)
     return reports.game_trends_by_release_year(w["streams"], w["games"])
 
@@ -178,20 +191,24 @@ def game_trends_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame
 # --- enrichment ----------------------------------------------------------------------
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct usable titles with their row counts; logs how many there are."""
     titles = enrichment.distinct_titles(_staging(spark, data_dir))
     log.info("staging holds %d distinct usable titles", titles.count())
     return titles
 
 
 def title_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search key of every distinct usable title."""
     return enrichment.title_search_keys(_staging(spark, data_dir))
 
 
 def title_to_game_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable title with an exact catalog hit, mapped to its game id."""
     return enrichment.title_to_game_map(_staging(spark, data_dir), _catalog(spark, data_dir))
 
 
 def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable titles without an exact hit: the work list for fuzzy matching."""
     return enrichment.unmatched_titles(_staging(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -201,6 +218,7 @@ def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched titles matched to the nearest catalog game within two edits."""
     return enrichment.fuzzy_title_match(_staging(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -213,6 +231,7 @@ def dim_games_with_fuzzy_titles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fact_streams_with_title_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream fact keyed through every spelling's game, exact or fuzzy."""
     return enrichment.build_streams_with_title_map(_staging(spark, data_dir),
                                                    _catalog(spark, data_dir))
 
@@ -220,44 +239,54 @@ def fact_streams_with_title_map(spark: SparkSession, data_dir: str) -> DataFrame
 # --- diagnostics ---------------------------------------------------------------------
 
 def unparsable_stream_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-time texts that do not parse, with their row counts."""
     return diagnostics.unparsable_stream_times(_staging(spark, data_dir))
 
 
 def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows the fact cannot use, counted by their first reason."""
     return diagnostics.dropped_rows_report(_staging(spark, data_dir))
 
 
 def lost_streams_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the fact drops because their best row's title has no stored game."""
     return diagnostics.lost_streams_report(_staging(spark, data_dir), _catalog(spark, data_dir))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files whose rows exactly copy another delivered file's rows."""
     return diagnostics.redelivered_files(_staging(spark, data_dir))
 
 
 def broadcaster_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels seen under two or more names."""
     return diagnostics.broadcaster_renames(_staging(spark, data_dir))
 
 
 def namesake_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names used by two or more channels."""
     return diagnostics.namesake_broadcasters(_staging(spark, data_dir))
 
 
 def game_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams observed under two or more usable titles."""
     return diagnostics.game_switches(_staging(spark, data_dir))
 
 
 # --- stored search answers -----------------------------------------------------------
 
 def scan_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored search answer with its outcome and hit count."""
     return responses.scan_search_responses(_responses(spark, data_dir))
 
 
 def search_response_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit of every readable stored answer, typed, in the service's order."""
     return responses.search_response_hits(_responses(spark, data_dir))
 
 
 def first_hit_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per searched title, the first hit of its latest answer (or none)."""
     return responses.first_hit_per_title(_responses(spark, data_dir))
 
 
@@ -313,6 +342,7 @@ def check_row_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a file-level load rejects, with line counts and the first bad line."""
     return staging.rejected_files(read_delivery_lines(spark, folder))
 
 
@@ -342,14 +372,17 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then list NULL or repeated keys of its tables."""
     return load.primary_key_report(_loaded(spark, data_dir, "check_primary_key"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then count NULLs in every required column."""
     return load.not_null_report(_loaded(spark, data_dir, "check_not_null"))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then list fact keys missing from their dimensions."""
     return load.foreign_key_report(_loaded(spark, data_dir, "check_foreign_keys"))
 
 
@@ -467,12 +500,14 @@ def streaming_top_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_best_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold streamed deliveries into the best qualifying row per stream."""
     store = _store(spark, "streaming_best_rows")
     return streaming_best.run_best_rows(spark, data_dir, store, streaming_best.stream_state(store),
                                         file_glob=STREAM_FILES)
 
 
 def streaming_best_broadcaster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold streamed deliveries into the best raw row per channel."""
     store = _store(spark, "streaming_best_broadcaster_rows")
     return streaming_best.run_best_rows(spark, data_dir, store,
                                         streaming_best.broadcaster_state(store),
@@ -502,13 +537,16 @@ def replay_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate answers ----------------------------------------------------------------
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct usable titles (HLL sketch)."""
     return sketches.approx_distinct_titles(_staging(spark, data_dir))
 
 
 def approx_broadcasters_per_game_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct channels per game and month (HLL sketches)."""
     w = _warehouse(spark, data_dir)
     return sketches.approx_broadcasters_per_game_month(w["streams"], w["games"])
 
 
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles holding at least one percent of usable rows, with their share."""
     return sketches.approx_heavy_titles(_staging(spark, data_dir))
