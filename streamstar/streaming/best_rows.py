@@ -50,10 +50,13 @@ class BestRowState:
     def current(self) -> DataFrame | None:
         return self.store.read(self.table) if self.store.exists(self.table) else None
 
-    def fold(self, rows: DataFrame, publish: bool = True) -> str:
-        """Fold staging ``rows`` into the state; returns the new version."""
+    def fold(self, rows: DataFrame, publish: bool = True, base_version: str | None = None) -> str:
+        """Fold staging ``rows`` into the state; returns the new version.
+
+        ``base_version`` names the state to fold into (default: the published one).
+        """
         new = self.candidates(rows).select(*self.columns)
-        old = self.current()
+        old = self.store.read(self.table, base_version) if base_version else self.current()
         merged = new if old is None else old.select(*self.columns).unionByName(new)
         return self.store.write(self.table, best_row(merged, self.keys, self.order()), publish)
 

@@ -23,11 +23,14 @@ files each batch covered, so a restarted query only reads new files. Within a
 batch every table is written as a new version and published after the day's
 writes, so a crash leaves the previous day's tables in place; replaying a
 day, or a whole batch, changes nothing because every step is idempotent.
+Days are pipelined: the state of day d+1 is folded while the tables of day d
+are written, and each day is published in order once both are done.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,87 +59,124 @@ class IncrementalWarehouse:
         self.broadcasters_state = broadcaster_state(store)
 
     # -- one day -------------------------------------------------------------------
-    def _fold_titles(self, day_rows: DataFrame) -> str | None:
+    # A day has two parts. ``_fold_state`` folds the day's rows into the state
+    # tables (best rows, titles) and appends new start times; it needs only the
+    # previous day's state. ``_upsert_tables`` then upserts broadcasters, games
+    # and streams from that state and the previous day's tables. Versions are
+    # passed explicitly, so the state of day d+1 can be folded while the tables
+    # of day d are still being written.
+
+    def _fold_titles(self, day_rows: DataFrame, base: str | None) -> str | None:
         """New version of the seen titles, or None when the day adds none."""
         store = self.store
         day_titles = day_rows.where(usable_title("game_title")).select("game_title").distinct()
-        if not store.exists("titles"):
+        if base is None:
             return store.write("titles", day_titles, publish=False)
-        new_titles = day_titles.join(store.read("titles"), "game_title", "left_anti")
+        seen = store.read("titles", base)
+        new_titles = day_titles.join(seen, "game_title", "left_anti")
         if new_titles.limit(1).count() == 0:
             return None
-        return store.write("titles", store.read("titles").unionByName(new_titles), publish=False)
+        return store.write("titles", seen.unionByName(new_titles), publish=False)
 
-    def _append_times(self, day_rows: DataFrame) -> str | None:
-        """Append unseen start times; returns a version only for a new table."""
+    def _append_times(self, day_rows: DataFrame, base: str | None) -> str:
+        """Append unseen start times to the time table; returns its version."""
         store = self.store
         day_times = parsed_times(day_rows)
-        if store.exists("time"):
-            day_times = day_times.join(store.read("time").select("time_id"), "time_id", "left_anti")
-            version, new_table = store.current_version("time"), None
+        if base is None:
+            base = f"v-{uuid.uuid4().hex[:16]}"
         else:
-            version = new_table = f"v-{uuid.uuid4().hex[:16]}"
-        time_rows(day_times).write.mode("append").parquet(store.path("time", version))
-        return new_table
+            day_times = day_times.join(store.read("time", base).select("time_id"), "time_id", "left_anti")
+        time_rows(day_times).write.mode("append").parquet(store.path("time", base))
+        return base
+
+    def _fold_state(self, day_rows: DataFrame, state: dict[str, str | None]) -> dict[str, str | None]:
+        out = run_concurrently({
+            "best_broadcaster_rows": lambda: self.broadcasters_state.fold(
+                day_rows, publish=False, base_version=state.get("best_broadcaster_rows")),
+            "best_stream_rows": lambda: self.streams_state.fold(
+                day_rows, publish=False, base_version=state.get("best_stream_rows")),
+            "titles": lambda: self._fold_titles(day_rows, state.get("titles")),
+            "time": lambda: self._append_times(day_rows, state.get("time")),
+        })
+        out["titles_changed"] = out["titles"] is not None
+        if out["titles"] is None:
+            out["titles"] = state.get("titles")
+        return out
 
-    def _merge_channels(self, best_version: str) -> str:
+    def _upsert_tables(self, state: dict, tables: dict[str, str | None]) -> dict[str, str]:
+        """Broadcasters, games and streams after the day; returns new versions."""
         store = self.store
-        source = clean_broadcasters(store.read("best_broadcaster_rows", best_version))
-        channels = (merges.merge_broadcasters(store.read("broadcasters"), source)
-                    if store.exists("broadcasters") else source)
-        return store.write("broadcasters", channels, publish=False)
 
-    def _games_frame(self, titles_version: str | None) -> DataFrame:
-        """The games table after the day (a plan; small: one row per game).
+        def read(table):
+            return store.read(table, tables[table]) if tables.get(table) else None
+
+        def merge_channels():
+            source = clean_broadcasters(store.read("best_broadcaster_rows", state["best_broadcaster_rows"]))
+            old = read("broadcasters")
+            channels = source if old is None else merges.merge_broadcasters(old, source)
+            return store.write("broadcasters", channels, publish=False)
+
+        # Games change only when a title is seen for the first time.
+        games = read("games")
+        if state["titles_changed"] or games is None:
+            source = games_from_title_pairs(title_hits(store.read("titles", state["titles"]), self.catalog))
+            games = source if games is None else merges.merge_games(games, source)
+            write_games = True
+        else:
+            write_games = False
 
-        Games change only when a title is seen for the first time.
-        """
-        store = self.store
-        if titles_version is None:
-            return store.read("games")
-        source = games_from_title_pairs(title_hits(store.read("titles", titles_version), self.catalog))
-        return merges.merge_games(store.read("games"), source) if store.exists("games") else source
+        def merge_streams():
+            best = store.read("best_stream_rows", state["best_stream_rows"])
+            source = streams_from_best_rows(best, title_game_ids(games))
+            old = read("streams")
+            streams = source if old is None else merges.merge_streams(old, source)
+            return store.write("streams", streams, publish=False)
 
-    def _merge_streams(self, best_version: str, games: DataFrame) -> str:
-        store = self.store
-        source = streams_from_best_rows(store.read("best_stream_rows", best_version),
-                                        title_game_ids(games))
-        streams = (merges.merge_streams(store.read("streams"), source)
-                   if store.exists("streams") else source)
-        return store.write("streams", streams, publish=False)
-
-    def apply_day(self, day_rows: DataFrame) -> None:
-        """Fold one delivery day into the state and upsert the four tables.
-
-        Independent steps run as concurrent Spark jobs in two waves: first
-        the state tables and the time table, then broadcasters, games and
-        streams (the streams step plans the small games table itself rather
-        than waiting for it to be written). Everything written is published
-        together at the end of the day.
-        """
-        store = self.store
-        first = run_concurrently({
-            "best_broadcaster_rows": lambda: self.broadcasters_state.fold(day_rows, publish=False),
-            "best_stream_rows": lambda: self.streams_state.fold(day_rows, publish=False),
-            "titles": lambda: self._fold_titles(day_rows),
-            "time": lambda: self._append_times(day_rows),
-        })
-        games = self._games_frame(first["titles"])
-        second = run_concurrently({
-            "broadcasters": lambda: self._merge_channels(first["best_broadcaster_rows"]),
-            "games": lambda: (store.write("games", games, publish=False)
-                              if first["titles"] is not None else None),
-            "streams": lambda: self._merge_streams(first["best_stream_rows"], games),
-        })
-        pending = {t: v for t, v in {**first, **second}.items() if v is not None}
+        tasks = {"broadcasters": merge_channels, "streams": merge_streams}
+        if write_games:
+            tasks["games"] = lambda: store.write("games", games, publish=False)
+        written = {**tables, **run_concurrently(tasks)}
 
         if self.report_k:
-            report = top_broadcasters(store.read("streams", pending["streams"]),
-                                      store.read("broadcasters", pending["broadcasters"]),
+            report = top_broadcasters(store.read("streams", written["streams"]),
+                                      store.read("broadcasters", written["broadcasters"]),
                                       self.report_k)
-            pending["top_broadcasters"] = store.write("top_broadcasters", report, publish=False)
+            written["top_broadcasters"] = store.write("top_broadcasters", report, publish=False)
+        return written
+
+    def _published(self) -> tuple[dict, dict]:
+        versions = self.store.versions()
+        state = {t: versions.get(t) for t in ("best_broadcaster_rows", "best_stream_rows", "titles", "time")}
+        tables = {t: versions.get(t) for t in ("broadcasters", "games", "streams", "top_broadcasters")}
+        return state, tables
 
-        store.publish_many(pending)
+    def apply_days(self, day_frames: list[DataFrame]) -> None:
+        """Apply delivery days in order, publishing every table after each day.
+
+        Day d's state and tables are published together once both are
+        written; meanwhile the state of day d+1 is already being folded.
+        """
+        state, tables = self._published()
+        pending = None
+        with ThreadPoolExecutor(max_workers=1) as writer:
+            for day_rows in day_frames:
+                state = self._fold_state(day_rows, state)
+                if pending is not None:
+                    tables = self._publish_day(*pending)
+                pending = (writer.submit(self._upsert_tables, state, dict(tables)), state)
+            if pending is not None:
+                self._publish_day(*pending)
+
+    def _publish_day(self, tables_future, state) -> dict[str, str]:
+        tables = tables_future.result()
+        versions = {t: v for t, v in {**state, **tables}.items()
+                    if v is not None and t != "titles_changed"}
+        self.store.publish_many(versions)
+        return tables
+
+    def apply_day(self, day_rows: DataFrame) -> None:
+        """Fold one delivery day into the state and upsert the tables."""
+        self.apply_days([day_rows])
 
     # -- one micro-batch -----------------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -147,8 +187,7 @@ class IncrementalWarehouse:
         rows = self.store.spark.read.parquet(f"{self.store.root}/staging/rows") \
             .where(F.col("batch_id") == batch_id).drop("batch_id")
         days = [r.batch_day for r in rows.select("batch_day").distinct().orderBy("batch_day").collect()]
-        for day in days:
-            self.apply_day(rows.where(F.col("batch_day") == F.lit(day)))
+        self.apply_days([rows.where(F.col("batch_day") == F.lit(day)) for day in days])
 
     def run(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
             source_name: str = "deliveries", file_glob: str | None = None) -> None:

@@ -114,3 +114,12 @@ def test_delivery_ingest_loads_each_file_once(spark):
     assert _rows(ingest.staging(spark)) == _rows(batch.select(*ingest.staging(spark).columns))
     assert [tuple(r) for r in ingest.quarantine(spark).select("source_file", "line_no", "reason")
             .collect()] == [("2015-02-01/b.tsv", 2, "bad_views")]
+
+
+def test_replay_differences_reports_changed_rows(spark):
+    before = {t: spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+              for t in ("broadcasters", "time", "games", "streams")}
+    after = dict(before)
+    after["games"] = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    got = sorted(tuple(r) for r in replay_differences(before, after).collect())
+    assert got == [("games", "after", "2\tb"), ("games", "before", "2\t")]
