@@ -76,11 +76,15 @@ def top_broadcasters_by_day(streams: DataFrame, broadcasters: DataFrame, k: int
             .select("day", "rank", "broadcaster_name", "views"))
 
 
+def _ntz(moment: dt.datetime):
+    """A TIMESTAMP_NTZ literal, built from text so no time zone is applied."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _month_filter(year: int, month: int):
     start = dt.datetime(year, month, 1)
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
-    return (F.col("time_id") >= F.lit(start).cast("timestamp_ntz")) & \
-           (F.col("time_id") < F.lit(end).cast("timestamp_ntz"))
+    return (F.col("time_id") >= _ntz(start)) & (F.col("time_id") < _ntz(end))
 
 
 def top_broadcasters_in_month(streams: DataFrame, broadcasters: DataFrame,
@@ -120,8 +124,7 @@ def views_by_language(streams: DataFrame, broadcasters: DataFrame) -> DataFrame:
 def _period(streams: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    return streams.where((F.col("time_id") >= F.lit(lo).cast("timestamp_ntz"))
-                         & (F.col("time_id") < F.lit(hi).cast("timestamp_ntz")))
+    return streams.where((F.col("time_id") >= _ntz(lo)) & (F.col("time_id") < _ntz(hi)))
 
 
 def game_period_measures(streams: DataFrame, games: DataFrame, broadcasters: DataFrame,
