@@ -104,6 +104,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/rows")
 
-    def read_appended(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}/rows")
+    def read_appended(self, table: str) -> DataFrame | None:
+        """The rows of an append-only table, or None before the first append."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/{table}/rows")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
 

@@ -122,6 +122,7 @@ def write_tables(store: TableStore, staging: DataFrame, catalog: DataFrame,
         "games": lambda: store.write("games", build_games_from_catalog(staging, catalog), publish=False),
         **(extra or {}),
     })
+    versions = {name: version for name, version in versions.items() if version is not None}
     games = store.read("games", versions["games"])
     versions["streams"] = store.write("streams", build_streams(staging, games), publish=False)
     if publish:
@@ -134,17 +135,31 @@ def read_tables(store: TableStore, versions: dict[str, str] | None = None) -> di
     return {t: store.read(t, versions.get(t)) for t in TABLES}
 
 
+def stage_new_files(store: TableStore, history: DataFrame) -> None:
+    """Append to the append-only staging table the rows of files not staged yet.
+
+    Staging is keyed by delivered file: a file already staged is never staged
+    again, so rerunning a load appends nothing and a later load appends only
+    the new deliveries. Only the list of staged file names is read back.
+    """
+    staged = store.read_appended("staging")
+    new_rows = history if staged is None else \
+        history.join(staged.select("source_file").distinct(), "source_file", "left_anti")
+    store.append("staging", new_rows.select(*history.columns), partition_by=["batch_day"])
+
+
 def load_warehouse(store: TableStore, history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stage ``history``, load the four tables and check them.
 
+    ``history`` is the whole staging history (every delivered row so far).
     Returns (table_name, n_rows) per table. Raises ``LoadCheckError`` when a
     check fails; the failing tables stay written but the error says which.
     """
-    # The staged copy holds exactly the rows of ``history``; the dimensions are
-    # built from ``history`` itself while the copy is written, instead of
-    # re-reading the copy's many per-day files.
+    # Staging then holds exactly the rows of ``history``; the dimensions are
+    # built from ``history`` itself while the new files are staged, instead of
+    # re-reading the staged copy.
     versions = write_tables(store, history, catalog, extra={
-        "staging": lambda: store.write("staging", history, publish=False, partition_by=["batch_day"])})
+        "staging": lambda: stage_new_files(store, history)})
     tables = read_tables(store, versions)
     failures = check_summary(tables).collect()
     if failures:

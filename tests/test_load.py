@@ -57,3 +57,15 @@ def test_load_raises_when_a_check_fails(spark, monkeypatch):
     monkeypatch.setattr(load, "build_broadcasters", lambda s: real(s).unionByName(real(s)))
     with pytest.raises(load.LoadCheckError, match="broadcasters"):
         load.load_warehouse(store, history, catalog(spark))
+
+
+def test_rerunning_a_load_stages_nothing_twice_and_changes_no_table(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    day1 = stream_rows(spark, GOLDEN_DAY_1)
+    both = stream_rows(spark, GOLDEN_DAY_1 + GOLDEN_DAY_2)
+    load.load_warehouse(store, day1, catalog(spark))
+    load.load_warehouse(store, both, catalog(spark))
+    first = {t: sorted(map(tuple, store.read(t).collect())) for t in load.TABLES}
+    load.load_warehouse(store, both, catalog(spark))
+    assert store.read_appended("staging").count() == len(GOLDEN_DAY_1) + len(GOLDEN_DAY_2)
+    assert {t: sorted(map(tuple, store.read(t).collect())) for t in load.TABLES} == first
