@@ -65,7 +65,8 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
     independent 64-bit row hashes), computed with one partial aggregation.
     Files sharing a fingerprint are then compared exactly, row multiset
     against row multiset, with the smallest file of the group as the
-    representative, so no file group is expanded into all its pairs.
+    representative, so no file group is expanded into all its pairs and no
+    file is paired with all rows of another.
     """
     cols = schemas.STAGING_COLUMNS
     rows = staging.select("source_file", *cols).withColumn("_h1", _row_fingerprint()) \
@@ -79,20 +80,30 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
               .where(F.col("_n_files") > 1))
     members = prints.join(groups, ["n_rows", "_s1", "_s2"]).select("source_file", "_rep", "n_rows")
 
-    # Exact check of each member against its representative.
+    # Exact check of each member against its representative, keyed by
+    # (representative, row): every distinct row of a member must occur in the
+    # representative with the same multiplicity, and both must hold the same
+    # number of distinct rows. No member is ever paired with all rows of its
+    # representative, so a large group of copies spreads over many tasks.
     row_text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     counted = (rows.join(members.select("source_file"), "source_file", "left_semi")
-               .groupBy("source_file", row_text.alias("_row")).agg(F.count(F.lit(1)).alias("_c")))
-    mine = members.join(counted, "source_file").select("source_file", "_rep", "_row", "_c")
-    reps = (members.select("source_file", "_rep")
-            .join(counted.withColumnRenamed("source_file", "_rep"), "_rep")
-            .select("source_file", "_rep", "_row", "_c"))
-    keys = ["source_file", "_rep", "_row", "_c"]
-    mismatched = (mine.withColumn("_a", F.lit(1))
-                  .join(reps.withColumn("_b", F.lit(1)), keys, "full_outer")
-                  .where(F.col("_a").isNull() | F.col("_b").isNull())
-                  .select("source_file").distinct())
-    equal = members.join(mismatched, "source_file", "left_anti")
+               .groupBy("source_file", row_text.alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
+               .join(members.select("source_file", "_rep"), "source_file"))
+    rep_rows = (counted.where(F.col("source_file") == F.col("_rep"))
+                .select("_rep", "_row", F.col("_c").alias("_rep_c")))
+    rep_width = rep_rows.groupBy("_rep").agg(F.count(F.lit(1)).alias("_rep_distinct"))
+    checked = (counted.where(F.col("source_file") != F.col("_rep"))
+               .join(rep_rows, ["_rep", "_row"], "left")
+               .groupBy("source_file", "_rep")
+               .agg(F.count(F.lit(1)).alias("_distinct"),
+                    F.count_if(F.col("_rep_c").isNull() | (F.col("_rep_c") != F.col("_c"))).alias("_bad"))
+               .join(rep_width, "_rep"))
+    copies = checked.where((F.col("_bad") == 0) & (F.col("_distinct") == F.col("_rep_distinct"))) \
+        .select("source_file")
+    equal = (members.join(copies, "source_file", "left_semi")
+             .unionByName(members.where(F.col("source_file") == F.col("_rep"))
+                          .join(copies.join(members, "source_file").select("_rep").distinct(),
+                                "_rep", "left_semi")))
     # Within a verified group, the representative is a copy of the next file,
     # every other file a copy of the representative.
     second = (equal.where(F.col("source_file") != F.col("_rep"))
