@@ -153,26 +153,35 @@ class IncrementalWarehouse:
     def apply_days(self, day_frames: list[DataFrame]) -> None:
         """Apply delivery days in order, publishing every table after each day.
 
-        Day d's state and tables are published together once both are
-        written; meanwhile the state of day d+1 is already being folded.
+        The driver thread folds the state day after day; one writer thread
+        upserts the tables of each day from that day's state and publishes the
+        day (state and tables together), strictly in day order. So the state of
+        later days is folded while earlier days' tables are being written.
         """
-        state, tables = self._published()
-        pending = None
+        state, self._tables = self._published()
+        self._writer_failed = False
         with ThreadPoolExecutor(max_workers=1) as writer:
+            days = []
             for day_rows in day_frames:
                 state = self._fold_state(day_rows, state)
-                if pending is not None:
-                    tables = self._publish_day(*pending)
-                pending = (writer.submit(self._upsert_tables, state, dict(tables)), state)
-            if pending is not None:
-                self._publish_day(*pending)
-
-    def _publish_day(self, tables_future, state) -> dict[str, str]:
-        tables = tables_future.result()
-        versions = {t: v for t, v in {**state, **tables}.items()
-                    if v is not None and t != "titles_changed"}
-        self.store.publish_many(versions)
-        return tables
+                days.append(writer.submit(self._write_day, state))
+            for day in days:
+                day.result()
+
+    def _write_day(self, state: dict) -> None:
+        # After a failed day no later day may be published: the batch is
+        # replayed from the last published day instead.
+        if self._writer_failed:
+            raise RuntimeError("an earlier delivery day failed; later days are not applied")
+        try:
+            tables = self._upsert_tables(state, dict(self._tables))
+            versions = {t: v for t, v in {**state, **tables}.items()
+                        if v is not None and t != "titles_changed"}
+            self.store.publish_many(versions)
+        except Exception:
+            self._writer_failed = True
+            raise
+        self._tables = tables
 
     def apply_day(self, day_rows: DataFrame) -> None:
         """Fold one delivery day into the state and upsert the tables."""
