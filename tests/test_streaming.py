@@ -7,7 +7,6 @@ that the streams read. The rows are made up for the test.
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
 from streamstar.plans import enrichment, merges, staging, warehouse
