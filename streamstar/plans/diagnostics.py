@@ -58,6 +58,12 @@ def _row_fingerprint() -> F.Column:
     return F.xxhash64(*cols, null_mask)
 
 
+def _row_hashes() -> tuple[F.Column, F.Column]:
+    """Two independent 64- and 32-bit hashes of a staging row."""
+    first = _row_fingerprint()
+    return first, F.hash(*schemas.STAGING_COLUMNS, first)
+
+
 def redelivered_files(staging: DataFrame) -> DataFrame:
     """Files whose rows (as a multiset over the sixteen fields) equal another file's.
 
@@ -69,8 +75,8 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
     file is paired with all rows of another.
     """
     cols = schemas.STAGING_COLUMNS
-    rows = staging.select("source_file", *cols).withColumn("_h1", _row_fingerprint()) \
-        .withColumn("_h2", F.hash(*cols, F.col("_h1")))
+    h1, h2 = _row_hashes()
+    rows = staging.select("source_file", *cols).withColumn("_h1", h1).withColumn("_h2", h2)
     prints = (rows.groupBy("source_file")
               .agg(F.count(F.lit(1)).alias("n_rows"),
                    F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),

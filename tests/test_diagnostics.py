@@ -41,3 +41,19 @@ def test_renames_namesakes_switches(spark):
     assert renames == [(5, ["amy", "zed"], 2), (6, ["Amy", "amy"], 2)]
     assert [tuple(r) for r in diagnostics.namesake_broadcasters(staging).collect()] == [("amy", [5, 6], 2)]
     assert [tuple(r) for r in diagnostics.game_switches(staging).collect()] == [(1, ["A", "B"], 2)]
+
+
+def test_redelivered_files_is_exact_even_when_fingerprints_collide(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # Every row hashes alike, so files of equal length share a fingerprint and
+    # only the exact row comparison can tell them apart.
+    monkeypatch.setattr(diagnostics, "_row_hashes", lambda: (F.lit(7).cast("long"), F.lit(7)))
+    a = [row(1, 1, 10, "2015-02-01T00:00:00Z", "Moon Miner", 100, "ana", 5, "-1", "EN"),
+         row(1, 2, 11, "2015-02-01T00:00:00Z", "Moon Miner", 100, "ana", 5, "-1", "EN")]
+    b = [a[1], a[0]]
+    c = [a[0], a[0]]
+    d = [a[1], a[1]]
+    rows = _file(a, "a") + _file(b, "b") + _file(c, "c") + _file(d, "d")
+    got = sorted(map(tuple, diagnostics.redelivered_files(stream_rows(spark, rows)).collect()))
+    assert got == [("a", "b", 2), ("b", "a", 2)]
