@@ -46,6 +46,7 @@ def spark(scratch):
     session = build_session("local[4]", shuffle_partitions=8,
                             extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
