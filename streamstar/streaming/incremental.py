@@ -188,16 +188,25 @@ class IncrementalWarehouse:
         self.apply_days([day_rows])
 
     # -- one micro-batch -----------------------------------------------------------
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage the batch, then apply its delivery days in date order."""
-        staged = batch.withColumn("batch_id", F.lit(batch_id))
+    def apply_batch(self, batch: DataFrame, batch_id: int, source_name: str = "deliveries") -> None:
+        """Stage the batch, then apply its delivery days in date order.
+
+        Staged rows are kept per (source, batch id): a batch that runs again
+        replaces its own rows, and batches of different sources never collide.
+        """
+        staged = batch.withColumn("source", F.lit(source_name)).withColumn("batch_id", F.lit(batch_id))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.store.root}/staging/rows"))
-        rows = self.store.spark.read.parquet(f"{self.store.root}/staging/rows") \
-            .where(F.col("batch_id") == batch_id).drop("batch_id")
+         .partitionBy("source", "batch_id").parquet(f"{self.store.root}/staging/rows"))
+        rows = (self.store.spark.read.parquet(f"{self.store.root}/staging/rows")
+                .where((F.col("source") == source_name) & (F.col("batch_id") == batch_id))
+                .drop("source", "batch_id"))
         days = [r.batch_day for r in rows.select("batch_day").distinct().orderBy("batch_day").collect()]
         self.apply_days([rows.where(F.col("batch_day") == F.lit(day)) for day in days])
 
+    def staging(self) -> DataFrame:
+        """Every staged row, from every source and batch."""
+        return self.store.spark.read.parquet(f"{self.store.root}/staging/rows")
+
     def run(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
             source_name: str = "deliveries", file_glob: str | None = None) -> None:
         """Process every file available under ``source`` and stop.
@@ -206,7 +215,7 @@ class IncrementalWarehouse:
         the same name resumes with the files not yet processed.
         """
         query = (staging_stream(spark, source, max_files_per_trigger, file_glob).writeStream
-                 .foreachBatch(self.apply_batch)
+                 .foreachBatch(lambda batch, batch_id: self.apply_batch(batch, batch_id, source_name))
                  .option("checkpointLocation", f"{self.store.root}/_checkpoints/{source_name}")
                  .trigger(availableNow=True).start())
         query.awaitTermination()

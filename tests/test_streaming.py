@@ -94,6 +94,9 @@ def test_incremental_load_equals_daily_reruns_and_survives_restart(spark):
     _land(spark, replay, GOLDEN_DAY_2, "again")
     engine.run(spark, replay, source_name="replay")
     assert replay_differences(before, engine.tables()).count() == 0
+    # The replayed rows are staged a second time; nothing staged before is lost.
+    staged = engine.staging()
+    assert staged.count() == len(GOLDEN_DAY_1) + 2 * len(GOLDEN_DAY_2) + len(EXTRA_DAY_3)
 
 
 def test_delivery_ingest_loads_each_file_once(spark):
