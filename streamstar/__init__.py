@@ -3,7 +3,7 @@
 Raw crawler observations of live streams are staged, cleaned and folded into a
 star schema (broadcasters, games, time, streams) that answers "which
 broadcasters and games draw the biggest audiences". Every step is a Spark
-DataFrame plan; nothing is pulled through the driver.
+DataFrame plan; nothing is pulled through the Spark driver.
 
 Packages:
     functions  column expressions (title keys, time parsing, cleaning)

@@ -32,7 +32,7 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _daily_reference(spark, days, cat):
+def _daily_reruns(spark, days, cat):
     """The incremental result by brute force: rerun the batch load after every
     day and apply the upsert rules of each table."""
     tables, seen = None, []
@@ -80,7 +80,7 @@ def test_incremental_load_equals_daily_reruns_and_survives_restart(spark):
     engine = IncrementalWarehouse(TableStore(spark, root), cat)
     engine.run(spark, landing)
     got = engine.tables()
-    want = _daily_reference(spark, [GOLDEN_DAY_1, GOLDEN_DAY_2, EXTRA_DAY_3], cat)
+    want = _daily_reruns(spark, [GOLDEN_DAY_1, GOLDEN_DAY_2, EXTRA_DAY_3], cat)
     for table in ("broadcasters", "time", "games", "streams"):
         assert _rows(got[table]) == _rows(want[table].select(*got[table].columns)), table
     streams = {r.stream_id: r for r in got["streams"].collect()}
