@@ -304,7 +304,7 @@ def stage_delivery(spark: SparkSession, folder: str, header: bool = False,
     store = store or _store(spark, "stage_delivery")
     rows, bad = staging.stage_files(read_delivery_lines(spark, folder, header=header))
     _append_staged(store, rows, bad)
-    return _appended(store, folder)
+    return _appended(store)
 
 
 def stage_delivery_row_level(spark: SparkSession, folder: str,
@@ -313,7 +313,7 @@ def stage_delivery_row_level(spark: SparkSession, folder: str,
     store = store or _store(spark, "stage_delivery_row_level")
     rows, bad = staging.stage_lines(read_delivery_lines(spark, folder))
     _append_staged(store, rows, bad)
-    return _appended(store, folder)
+    return _appended(store)
 
 
 def _append_staged(store: TableStore, rows: DataFrame, bad: DataFrame) -> None:
@@ -322,7 +322,7 @@ def _append_staged(store: TableStore, rows: DataFrame, bad: DataFrame) -> None:
                  partition_by=["delivery_day"])
 
 
-def _appended(store: TableStore, folder: str) -> DataFrame:
+def _appended(store: TableStore) -> DataFrame:
     return store.read_appended("staging").drop("delivery_day")
 
 
