@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 def _segment(length, i, k):
     """(start, size) of segment ``i`` of a string of ``length`` characters."""
     parts = k + 1
-    base = F.floor(length / F.lit(parts)).cast("int")
     extra = (length % F.lit(parts)).cast("int")
+    base = ((length - extra) / F.lit(parts)).cast("int")
     short_parts = F.lit(parts) - extra
     size = F.when(i < short_parts, base).otherwise(base + 1)
     start = i * base + F.greatest(F.lit(0), i - short_parts)

@@ -12,7 +12,8 @@ from streamstar.sources import read_table
 
 PLAN_JOBS = ["top_broadcasters", "top_games", "fact_streams_with_title_map", "fuzzy_title_match",
              "lost_streams_report", "redelivered_files", "game_period_measures", "partner_prospects",
-             "scan_search_responses", "approx_broadcasters_per_game_month", "unmatched_titles"]
+             "scan_search_responses", "approx_broadcasters_per_game_month", "unmatched_titles",
+             "approx_heavy_titles", "views_by_language", "title_spelling_variants"]
 
 
 def _plan(df) -> str:
