@@ -63,7 +63,9 @@ class TableStore:
         seq = self._seq + 1
         lines = self.spark.createDataFrame([(f"{t}\t{v}",) for t, v in sorted(mapping.items())],
                                            "value string")
-        lines.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifest/seq={seq}")
+        # A folder for this sequence number can only hold leftovers of a write
+        # that never committed (committed ones are counted in ``_seq``).
+        lines.coalesce(1).write.mode("overwrite").text(f"{self.root}/_manifest/seq={seq}")
         self._versions, self._seq = mapping, seq
 
     def publish(self, table: str, version: str) -> None:

@@ -69,3 +69,17 @@ def test_rerunning_a_load_stages_nothing_twice_and_changes_no_table(spark):
     load.load_warehouse(store, both, catalog(spark))
     assert store.read_appended("staging").count() == len(GOLDEN_DAY_1) + len(GOLDEN_DAY_2)
     assert {t: sorted(map(tuple, store.read(t).collect())) for t in load.TABLES} == first
+
+
+def test_manifest_survives_an_uncommitted_publish(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="wh-")
+    store = TableStore(spark, root)
+    version = store.write("t", spark.createDataFrame([(1,)], "x int"))
+    # Leftovers of a manifest write that died before committing.
+    os.makedirs(os.path.join(root, "_manifest", "seq=1", "_temporary"))
+    fresh = TableStore(spark, root)
+    assert fresh.current_version("t") == version
+    newer = fresh.write("t", spark.createDataFrame([(2,)], "x int"))
+    assert TableStore(spark, root).current_version("t") == newer
