@@ -86,3 +86,21 @@ def test_line_numbers_survive_many_splits(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 4010
     assert all(got[("big/a.tsv", i)] == lines_in[i - 1] for i in range(1, 4001))
+
+
+def test_stage_delivery_job_appends_staging_and_quarantine(spark):
+    import glob
+
+    from streamstar import jobs
+    from streamstar.operators import TableStore
+
+    folder = _delivery({"2015-02-01/a.tsv": [GOOD, GOOD], "2015-02-02/b.tsv": [GOOD, _field(1, "zz")]})
+    root = tempfile.mkdtemp(prefix="stage-")
+    store = TableStore(spark, root)
+    staged = jobs.stage_delivery(spark, folder, store=store)
+    assert sorted((r.source_file, r.line_no) for r in staged.collect()) == [
+        ("2015-02-01/a.tsv", 1), ("2015-02-01/a.tsv", 2)]
+    assert glob.glob(os.path.join(root, "staging", "rows", "delivery_day=2015-02-01", "*.parquet"))
+    quarantine = store.read_appended("quarantine")
+    assert [(r.source_file, r.line_no, r.reason) for r in quarantine.collect()] == [
+        ("2015-02-02/b.tsv", 2, "bad_views")]
