@@ -7,6 +7,10 @@ malformed.
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from streamstar.functions.staging_fields import reject_reason
 from streamstar.plans import staging
 from streamstar.schemas import STAGING_COLUMNS
 from streamstar.sources.delivery import read_delivery_lines
@@ -104,3 +108,17 @@ def test_stage_delivery_job_appends_staging_and_quarantine(spark):
     quarantine = store.read_appended("quarantine")
     assert [(r.source_file, r.line_no, r.reason) for r in quarantine.collect()] == [
         ("2015-02-02/b.tsv", 2, "bad_views")]
+
+
+@pytest.mark.parametrize("index,value,reason", [
+    (6, "2147483647", None), (6, "2147483648", "bad_delay_setting"), (6, "-2147483648", None),
+    (0, "9223372036854775807", None), (0, "9223372036854775808", "bad_stream_id"),
+    (1, "+5", None), (1, " 7 ", None), (1, "7.0", "bad_views"), (1, "", None),
+    (1, "   ", "bad_views"), (1, "1e3", "bad_views"), (13, "0x10", "bad_playback_bitrate"),
+    (3, "", None), (2, "anything at all", None),
+])
+def test_integer_field_boundaries(spark, index, value, reason):
+    line = _field(index, value)
+    got = spark.createDataFrame([(line,)], "line string").select(
+        reject_reason(F.col("line")).alias("r")).first().r
+    assert got == reason
