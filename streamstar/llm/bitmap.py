@@ -9,9 +9,11 @@ shuffled, and stay exact because the join itself still runs.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 BITS = 23
 
@@ -31,3 +33,12 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which 64-bit hashes may be among the keys."""
     slot = hashes & np.uint64((1 << BITS) - 1)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+
+
+def maybe_in(bitmap: Broadcast):
+    """Column function that drops most 64-bit keys that are not in the bitmap."""
+    @arrow_udf("boolean")
+    def test(keys: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(bitmap.value, keys.to_numpy().view(np.uint64)))
+
+    return test
