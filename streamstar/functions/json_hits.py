@@ -15,7 +15,7 @@ ANSWER_SCHEMA = "struct<count:double, results:array<string>>"
 # Fields of one hit, typed as the games table needs them.
 HIT_SCHEMA = ("struct<id:bigint, slug:string, name:string, released:string, "
               "rating:decimal(38,18), ratings_count:int>")
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_answer(body: Column) -> Column:
@@ -32,6 +32,6 @@ def parse_hit(hit_text: Column) -> Column:
         h.getField("slug").alias("slug"),
         h.getField("name").alias("name"),
         F.when(released.rlike(DATE_SHAPE), released.try_cast("date")).alias("released"),
-        h.getField("rating").cast("decimal(10,4)").alias("rating"),
+        h.getField("rating").try_cast("decimal(10,4)").alias("rating"),
         h.getField("ratings_count").alias("ratings_count"),
     )

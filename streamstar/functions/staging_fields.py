@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from streamstar.schemas import STAGING_FIELDS
 
 DELIMITER = "\t"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:

@@ -10,7 +10,7 @@ offsets, a bare date, 'NaN', empty text) yields NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STREAM_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+STREAM_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 
 def _col(c) -> Column:

@@ -358,9 +358,9 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    """Tables written but not checked, so that a report can list what is wrong."""
     store = _store(spark, job)
-    load.load_warehouse(store, _staging(spark, data_dir), _catalog(spark, data_dir))
-    return load.read_tables(store)
+    return load.read_tables(store, load.write_tables(store, _staging(spark, data_dir), _catalog(spark, data_dir)))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +404,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     load.refresh_marts(spark, path, None, first)
     second = load.read_tables(store, load.write_tables(store, staging_rows, cat))
     load.refresh_marts(spark, path, first, second)
-    return spark.read.parquet(path).select("mart", "name", "year", "month", "value")
+    return load.read_marts(spark, path)
 
 
 # --- merges ---------------------------------------------------------------------------
@@ -479,15 +479,15 @@ def games_after_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- streaming ------------------------------------------------------------------------
 
-# Streaming jobs read the data folder as a landing folder and take the
-# stream_rows file from it.
-STREAM_FILES = "stream_rows.parquet"
+def _landing(data_dir: str) -> str:
+    """The staged observations, one file or a folder of files, read as a stream."""
+    return f"{data_dir}/stream_rows.parquet"
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the warehouse day by day; returns streams."""
     engine = IncrementalWarehouse(_store(spark, "incremental_load"), _catalog(spark, data_dir))
-    engine.run(spark, data_dir, file_glob=STREAM_FILES)
+    engine.run(spark, _landing(data_dir))
     return engine.store.read("streams")
 
 
@@ -495,30 +495,28 @@ def streaming_top_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-broadcasters report, refreshed after each streamed delivery."""
     engine = IncrementalWarehouse(_store(spark, "streaming_top_broadcasters"),
                                   _catalog(spark, data_dir), report_k=TOP_K)
-    engine.run(spark, data_dir, file_glob=STREAM_FILES)
+    engine.run(spark, _landing(data_dir))
     return engine.store.read("top_broadcasters")
 
 
 def streaming_best_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold streamed deliveries into the best qualifying row per stream."""
     store = _store(spark, "streaming_best_rows")
-    return streaming_best.run_best_rows(spark, data_dir, store, streaming_best.stream_state(store),
-                                        file_glob=STREAM_FILES)
+    return streaming_best.run_best_rows(spark, _landing(data_dir), store, streaming_best.stream_state(store))
 
 
 def streaming_best_broadcaster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold streamed deliveries into the best raw row per channel."""
     store = _store(spark, "streaming_best_broadcaster_rows")
-    return streaming_best.run_best_rows(spark, data_dir, store,
-                                        streaming_best.broadcaster_state(store),
-                                        file_glob=STREAM_FILES)
+    return streaming_best.run_best_rows(spark, _landing(data_dir), store,
+                                        streaming_best.broadcaster_state(store))
 
 
 def replay_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery, feed one day again, and list rows that changed."""
     store = _store(spark, "replay_delivery_check")
     engine = IncrementalWarehouse(store, _catalog(spark, data_dir))
-    engine.run(spark, data_dir, file_glob=STREAM_FILES)
+    engine.run(spark, _landing(data_dir))
     # Snapshot the tables: the time table grows by appends, so a lazy read of
     # its folder would see rows added by the replay.
     before = {}

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamstar.operators import best_row, upsert_replace
-from streamstar.plans.enrichment import build_games_from_catalog
 
 CATALOG_COLUMNS = ["id", "slug", "name", "released", "rating", "ratings_count", "genres", "publishers"]
 
@@ -28,10 +27,3 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def refresh_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert_replace(catalog.select(*CATALOG_COLUMNS), latest_changes(changes), "id")
-
-
-def games_after_refresh(staging: DataFrame, catalog: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Old games upserted (whole rows) with games re-resolved against ``refreshed``."""
-    old = build_games_from_catalog(staging, catalog)
-    new = build_games_from_catalog(staging, refreshed)
-    return upsert_replace(old, new, "game_id")

@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from streamstar import schemas
 from streamstar.operators import TableStore, not_null_counts, orphan_keys, primary_key_violations
@@ -88,7 +89,8 @@ def init_warehouse(store: TableStore) -> dict[str, str]:
     A reset means a new store root: nothing is ever deleted in place.
     """
     spark = store.spark
-    staging_schema = schemas.STAGING.add("batch_day", "date").add("source_file", "string")
+    staging_schema = StructType([*schemas.STAGING.fields, StructField("batch_day", DateType()),
+                                 StructField("source_file", StringType())])
     empty = {"staging": staging_schema, "broadcasters": schemas.BROADCASTERS,
              "time": schemas.TIME, "games": schemas.GAMES, "streams": schemas.STREAMS}
     versions = {name: store.write(name, spark.createDataFrame([], schema), publish=False)
@@ -135,16 +137,28 @@ def read_tables(store: TableStore, versions: dict[str, str] | None = None) -> di
     return {t: store.read(t, versions.get(t)) for t in TABLES}
 
 
-def stage_new_files(store: TableStore, history: DataFrame) -> None:
-    """Append to the append-only staging table the rows of files not staged yet.
+def _file_fingerprints(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Row count and order-free checksum of every delivered file."""
+    return rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("checksum"))
 
-    Staging is keyed by delivered file: a file already staged is never staged
-    again, so rerunning a load appends nothing and a later load appends only
-    the new deliveries. Only the list of staged file names is read back.
+
+def stage_new_rows(store: TableStore, history: DataFrame) -> None:
+    """Append to the append-only staging table the rows that it lacks.
+
+    Files whose rows are all staged are told by a fingerprint and left out, so
+    rerunning a load appends nothing and a later load compares only files that
+    are new or have grown.
     """
     staged = store.read_appended("staging")
-    new_rows = history if staged is None else \
-        history.join(staged.select("source_file").distinct(), "source_file", "left_anti")
+    new_rows = history
+    if staged is not None:
+        columns = history.columns
+        staged = staged.select(*columns)
+        changed = (_file_fingerprints(history, columns).exceptAll(_file_fingerprints(staged, columns))
+                   .select(F.col("source_file").alias("_file")))
+        of_changed = lambda rows: rows.join(changed, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
+        new_rows = of_changed(history).exceptAll(of_changed(staged))
     store.append("staging", new_rows.select(*history.columns), partition_by=["batch_day"])
 
 
@@ -153,18 +167,19 @@ def load_warehouse(store: TableStore, history: DataFrame, catalog: DataFrame) ->
 
     ``history`` is the whole staging history (every delivered row so far).
     Returns (table_name, n_rows) per table. Raises ``LoadCheckError`` when a
-    check fails; the failing tables stay written but the error says which.
+    check fails; readers then keep seeing the tables of the last good load.
     """
     # Staging then holds exactly the rows of ``history``; the dimensions are
     # built from ``history`` itself while the new files are staged, instead of
     # re-reading the staged copy.
-    versions = write_tables(store, history, catalog, extra={
-        "staging": lambda: stage_new_files(store, history)})
+    versions = write_tables(store, history, catalog, publish=False, extra={
+        "staging": lambda: stage_new_rows(store, history)})
     tables = read_tables(store, versions)
     failures = check_summary(tables).collect()
     if failures:
         raise LoadCheckError("warehouse checks failed: " + "; ".join(
             f"{r.table_name}.{r.column_name} {r.check_name} x{r.n_violations}" for r in failures))
+    store.publish_many(versions)
     return _union([tables[t].agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
                    .select(F.lit(t).alias("table_name"), "n_rows") for t in TABLES])
 
@@ -225,12 +240,21 @@ def refresh_marts(spark, path: str, old: dict[str, DataFrame] | None,
     """Bring the marts at ``path`` in step with ``new``.
 
     Without ``old`` the marts are written in full; otherwise only the touched
-    months are recomputed and their partitions rewritten. (A touched month
-    whose groups all vanish keeps its old partition; streams are never
-    removed by a rerun, so this does not arise from reloading history.)
+    months are recomputed and their partitions rewritten. A touched month that
+    no stream starts in any more gets one row without a name, which
+    ``read_marts`` leaves out: dynamic overwrite cannot empty a partition.
     """
     rows = marts(new)
     if old is not None:
         months = touched_months(old, new)
         rows = rows.join(months, ["year", "month"], "left_semi")
+        kinds = F.explode(F.array(F.lit("broadcaster_views"), F.lit("game_streams")))
+        emptied = (months.where("year IS NOT NULL").select(kinds.alias("mart"), "year", "month")
+                   .join(rows, ["mart", "year", "month"], "left_anti"))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
     write_marts(spark, path, rows)
+
+
+def read_marts(spark, path: str) -> DataFrame:
+    """(mart, name, year, month, value) of all months that have streams."""
+    return spark.read.parquet(path).where("name IS NOT NULL").select("mart", "name", "year", "month", "value")

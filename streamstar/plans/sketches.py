@@ -25,15 +25,15 @@ SKETCH_LG_K = 14
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct(col: str):
+def approx_distinct(col):
     """Estimated number of distinct non-NULL values of ``col`` (DOUBLE)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
 
 def approx_distinct_titles(staging: DataFrame) -> DataFrame:
-    """One row: estimated number of distinct usable titles."""
+    """One row: estimated number of distinct usable titles, the empty one included."""
     return (staging.where(usable_title("game_title"))
-            .agg(approx_distinct("game_title").alias("n_titles_estimate")))
+            .agg(approx_distinct(F.xxhash64("game_title")).alias("n_titles_estimate")))
 
 
 def approx_broadcasters_per_game_month(streams: DataFrame, games: DataFrame) -> DataFrame:

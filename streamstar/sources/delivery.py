@@ -17,16 +17,23 @@ complete lines ended by '\\n' (a final unterminated line still counts).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
-def _strip_scheme(path: str) -> str:
-    return re.sub(_SCHEME, "", path).rstrip("/")
+def _root(spark: SparkSession, folder: str) -> str:
+    """Absolute path of ``folder`` on its file system, without scheme and host."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(path).toUri().getPath().rstrip("/")
+
+
+def _plain_path(uri):
+    """Path of a file as it was named: Spark reports it encoded as in an address."""
+    return F.url_decode(F.regexp_replace(F.regexp_replace(uri, _SCHEME, ""), r"\+", "%2B"))
 
 
 def delivery_text(spark: SparkSession, folder: str, streaming: bool = False,
@@ -41,7 +48,7 @@ def delivery_text(spark: SparkSession, folder: str, streaming: bool = False,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = (reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
            .select(F.col("value").alias("line"),
-                   F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("_path"),
+                   _plain_path(F.col("_metadata.file_path")).alias("_path"),
                    F.col("_metadata.file_name").alias("_name"),
                    F.col("_metadata.file_block_start").alias("_block")))
     return raw.where(~F.col("_name").startswith(".") & ~F.col("_name").startswith("_"))
@@ -54,7 +61,7 @@ def number_lines(raw: DataFrame, folder: str, header: bool = False) -> DataFrame
     first line of every file is dropped and the rest keep their numbers minus
     one, so numbering starts at 1 after the header.
     """
-    root = _strip_scheme(folder)
+    root = _root(raw.sparkSession, folder)
     raw = raw.withColumn("_row_id", F.monotonically_increasing_id())
     blocks = (raw.groupBy("_path", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id")))

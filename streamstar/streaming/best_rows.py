@@ -27,15 +27,12 @@ STAGING_ROW_SCHEMA = ", ".join(
     + ["batch_day date", "source_file string"])
 
 
-def staging_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
+def staging_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staging rows (the stream_rows layout) arriving as Parquet files anywhere
-    below the folder ``source``; ``file_glob`` restricts which file names count."""
+    below the folder ``source``."""
     reader = spark.readStream.schema(STAGING_ROW_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
@@ -74,7 +71,7 @@ def broadcaster_state(store: TableStore) -> BestRowState:
 
 
 def run_best_rows(spark: SparkSession, source: str, store: TableStore, state: BestRowState,
-                  max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Fold every delivery under ``source`` into ``state`` and return the table.
 
     Runs until all available files are processed (``availableNow``); the
@@ -83,7 +80,7 @@ def run_best_rows(spark: SparkSession, source: str, store: TableStore, state: Be
     def fold(batch: DataFrame, batch_id: int) -> None:
         state.fold(batch)
 
-    query = (staging_stream(spark, source, max_files_per_trigger, file_glob).writeStream
+    query = (staging_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(fold)
              .option("checkpointLocation", f"{store.root}/_checkpoints/{state.table}")
              .trigger(availableNow=True).start())

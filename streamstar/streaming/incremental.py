@@ -208,13 +208,13 @@ class IncrementalWarehouse:
         return self.store.spark.read.parquet(f"{self.store.root}/staging/rows")
 
     def run(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-            source_name: str = "deliveries", file_glob: str | None = None) -> None:
+            source_name: str = "deliveries") -> None:
         """Process every file available under ``source`` and stop.
 
         Each source gets its own checkpoint (``source_name``); a later run with
         the same name resumes with the files not yet processed.
         """
-        query = (staging_stream(spark, source, max_files_per_trigger, file_glob).writeStream
+        query = (staging_stream(spark, source, max_files_per_trigger).writeStream
                  .foreachBatch(lambda batch, batch_id: self.apply_batch(batch, batch_id, source_name))
                  .option("checkpointLocation", f"{self.store.root}/_checkpoints/{source_name}")
                  .trigger(availableNow=True).start())

@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamstar import schemas
 from streamstar.operators import TableStore
@@ -83,3 +84,45 @@ def test_manifest_survives_an_uncommitted_publish(spark):
     assert fresh.current_version("t") == version
     newer = fresh.write("t", spark.createDataFrame([(2,)], "x int"))
     assert TableStore(spark, root).current_version("t") == newer
+
+
+def test_readers_keep_the_last_good_tables_when_checks_fail(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    load.load_warehouse(store, stream_rows(spark, GOLDEN_DAY_1), catalog(spark))
+    live = {t: store.current_version(t) for t in load.TABLES}
+    real = load.build_broadcasters
+    monkeypatch.setattr(load, "build_broadcasters", lambda s: real(s).unionByName(real(s)))
+    with pytest.raises(load.LoadCheckError):
+        load.load_warehouse(store, stream_rows(spark, GOLDEN_DAY_1 + GOLDEN_DAY_2), catalog(spark))
+    assert {t: store.current_version(t) for t in load.TABLES} == live
+
+
+def test_new_rows_of_a_known_file_are_staged(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    rows = stream_rows(spark, GOLDEN_DAY_1)
+    load.stage_new_rows(store, rows.limit(1))
+    load.stage_new_rows(store, rows)
+    load.stage_new_rows(store, rows)
+    staged = store.read_appended("staging").select(*rows.columns)
+    assert staged.exceptAll(rows).isEmpty() and rows.exceptAll(staged).isEmpty()
+
+
+def test_init_warehouse_twice_in_a_process(spark):
+    for _ in range(2):
+        load.init_warehouse(TableStore(spark, tempfile.mkdtemp(prefix="wh-")))
+
+
+def test_a_month_without_streams_leaves_the_marts(spark):
+    path = tempfile.mkdtemp(prefix="marts-") + "/marts"
+    broadcasters = spark.createDataFrame([(1, "a")], "broadcaster_id long, broadcaster_name string")
+    games = spark.createDataFrame([(7, "g")], "game_id long, game_title string")
+
+    def state(day):
+        streams = spark.createDataFrame([(5, 3, 1, 7, day)], "stream_id long, views long, broadcaster_id long, game_id long, day string")
+        streams = streams.withColumn("time_id", F.col("day").cast("timestamp_ntz")).drop("day")
+        return {"streams": streams, "broadcasters": broadcasters, "games": games}
+
+    old, new = state("2014-12-31 23:00:00"), state("2015-02-01 00:00:00")
+    load.refresh_marts(spark, path, None, old)
+    load.refresh_marts(spark, path, old, new)
+    assert {(r.year, r.month) for r in load.read_marts(spark, path).collect()} == {(2015, 2)}
