@@ -9,8 +9,10 @@ a few bins, and are verified once on their full sets.
 
 Groups of thousands of near copies never turn into all their pairs. Documents
 are first linked to one partner each and joined into components; afterwards
-only pairs between different components can still matter, and all of those are
-checked. No link that connects two components is lost, whatever the group size.
+only pairs between different components can still matter. Of those the closest
+pair of each component is checked first, as a link makes the pairs beside it
+needless, and in the end all that are still open. No link that connects two
+components is lost, whatever the group size.
 
 N-grams are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from .bitmap import broadcast_bitmap, in_bitmap
 from .components import connected_components
+from .shuffle_files import settled
 from .text_arrays import NON_SPACE, gram_hashes, slices, text_buffer, word_hashes
 
 SHINGLE_WORDS = 5
@@ -36,7 +39,9 @@ MIN_PERCENT = 75
 #: N-gram frequencies are counted in this many shared counters.
 COUNTERS = 1 << 18
 #: Bins of the suffix filter.
-BINS = 32
+BINS = 128
+#: Rounds that check only the closest open pair of each component.
+CLOSEST_FIRST = 1
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -103,7 +108,7 @@ def _prefixes(docs: DataFrame, classes: Broadcast) -> DataFrame:
                 order = np.argsort(classes.value[shingles & np.uint64(COUNTERS - 1)], kind="stable")
                 needed = -(-size * MIN_PERCENT // 100)
                 prefixes.append(shingles[order[:size - needed + 1]].view(np.int64))
-                bins.append(np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=BINS))
+                bins.append(np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=BINS))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(digests, pa.binary()),
                  pa.array([d and _handle(d) for d in digests], pa.int64()), pa.array(sizes, pa.int32()),
@@ -134,7 +139,7 @@ def _sets(docs: DataFrame, wanted: Broadcast) -> DataFrame:
                  pa.array(sets, pa.list_(pa.int64()))], names=["handle", "digest", "shingles"])
 
     return (docs.select("text").mapInArrow(run, "handle bigint, digest binary, shingles array<bigint>")
-            .dropDuplicates(["digest"]))
+            .repartition("handle").dropDuplicates(["handle", "digest"]))
 
 
 def _may_be_similar(overlap: str) -> str:
@@ -143,9 +148,9 @@ def _may_be_similar(overlap: str) -> str:
 
 
 _LENGTHS = f"100 * least(size_a, size_b) >= {MIN_PERCENT} * greatest(size_a, size_b)"
-_POSITIONS = _may_be_similar("1 + least(size_a - at.a - 1, size_b - at.b - 1)")
-_SPREAD = _may_be_similar(
-    "(size_a + size_b - aggregate(zip_with(bins_a, bins_b, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)) / 2")
+_POSITIONS = _may_be_similar("least(size_a - at_a, size_b - at_b)")
+_DISTANCE = "aggregate(zip_with(bins_a, bins_b, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)"
+_SPREAD = _may_be_similar("(size_a + size_b - distance) / 2")
 
 
 def _end(table: DataFrame, end: str, on: tuple[str, ...] = ("handle",)) -> DataFrame:
@@ -154,17 +159,40 @@ def _end(table: DataFrame, end: str, on: tuple[str, ...] = ("handle",)) -> DataF
                           for c in table.columns))
 
 
-def _verify(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Candidate handles ``a``, ``b`` that are similar, as digests ``a``, ``b``."""
-    pairs = (pairs.join(_end(sketches, "a"), "a").join(_end(sketches, "b"), "b")
-             .where(_LENGTHS).where(_SPREAD).select("a", "b").distinct().checkpoint())
+def _filtered(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Candidate handles ``a``, ``b`` that pass the filters, and the least ``distance`` of their sets."""
+    return settled(pairs.join(_end(sketches, "a"), "a").join(_end(sketches, "b"), "b").where(_LENGTHS)
+                   .withColumn("distance", F.expr(_DISTANCE)).where(_SPREAD)
+                   .select("a", "b", "distance").distinct())
+
+
+def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of handles whose full sets are similar, as digests ``a``, ``b``."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("handle"))
-    sets = _sets(docs, broadcast_bitmap(ends, F.col("handle"))).checkpoint()
+    sets = _sets(docs, broadcast_bitmap(ends, F.col("handle")))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     total = F.size("shingles_a") + F.size("shingles_b") - shared
-    return (pairs.join(_end(sets, "a"), "a").join(_end(sets, "b"), "b")
-            .where(100 * shared >= MIN_PERCENT * total)
-            .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")))
+    return settled(pairs.select("a", "b").join(_end(sets, "a"), "a").join(_end(sets, "b"), "b")
+                   .where(100 * shared >= MIN_PERCENT * total)
+                   .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The closest pair of each component."""
+    pair = F.struct("distance", "a", "b")
+    ends = pairs.select(F.explode(F.array("component_a", "component_b")).alias("component"), pair.alias("pair"))
+    return ends.groupBy("component").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+
+
+def _labels(digests: DataFrame, components: DataFrame) -> DataFrame:
+    """Component of each handle; a set without links is its own."""
+    return digests.join(components, digests.digest == components.node, "left").select(
+        "handle", F.coalesce("component", "digest").alias("component"))
+
+
+def _grown(components: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(links.unionByName(
+        components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def _mixed(rows: DataFrame, column: str) -> DataFrame:
@@ -182,16 +210,18 @@ def _partners(shared: DataFrame) -> DataFrame:
 
 
 def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """All candidates whose ends lie in different components."""
+    """All candidates whose ends lie in different components.
+
+    The position filter holds for the first n-gram that two similar sets share,
+    so a pair is kept if any of its shared n-grams passes.
+    """
     rows = _mixed(shared.drop("low").join(labels, "handle"), "component").drop("low").checkpoint()
     groups = rows.select("shingle", "component").distinct()
     crossing = (_end(groups, "a", on=("shingle",)).join(_end(groups, "b", on=("shingle",)), "shingle")
                 .where("component_a < component_b"))
     return (crossing.join(_end(rows, "a", on=("shingle",)), ["shingle", "component_a"])
-            .join(_end(rows, "b", on=("shingle",)), ["shingle", "component_b"]).where(_LENGTHS)
-            .groupBy("a", "b", "size_a", "size_b")
-            .agg(F.min(F.struct(F.col("at_a").alias("a"), F.col("at_b").alias("b"))).alias("at"))
-            .where(_POSITIONS).select("a", "b"))
+            .join(_end(rows, "b", on=("shingle",)), ["shingle", "component_b"])
+            .where(_LENGTHS).where(_POSITIONS).select("a", "b").distinct())
 
 
 def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,21 +238,25 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     gets the smallest id of its group, or null.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = _prefixes(docs, _frequency_classes(docs)).checkpoint()
-    firsts = found.where("prefix IS NOT NULL")
-    shared = _mixed(firsts.select("handle", "size", F.posexplode("prefix").alias("at", "shingle")),
-                    "handle").checkpoint()
+    prefixes = _prefixes(docs, _frequency_classes(docs))
+    found = prefixes.drop("prefix").checkpoint()
+    firsts = found.where("bins IS NOT NULL")
+    shared = settled(_mixed(prefixes.select("handle", "size", F.posexplode("prefix").alias("at", "shingle")), "handle"))
     sketches = (shared.select("handle").distinct().join(firsts, "handle")
                 .select("handle", "digest", "size", "bins").dropDuplicates(["digest"]).checkpoint())
     digests, sketches = sketches.select("handle", "digest"), sketches.drop("digest")
 
-    links = _verify(_partners(shared), sketches, docs).checkpoint()
-    components = connected_components(links)
-    labels = digests.join(components, digests.digest == components.node, "left").select(
-        "handle", F.coalesce("component", "digest").alias("component"))
-    more = _verify(_across(shared, labels), sketches, docs).checkpoint()
-    components = connected_components(
-        more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    components = connected_components(_verify(_filtered(_partners(shared), sketches), docs))
+    open_pairs = _filtered(_across(shared, _labels(digests, components)), sketches)
+    for turn in range(CLOSEST_FIRST + 1):
+        labels = _labels(digests, components)
+        open_pairs = (open_pairs.select("a", "b", "distance").join(_end(labels, "a"), "a").join(_end(labels, "b"), "b")
+                      .where("component_a != component_b").checkpoint())
+        if open_pairs.isEmpty():
+            break
+        chosen = (_closest(open_pairs) if turn < CLOSEST_FIRST else open_pairs.select("a", "b")).checkpoint()
+        components = _grown(components, _verify(chosen, docs))
+        open_pairs = open_pairs.join(chosen, ["a", "b"], "left_anti")
 
     rows = (found.join(components, found.digest == components.node, "left")
             .select("doc_id", F.col("size").cast("bigint").alias("n_shingles"),
