@@ -26,7 +26,7 @@ from .text_arrays import scramble, slices, text_buffer
 DIMENSIONS = 1024
 UNKNOWN = "und"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _MANY = 1 << 22
 
 
