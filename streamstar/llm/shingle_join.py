@@ -7,12 +7,12 @@ only those prefixes are joined. Candidates then pass filters on length, on the
 position of the first shared n-gram and on how the n-grams after it spread over
 a few bins, and are verified once on their full sets.
 
-Groups of thousands of near copies never turn into all their pairs. Documents
-are first linked to one partner each and joined into components; afterwards
-only pairs between different components can still matter. Of those the closest
-pair of each component is checked first, as a link makes the pairs beside it
-needless, and in the end all that are still open. No link that connects two
-components is lost, whatever the group size.
+Groups of thousands of near copies never turn into all their pairs. Every n-gram
+first offers one random document to the others that hold it, each document is
+compared with the closest of those it is offered, and links join them into
+components. After a few such rounds only pairs between different components can
+still matter, and all of these are checked. No link that connects two components
+is lost, whatever the group size.
 
 N-grams are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
@@ -25,10 +25,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bitmap import broadcast_bitmap, in_bitmap
+from .bitmap import broadcast_bitmap, in_bitmap, maybe_in
 from .components import connected_components
 from .shuffle_files import settled
 from .text_arrays import NON_SPACE, gram_hashes, slices, text_buffer, word_hashes
@@ -40,8 +40,8 @@ MIN_PERCENT = 75
 COUNTERS = 1 << 18
 #: Bins of the suffix filter.
 BINS = 128
-#: Rounds that check only the closest open pair of each component.
-CLOSEST_FIRST = 1
+#: Rounds that compare each set with one partner before all open pairs are listed.
+PARTNER_ROUNDS = 2
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -178,10 +178,8 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
-    """The closest pair of each component."""
-    pair = F.struct("distance", "a", "b")
-    ends = pairs.select(F.explode(F.array("component_a", "component_b")).alias("component"), pair.alias("pair"))
-    return ends.groupBy("component").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+    """The closest partner ``b`` of each ``a``."""
+    return pairs.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
 
 
 def _labels(digests: DataFrame, components: DataFrame) -> DataFrame:
@@ -190,23 +188,35 @@ def _labels(digests: DataFrame, components: DataFrame) -> DataFrame:
         "handle", F.coalesce("component", "digest").alias("component"))
 
 
-def _grown(components: DataFrame, links: DataFrame) -> DataFrame:
-    return connected_components(links.unionByName(
-        components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+def _grown(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after further links."""
+    if components is not None:
+        links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return connected_components(links)
 
 
-def _mixed(rows: DataFrame, column: str) -> DataFrame:
-    """Rows whose n-gram occurs with two or more values of ``column``."""
-    same_shingle = Window.partitionBy("shingle")
-    return (rows.withColumn("low", F.min(column).over(same_shingle))
-            .withColumn("high", F.max(column).over(same_shingle)).where("low != high").drop("high"))
+def _shared(prefixes: DataFrame) -> DataFrame:
+    """Prefix n-grams that two or more different sets have, with their place in each.
+
+    Groups are counted before they are shuffled, so no n-gram is too frequent
+    for a task. The bitmap leaves out most of the others before the join.
+    """
+    rows = prefixes.select("handle", "size", F.posexplode("prefix").alias("at", "shingle"))
+    common = (rows.groupBy("shingle").agg(F.min("handle").alias("low"), F.max("handle").alias("high"))
+              .where("low != high").select("shingle").checkpoint())
+    maybe_common = maybe_in(broadcast_bitmap(common, F.col("shingle")))
+    return settled(rows.where(maybe_common("shingle")).join(common, "shingle", "left_semi").distinct())
 
 
-def _partners(shared: DataFrame) -> DataFrame:
-    """One candidate for each set: of the smallest handles beside its n-grams, the most frequent."""
-    return (shared.where("handle != low").groupBy("handle", "low").count()
-            .groupBy("handle").agg(F.max_by("low", F.struct("count", "low")).alias("b"))
-            .select(F.col("handle").alias("a"), "b"))
+def _partners(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Candidates of each set: for each of its n-grams a random set that has it too, if of another component."""
+    rows = shared.join(labels, "handle")
+    offered = rows.groupBy("shingle").agg(F.min_by(
+        F.struct("handle", "component", "size", "at"), F.xxhash64(F.lit(turn), "shingle", "handle")).alias("b"))
+    pairs = _end(rows, "a", on=("shingle",)).join(offered, "shingle").select(
+        "a", "component_a", "size_a", "at_a", F.col("b.handle").alias("b"), F.col("b.component").alias("component_b"),
+        F.col("b.size").alias("size_b"), F.col("b.at").alias("at_b"))
+    return pairs.where("component_a != component_b").where(_LENGTHS).where(_POSITIONS).select("a", "b").distinct()
 
 
 def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -215,7 +225,7 @@ def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
     The position filter holds for the first n-gram that two similar sets share,
     so a pair is kept if any of its shared n-grams passes.
     """
-    rows = _mixed(shared.drop("low").join(labels, "handle"), "component").drop("low").checkpoint()
+    rows = shared.join(labels, "handle").checkpoint()
     groups = rows.select("shingle", "component").distinct()
     crossing = (_end(groups, "a", on=("shingle",)).join(_end(groups, "b", on=("shingle",)), "shingle")
                 .where("component_a < component_b"))
@@ -238,25 +248,19 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     gets the smallest id of its group, or null.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    prefixes = _prefixes(docs, _frequency_classes(docs))
-    found = prefixes.drop("prefix").checkpoint()
-    firsts = found.where("bins IS NOT NULL")
-    shared = settled(_mixed(prefixes.select("handle", "size", F.posexplode("prefix").alias("at", "shingle")), "handle"))
-    sketches = (shared.select("handle").distinct().join(firsts, "handle")
+    found = _prefixes(docs, _frequency_classes(docs)).checkpoint()
+    shared = _shared(found)
+    sketches = (shared.select("handle").distinct().join(found.where("bins IS NOT NULL"), "handle")
                 .select("handle", "digest", "size", "bins").dropDuplicates(["digest"]).checkpoint())
+    found = found.drop("prefix", "bins")
     digests, sketches = sketches.select("handle", "digest"), sketches.drop("digest")
 
-    components = connected_components(_verify(_filtered(_partners(shared), sketches), docs))
-    open_pairs = _filtered(_across(shared, _labels(digests, components)), sketches)
-    for turn in range(CLOSEST_FIRST + 1):
-        labels = _labels(digests, components)
-        open_pairs = (open_pairs.select("a", "b", "distance").join(_end(labels, "a"), "a").join(_end(labels, "b"), "b")
-                      .where("component_a != component_b").checkpoint())
-        if open_pairs.isEmpty():
-            break
-        chosen = (_closest(open_pairs) if turn < CLOSEST_FIRST else open_pairs.select("a", "b")).checkpoint()
+    labels, components = digests.withColumnRenamed("digest", "component"), None
+    for turn in range(PARTNER_ROUNDS):
+        chosen = _closest(_filtered(_partners(shared, labels, turn), sketches)).checkpoint()
         components = _grown(components, _verify(chosen, docs))
-        open_pairs = open_pairs.join(chosen, ["a", "b"], "left_anti")
+        labels = _labels(digests, components)
+    components = _grown(components, _verify(_filtered(_across(shared, labels), sketches), docs))
 
     rows = (found.join(components, found.digest == components.node, "left")
             .select("doc_id", F.col("size").cast("bigint").alias("n_shingles"),
