@@ -212,23 +212,26 @@ def _partners(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """Candidates of each set: for each of its n-grams a random set that has it too, if of another component."""
     rows = shared.join(labels, "handle")
     offered = rows.groupBy("shingle").agg(F.min_by(
-        F.struct("handle", "component", "size", "at"), F.xxhash64(F.lit(turn), "shingle", "handle")).alias("b"))
-    pairs = _end(rows, "a", on=("shingle",)).join(offered, "shingle").select(
-        "a", "component_a", "size_a", "at_a", F.col("b.handle").alias("b"), F.col("b.component").alias("component_b"),
-        F.col("b.size").alias("size_b"), F.col("b.at").alias("at_b"))
-    return pairs.where("component_a != component_b").where(_LENGTHS).where(_POSITIONS).select("a", "b").distinct()
+        F.struct("handle", "component"), F.xxhash64(F.lit(turn), "shingle", "handle")).alias("b"))
+    return (rows.join(offered, "shingle").where("component != b.component")
+            .select(F.col("handle").alias("a"), "b.handle").distinct().withColumnRenamed("handle", "b"))
 
 
 def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """All candidates whose ends lie in different components.
 
     The position filter holds for the first n-gram that two similar sets share,
-    so a pair is kept if any of its shared n-grams passes.
+    so a pair is kept if any of its shared n-grams passes. Components are paired
+    only where the bounds of their sizes and positions leave room for such a pair.
     """
     rows = shared.join(labels, "handle").checkpoint()
-    groups = rows.select("shingle", "component").distinct()
+    groups = rows.groupBy("shingle", "component").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("at")).alias("left"))
     crossing = (_end(groups, "a", on=("shingle",)).join(_end(groups, "b", on=("shingle",)), "shingle")
-                .where("component_a < component_b"))
+                .where("component_a < component_b")
+                .where(f"100 * least(most_a, most_b) >= {MIN_PERCENT} * greatest(least_a, least_b)")
+                .where(f"(100 + {MIN_PERCENT}) * least(left_a, left_b) >= {MIN_PERCENT} * (CAST(least_a AS BIGINT) + least_b)")
+                .select("shingle", "component_a", "component_b"))
     return (crossing.join(_end(rows, "a", on=("shingle",)), ["shingle", "component_a"])
             .join(_end(rows, "b", on=("shingle",)), ["shingle", "component_b"])
             .where(_LENGTHS).where(_POSITIONS).select("a", "b").distinct())
