@@ -72,7 +72,9 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
     Files sharing a fingerprint are then compared exactly, row multiset
     against row multiset, with the smallest file of the group as the
     representative, so no file group is expanded into all its pairs and no
-    file is paired with all rows of another.
+    file is paired with all rows of another. Fingerprint groups and the row
+    counts of their files are stored in the session's checkpoint folder, so
+    staging is read once for each.
     """
     cols = schemas.STAGING_COLUMNS
     h1, h2 = _row_hashes()
@@ -84,7 +86,8 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
     groups = (prints.groupBy("n_rows", "_s1", "_s2")
               .agg(F.min("source_file").alias("_rep"), F.count(F.lit(1)).alias("_n_files"))
               .where(F.col("_n_files") > 1))
-    members = prints.join(groups, ["n_rows", "_s1", "_s2"]).select("source_file", "_rep", "n_rows")
+    members = (prints.join(groups, ["n_rows", "_s1", "_s2"])
+               .select("source_file", "_rep", "n_rows").checkpoint())
 
     # Exact check of each member against its representative, keyed by
     # (representative, row): every distinct row of a member must occur in the
@@ -94,7 +97,7 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
     row_text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     counted = (rows.join(members.select("source_file"), "source_file", "left_semi")
                .groupBy("source_file", row_text.alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
-               .join(members.select("source_file", "_rep"), "source_file"))
+               .join(members.select("source_file", "_rep"), "source_file").checkpoint())
     rep_rows = (counted.where(F.col("source_file") == F.col("_rep"))
                 .select("_rep", "_row", F.col("_c").alias("_rep_c")))
     rep_width = rep_rows.groupBy("_rep").agg(F.count(F.lit(1)).alias("_rep_distinct"))

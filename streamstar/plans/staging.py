@@ -66,12 +66,15 @@ def delivery_load_audit(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``manifest`` lists the delivered entries as (source_file, n_lines); entries
     whose file name starts with '.' or '_' are never read and count as ignored.
+    ``n_loaded`` counts the lines that staging takes from the files as they
+    arrived, so an accepted entry whose file is missing shows none.
     """
     name = F.element_at(F.split(F.col("source_file"), "/"), -1)
-    rejected = rejected_files(lines).select("source_file", F.lit(True).alias("_rejected"))
-    audit = manifest.join(rejected, "source_file", "left")
+    read = classify_lines(lines).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_n_read"), (F.count("reason") > 0).alias("_rejected"))
+    audit = manifest.join(read, "source_file", "left")
     status = (F.when(name.startswith(".") | name.startswith("_"), "ignored")
               .when(F.col("_rejected"), "rejected").otherwise("accepted"))
     return audit.select(
         "source_file", status.alias("status"), F.col("n_lines").cast("bigint"),
-        F.when(status == "accepted", F.col("n_lines")).otherwise(0).cast("bigint").alias("n_loaded"))
+        F.when(status == "accepted", F.coalesce("_n_read", F.lit(0))).otherwise(0).cast("bigint").alias("n_loaded"))

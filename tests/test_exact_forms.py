@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from streamstar import jobs
-from streamstar.functions.json_hits import parse_hit
+from streamstar.functions.json_hits import parse_answer, parse_hit
 from streamstar.functions.times import parse_stream_time
 from streamstar.plans.sketches import approx_distinct_titles
+from streamstar.plans.staging import delivery_load_audit
 from streamstar.sources.delivery import read_delivery_lines
 
 
@@ -25,6 +26,31 @@ def test_a_rating_out_of_range_is_null(spark):
     assert (hit.id, hit.rating) == (1, None)
 
 
+def test_only_a_json_object_by_itself_is_an_answer(spark):
+    # Answer bodies made up for the test.
+    good = ['{"count": 1, "results": []}', ' {"count": 2.0, "next": null, "results": [{"id": 1}]}\n']
+    bad = ['{"count": 1, "results": []} xyz', '{"count": 1, "results": []}, {"count": 1, "results": []}',
+           "{'count': 1, 'results': []}", '{"count": "NaN", "results": []}', '[{"count": 1, "results": []}]', "", "7", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "i int, body string")
+    answer = parse_answer(F.col("body"))
+    usable = rows.where(answer.getField("count").isNotNull() & answer.getField("results").isNotNull())
+    assert sorted(r.i for r in usable.collect()) == [0, 1]
+
+
+def test_slug_and_name_are_text_only(spark):
+    hits = spark.createDataFrame([('{"id": 1, "slug": 123, "name": {"a": 1}}',), ('{"id": 2, "slug": "123", "name": "b"}',)], "h string")
+    got = sorted((r.h.id, r.h.slug, r.h.name) for r in hits.select(parse_hit(F.col("h")).alias("h")).collect())
+    assert got == [(1, None, None), (2, "123", "b")]
+
+
+def test_a_missing_file_has_no_loaded_lines(spark):
+    good = "\t".join(["1"] * 16)
+    lines = spark.createDataFrame([("d/a.tsv", 1, good), ("d/a.tsv", 2, good), ("d/b.tsv", 1, "x")], "source_file string, line_no long, line string")
+    listed = spark.createDataFrame([("d/a.tsv", 2), ("d/b.tsv", 1), ("d/gone.tsv", 9), ("d/_DONE", 1)], "source_file string, n_lines long")
+    got = {r.source_file: (r.status, r.n_loaded) for r in delivery_load_audit(listed, lines).collect()}
+    assert got == {"d/a.tsv": ("accepted", 2), "d/b.tsv": ("rejected", 0), "d/gone.tsv": ("accepted", 0), "d/_DONE": ("ignored", 0)}
+
+
 def test_the_empty_title_counts(spark):
     assert approx_distinct_titles(spark.createDataFrame([("",), ("a",)], "game_title string")).first()[0] == 2
 
