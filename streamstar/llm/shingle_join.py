@@ -182,10 +182,13 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
 
 
-def _labels(digests: DataFrame, components: DataFrame) -> DataFrame:
-    """Component of each handle; a set without links is its own."""
-    return digests.join(components, digests.digest == components.node, "left").select(
-        "handle", F.coalesce("component", "digest").alias("component"))
+def _labelled(shared: DataFrame, digests: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``shared`` with a 64-bit label of each set's component; a set without links is its own."""
+    if components is None:
+        return shared.withColumn("component", F.col("handle"))
+    labels = digests.join(components, digests.digest == components.node, "left").select(
+        "handle", F.xxhash64(F.coalesce("component", "digest")).alias("component"))
+    return shared.join(labels, "handle")
 
 
 def _grown(components: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -199,39 +202,41 @@ def _shared(prefixes: DataFrame) -> DataFrame:
     """Prefix n-grams that two or more different sets have, with their place in each.
 
     Groups are counted before they are shuffled, so no n-gram is too frequent
-    for a task. The bitmap leaves out most of the others before the join.
+    for a task. Copies of a set from different tasks count too: the n-grams that
+    only they hold pair nothing. The bitmap leaves out most of the others before
+    the join.
     """
     rows = prefixes.select("handle", "size", F.posexplode("prefix").alias("at", "shingle"))
-    common = (rows.groupBy("shingle").agg(F.min("handle").alias("low"), F.max("handle").alias("high"))
-              .where("low != high").select("shingle").checkpoint())
+    common = rows.groupBy("shingle").count().where("count > 1").select("shingle").checkpoint()
     maybe_common = maybe_in(broadcast_bitmap(common, F.col("shingle")))
     return settled(rows.where(maybe_common("shingle")).join(common, "shingle", "left_semi").distinct())
 
 
-def _partners(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+def _partners(rows: DataFrame, turn: int) -> DataFrame:
     """Candidates of each set: for each of its n-grams a random set that has it too, if of another component."""
-    rows = shared.join(labels, "handle")
     offered = rows.groupBy("shingle").agg(F.min_by(
         F.struct("handle", "component"), F.xxhash64(F.lit(turn), "shingle", "handle")).alias("b"))
     return (rows.join(offered, "shingle").where("component != b.component")
             .select(F.col("handle").alias("a"), "b.handle").distinct().withColumnRenamed("handle", "b"))
 
 
-def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
+def _across(rows: DataFrame) -> DataFrame:
     """All candidates whose ends lie in different components.
 
     The position filter holds for the first n-gram that two similar sets share,
     so a pair is kept if any of its shared n-grams passes. Components are paired
-    only where the bounds of their sizes and positions leave room for such a pair.
+    only where the bounds of their sizes and positions leave room for such a pair, and
+    only sets with an n-gram of such components are shuffled to be paired.
     """
-    rows = shared.join(labels, "handle").checkpoint()
+    rows = rows.checkpoint()
     groups = rows.groupBy("shingle", "component").agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("at")).alias("left"))
     crossing = (_end(groups, "a", on=("shingle",)).join(_end(groups, "b", on=("shingle",)), "shingle")
                 .where("component_a < component_b")
                 .where(f"100 * least(most_a, most_b) >= {MIN_PERCENT} * greatest(least_a, least_b)")
                 .where(f"(100 + {MIN_PERCENT}) * least(left_a, left_b) >= {MIN_PERCENT} * (CAST(least_a AS BIGINT) + least_b)")
-                .select("shingle", "component_a", "component_b"))
+                .select("shingle", "component_a", "component_b").checkpoint())
+    rows = rows.where(maybe_in(broadcast_bitmap(crossing, F.col("shingle")))("shingle"))
     return (crossing.join(_end(rows, "a", on=("shingle",)), ["shingle", "component_a"])
             .join(_end(rows, "b", on=("shingle",)), ["shingle", "component_b"])
             .where(_LENGTHS).where(_POSITIONS).select("a", "b").distinct())
@@ -258,12 +263,13 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     found = found.drop("prefix", "bins")
     digests, sketches = sketches.select("handle", "digest"), sketches.drop("digest")
 
-    labels, components = digests.withColumnRenamed("digest", "component"), None
+    components = None
     for turn in range(PARTNER_ROUNDS):
-        chosen = _closest(_filtered(_partners(shared, labels, turn), sketches)).checkpoint()
+        offered = _partners(_labelled(shared, digests, components), turn)
+        chosen = _closest(_filtered(offered, sketches)).checkpoint()
         components = _grown(components, _verify(chosen, docs))
-        labels = _labels(digests, components)
-    components = _grown(components, _verify(_filtered(_across(shared, labels), sketches), docs))
+    open_pairs = _across(_labelled(shared, digests, components))
+    components = _grown(components, _verify(_filtered(open_pairs, sketches), docs))
 
     rows = (found.join(components, found.digest == components.node, "left")
             .select("doc_id", F.col("size").cast("bigint").alias("n_shingles"),
