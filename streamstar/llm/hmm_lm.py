@@ -1,13 +1,14 @@
 """Score texts with a hidden Markov language model learned from the corpus.
 
 Latent states switch from word to word and each prefers other words, so a text
-gains probability by staying with the words of its own language or topic. Words
-fall into a fixed number of classes; a state emits a class, and the class emits
-its words in proportion to their counts over the whole training corpus. That
-keeps the trained part small however large the vocabulary grows.
+gains probability by staying with the words of its own language or topic.
 
 States are trained with Baum-Welch: every pass reads all training texts, each
-task sums its expected counts, and Spark adds these up. A text's probability is
+task sums its expected counts, and Spark adds these up. The first passes find
+the states by a fixed number of word classes, which fit in memory however large
+the vocabulary grows. The last pass counts for every word how often each state
+emits it, in a table that stays distributed; there a class only helps out where
+a word is rare. A text's probability is
 computed exactly with the scaled forward recursion. Long texts are cut into
 segments whose transfer matrices are multiplied, which changes nothing but the
 order of the sums.
@@ -33,8 +34,12 @@ PASSES = 4
 #: Hash of the end of a text, which counts as a word.
 END = int(scramble(np.array([1], dtype=np.uint64)).view(np.int64)[0])
 
+#: A word's class weighs as much as so many of its own occurrences.
+CLASS_WEIGHT = 1.0
+
 _SEGMENT = 256
 _FREQUENT = 256
+_STATE_COLUMNS = [f"state_{s}" for s in range(STATES)]
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +72,7 @@ def _segments(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Chain:
-    """Start, transition and class emission probabilities of the states."""
+    """Start, transition and emission probabilities of the states, by class or by word."""
 
     start: np.ndarray
     move: np.ndarray
@@ -130,10 +135,13 @@ def _first_guess(docs: DataFrame, class_sizes: np.ndarray) -> Chain:
 
 
 def _expected(chain: Chain):
-    """Expected counts of starts, moves and emissions (forward-backward), one segment a sequence."""
+    """Expected counts of starts, moves and emissions (forward-backward), one segment a sequence.
+
+    Emissions are counted by class, or by ``kinds`` if given.
+    """
     emit, move = chain.emit.T.astype(np.float32), chain.move.astype(np.float32)
 
-    def add(total: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> None:
+    def add(total: np.ndarray, classes: np.ndarray, starts: np.ndarray, kinds: np.ndarray | None = None) -> None:
         begin, size, _ = _segments(starts)
         steps, n = int(size[0]), len(size)
         alive = np.searchsorted(-size, -np.arange(steps), side="left")  # segments longer than each step
@@ -146,7 +154,7 @@ def _expected(chain: Chain):
             ahead[t, :alive[t]] = now
             now = now @ move
         moves, back = np.zeros((STATES, STATES)), np.ones((n, STATES), dtype=np.float32)
-        emitted = total[STATES + STATES ** 2:].reshape(STATES, CLASSES)
+        emitted = total[STATES + STATES ** 2:].reshape(STATES, -1)
         for t in range(steps - 1, -1, -1):
             k = alive[t]
             seen = ahead[t, :k] * back[:k]
@@ -160,29 +168,100 @@ def _expected(chain: Chain):
                 back[:k] = later @ move.T
         total[:STATES] += ahead[0].sum(axis=0)
         total[STATES:STATES + STATES ** 2] += (moves * move).ravel()
-        flat = classes[np.concatenate(at)]
+        flat = (classes if kinds is None else kinds)[np.concatenate(at)]
         for state in range(STATES):
             weight = np.concatenate([ahead[t, :alive[t], state] for t in range(steps)])
-            emitted[state] += np.bincount(flat, weights=weight, minlength=CLASSES)
+            emitted[state] += np.bincount(flat, weights=weight, minlength=emitted.shape[1])
 
     return add
 
 
-def train(docs: DataFrame, class_sizes: np.ndarray) -> Chain:
-    """Baum-Welch over all texts of ``docs``, ``PASSES`` times."""
-    chain = _first_guess(docs, class_sizes)
+def _chain(start: np.ndarray, move: np.ndarray, emit: np.ndarray, class_sizes: np.ndarray) -> Chain:
+    """Probabilities from expected counts."""
     prior = (class_sizes + 1e-3) / (class_sizes + 1e-3).sum()
-    for _ in range(PASSES):
+    start, move, emit = start + 1, move + 1, emit + 10 * prior
+    return Chain(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+
+
+def _count_states(docs: DataFrame, chain: Chain) -> DataFrame:
+    """Expected counts of each state, summed over all texts.
+
+    ``part`` 0 has a row for each ``word`` with its count ``n``; part 1 has the
+    starts, and the parts from 2 on the moves from each state.
+    """
+    expected = _expected(chain)
+    names = ["part", "word", "n", *_STATE_COLUMNS]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moves = np.zeros((1 + STATES, STATES))
+        for tokens, starts in _batches(batches):
+            if len(tokens):
+                word, kinds, n = np.unique(tokens, return_inverse=True, return_counts=True)
+                total = np.zeros(STATES * (1 + STATES + len(word)))
+                expected(total, _class_of(tokens), starts, kinds)
+                moves += total[:moves.size].reshape(moves.shape)
+                emitted = total[moves.size:].reshape(STATES, -1)
+                for low in range(0, len(word), 10_000):
+                    part = slice(low, low + 10_000)
+                    columns = [np.zeros(len(word[part]), dtype=np.int32), word[part], n[part], *emitted[:, part]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+        none = np.zeros(1 + STATES, dtype=np.int64)
+        columns = [np.arange(1, 2 + STATES, dtype=np.int32), none, none, *moves.T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+
+    schema = ", ".join(["part int, word bigint, n bigint", *(f"{c} double" for c in _STATE_COLUMNS)])
+    return docs.select("text").mapInArrow(run, schema).groupBy("part", "word").agg(
+        F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in _STATE_COLUMNS))
+
+
+@dataclass
+class WordStates:
+    """What turns a word's expected state counts into emission probabilities."""
+
+    by_class: np.ndarray
+    totals: np.ndarray
+
+    def emissions(self, word: np.ndarray, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Probability of each word in each state: one row a state. Over all words a state's sum is 1."""
+        share = (counts + CLASS_WEIGHT * self.by_class[:, _class_of(word)]) / (n + CLASS_WEIGHT)
+        return share * n / self.totals[:, None]
+
+
+def train(docs: DataFrame, class_sizes: np.ndarray) -> tuple[Chain, WordStates, DataFrame]:
+    """Baum-Welch over all texts of ``docs``, ``PASSES`` times, the last time by word.
+
+    The table has ``word``, ``n`` and the expected count of each state.
+    """
+    chain = _first_guess(docs, class_sizes)
+    for _ in range(PASSES - 1):
         counts = _summed(docs, _expected(chain), STATES * (1 + STATES + CLASSES))
         start, move, emit = np.split(counts, [STATES, STATES + STATES ** 2])
-        start, move = start + 1, move.reshape(STATES, STATES) + 1
-        emit = emit.reshape(STATES, CLASSES) + 10 * prior
-        chain = Chain(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
-    return chain
+        chain = _chain(start, move.reshape(STATES, STATES), emit.reshape(STATES, CLASSES), class_sizes)
+    counted = _count_states(docs, chain).checkpoint()
+    words = counted.where("part = 0").drop("part")
+    moves = np.zeros((1 + STATES, STATES))
+    for row in counted.where("part > 0").collect():
+        moves[row.part - 1] = [row[c] for c in _STATE_COLUMNS]
+    # A state's total over all words, summed by class: own counts, and the part that the class adds.
+    own = F.col("n") / (F.col("n") + CLASS_WEIGHT)
+    sums = words.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(
+        F.sum(own * CLASS_WEIGHT).alias("added"), *(F.sum(c).alias(c) for c in _STATE_COLUMNS),
+        *(F.sum(own * F.col(c)).alias(f"own_{c}") for c in _STATE_COLUMNS)).toPandas()
+    at, emit = sums["class"].to_numpy(dtype=np.int64), np.zeros((STATES, CLASSES))
+    emit[:, at] = sums[_STATE_COLUMNS].to_numpy(dtype=float).T
+    chain = _chain(moves[0], moves[1:], emit, class_sizes)
+    by_class = chain.emit * (emit.sum(axis=1, keepdims=True) + 10)
+    by_class /= by_class.sum(axis=0)
+    totals = (sums[[f"own_{c}" for c in _STATE_COLUMNS]].to_numpy(dtype=float).sum(axis=0)
+              + by_class[:, at] @ sums["added"].to_numpy(dtype=float))
+    return chain, WordStates(by_class, np.maximum(totals, 1e-30)), words
 
 
 def forward(chain: Chain, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text's class sequence; class -1 says nothing about the state."""
+    """Log10 probability of each text's class sequence; class -1 says nothing about the state.
+
+    Classes are columns of ``chain.emit``, which may stand for single words.
+    """
     emit = np.vstack([chain.emit.T, np.ones(STATES)])
     begin, size, text = _segments(starts)
     steps, n = int(size[0]), len(size)
@@ -220,13 +299,12 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     training = training.select(F.col(text).alias("text"))
-    counts = count_words(training).checkpoint()
-    sizes = (counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class"))
+    sizes = (count_words(training).groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class"))
              .agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).toPandas())
     total, distinct, once = (int(sizes[c].sum()) for c in ("n", "v", "once"))
     class_sizes = np.zeros(CLASSES)
     class_sizes[sizes["class"].to_numpy(dtype=np.int64)] = sizes["n"].to_numpy()
-    chain = train(training, class_sizes)
+    chain, states, words_of_states = train(training, class_sizes)
     new = (once + 1) / (total + 2)
 
     def distinct_words(block: pa.Table) -> pa.Table:
@@ -236,22 +314,27 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["word"].to_numpy())
         word, n = known["word"].to_numpy()[order], known["n"].to_numpy()[order]
+        counted = np.stack([known[c].to_numpy()[order] for c in _STATE_COLUMNS])
+        by_word = Chain(chain.start, chain.move, states.emissions(word, n, counted))
         columns = []
         for tokens, starts in _of_block(block):
-            count = n[np.searchsorted(word, tokens)]
-            seen, classes = count > 0, _class_of(tokens)
+            at = np.searchsorted(word, tokens)
+            count = n[at]
+            seen = count > 0
             per_text = lambda values: np.add.reduceat(values, starts[:-1])
-            own = np.where(seen, np.log10(np.maximum(count, 1) / np.maximum(class_sizes[classes], 1) * (1 - new)), np.log10(new))
+            own = np.where(seen, np.log10(1 - new), np.log10(new))
             columns.append((np.diff(starts), per_text(seen.astype(np.int64)),
                             per_text(np.log10((count + 1) / (total + distinct + 1))),
-                            per_text(own) + forward(chain, np.where(seen, classes, -1), starts)))
+                            per_text(own) + forward(by_word, np.where(seen, at, -1), starts)))
         n_tokens, n_known, base, model = (np.concatenate(c) for c in zip(*columns))
         return pa.table({"doc_id": block["doc_id"], "n_tokens": n_tokens, "n_known": n_known,
                          "train_tokens": np.full(len(base), total), "base_score": base, "score": model})
 
     blocks = into_blocks(docs)
     words = per_block(blocks, distinct_words, "block int, word bigint")
-    facts = words.join(counts, "word", "left").select("block", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    facts = words.join(words_of_states, "word", "left").select(
+        "block", "word", F.coalesce("n", F.lit(0)).alias("n"),
+        *(F.coalesce(c, F.lit(0)).cast("float").alias(c) for c in _STATE_COLUMNS))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return with_facts(blocks, facts, score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, "
                                             "base_score double, score double")

@@ -72,3 +72,26 @@ def test_scores_of_unseen_texts(spark):
         assert r.score < 0 and (r.score > r.base_score + 0.2 * len(words) or len(words) < 50)
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(nothing, nothing).count() == 0
+
+
+def test_words_of_one_class_keep_their_own_states(spark):
+    # Made-up languages. Each has 20 classes of its own and shares 200 with the others, always with words of its own.
+    rng, words = random.Random(9), {}
+    for k in "abc":
+        made = [f"{k}{i}" for i in range(60_000)]
+        data = " ".join(made).encode()
+        tokens, _ = hmm_lm._tokens(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
+        words[k] = dict(zip(hmm_lm._class_of(tokens[:-1]).tolist(), made))
+    common = sorted(set.intersection(*(set(w) for w in words.values())))
+    shared = {k: [words[k][c] for c in common[:200]] for k in "abc"}
+    own = {k: [words[k][c] for c in common[200 + 20 * i:220 + 20 * i]] for i, k in enumerate("abc")}
+    train = spark.createDataFrame([(" ".join(rng.choice(rng.choice([own, shared])[k]) for _ in range(100)),)
+                                   for k in "abc" for _ in range(100)], "text string")
+    tests = spark.createDataFrame([(i, " ".join(rng.choice(shared[k]) for _ in range(100))) for i, k in enumerate("abc")],
+                                  "doc_id long, text string")
+    for r in score_texts(tests, train).collect():
+        assert r.score > r.base_score + 0.3 * r.n_tokens
+    _, states, table = hmm_lm.train(train, np.ones(CLASSES))
+    rows = table.toPandas()
+    emitted = states.emissions(rows["word"].to_numpy(), rows["n"].to_numpy(), rows[hmm_lm._STATE_COLUMNS].to_numpy().T)
+    assert np.allclose(emitted.sum(axis=1), 1) and (emitted > 0).all()
