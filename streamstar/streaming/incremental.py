@@ -23,6 +23,8 @@ files each batch covered, so a restarted query only reads new files. Within a
 batch every table is written as a new version and published after the day's
 writes, so a crash leaves the previous day's tables in place; replaying a
 day, or a whole batch, changes nothing because every step is idempotent.
+A fingerprint of the catalog is published with the tables: after a change of
+the catalog, the next day matches all titles seen so far again.
 Days are pipelined: the state of day d+1 is folded while the tables of day d
 are written, and each day is published in order once both are done.
 """
@@ -48,6 +50,14 @@ from streamstar.streaming.best_rows import broadcaster_state, staging_stream, st
 WAREHOUSE_TABLES = ["broadcasters", "time", "games", "streams"]
 
 
+def catalog_fingerprint(catalog: DataFrame) -> DataFrame:
+    """One row that differs when the catalog's rows do, in whatever order they come."""
+    text = F.to_json(F.struct(*catalog.columns))
+    total = lambda digest: F.coalesce(F.sum(digest.cast("decimal(20,0)")), F.lit(0)).cast("string")
+    return catalog.agg(F.count("*").alias("n_rows"), total(F.xxhash64(text)).alias("digest"),
+                       total(F.xxhash64(F.lit("again"), text)).alias("second_digest"))
+
+
 class IncrementalWarehouse:
     """Warehouse tables plus the state that lets them be upserted day by day."""
 
@@ -116,9 +126,9 @@ class IncrementalWarehouse:
             channels = source if old is None else merges.merge_broadcasters(old, source)
             return store.write("broadcasters", channels, publish=False)
 
-        # Games change only when a title is seen for the first time.
+        # Games change only with a title seen for the first time or another catalog.
         games = read("games")
-        if state["titles_changed"] or games is None:
+        if state["titles_changed"] or games is None or tables["catalog_fingerprint"] != self._fingerprint:
             source = games_from_title_pairs(title_hits(store.read("titles", state["titles"]), self.catalog))
             games = source if games is None else merges.merge_games(games, source)
             write_games = True
@@ -135,7 +145,7 @@ class IncrementalWarehouse:
         tasks = {"broadcasters": merge_channels, "streams": merge_streams}
         if write_games:
             tasks["games"] = lambda: store.write("games", games, publish=False)
-        written = {**tables, **run_concurrently(tasks)}
+        written = {**tables, **run_concurrently(tasks), "catalog_fingerprint": self._fingerprint}
 
         if self.report_k:
             report = top_broadcasters(store.read("streams", written["streams"]),
@@ -147,9 +157,18 @@ class IncrementalWarehouse:
     def _published(self) -> tuple[dict, dict]:
         versions = self.store.versions()
         state = {t: versions.get(t) for t in ("best_broadcaster_rows", "best_stream_rows", "titles", "time")}
-        tables = {t: versions.get(t) for t in ("broadcasters", "games", "streams", "top_broadcasters")}
+        tables = {t: versions.get(t) for t in ("broadcasters", "games", "streams", "top_broadcasters",
+                                                "catalog_fingerprint")}
         return state, tables
 
+    def _fingerprint_version(self, published: str | None) -> str:
+        """Version of the stored fingerprint: the published one while the catalog is the same."""
+        now = catalog_fingerprint(self.catalog).collect()
+        if published and self.store.read("catalog_fingerprint", published).collect() == now:
+            return published
+        rows = self.store.spark.createDataFrame(now, "n_rows bigint, digest string, second_digest string")
+        return self.store.write("catalog_fingerprint", rows.coalesce(1), publish=False)
+
     def apply_days(self, day_frames: list[DataFrame]) -> None:
         """Apply delivery days in order, publishing every table after each day.
 
@@ -159,6 +178,7 @@ class IncrementalWarehouse:
         later days is folded while earlier days' tables are being written.
         """
         state, self._tables = self._published()
+        self._fingerprint = self._fingerprint_version(self._tables["catalog_fingerprint"])
         self._writer_failed = False
         with ThreadPoolExecutor(max_workers=1) as writer:
             days = []

@@ -14,7 +14,7 @@ from streamstar.sources.delivery import read_delivery_lines
 from streamstar.streaming import best_rows
 from streamstar.streaming.deliveries import DeliveryIngest
 from streamstar.streaming.incremental import IncrementalWarehouse, replay_differences
-from tests.fixtures import GOLDEN_DAY_1, GOLDEN_DAY_2, catalog, row, stream_rows
+from tests.fixtures import GOLDEN_CATALOG, GOLDEN_DAY_1, GOLDEN_DAY_2, catalog, row, stream_rows
 from tests.test_delivery_files import GOOD, _delivery, _field
 
 EXTRA_DAY_3 = [
@@ -99,6 +99,20 @@ def test_incremental_load_equals_daily_reruns_and_survives_restart(spark):
     assert staged.count() == len(GOLDEN_DAY_1) + 2 * len(GOLDEN_DAY_2) + len(EXTRA_DAY_3)
 
 
+def test_games_listed_later_appear_with_their_streams(spark):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="warehouse-")
+    _land(spark, landing, GOLDEN_DAY_1, "day1")
+    first = IncrementalWarehouse(TableStore(spark, root), catalog(spark, GOLDEN_CATALOG[:1]))
+    first.run(spark, landing)
+    assert [r.game_id for r in first.tables()["games"].collect()] == ["11"]
+    # Day two brings no new title, but the catalog now lists one seen on day one.
+    _land(spark, landing, GOLDEN_DAY_2, "day2")
+    second = IncrementalWarehouse(TableStore(spark, root), catalog(spark))
+    second.run(spark, landing)
+    assert sorted(r.game_id for r in second.tables()["games"].collect()) == ["11", "22"]
+    assert {r.stream_id: r.game_id for r in second.tables()["streams"].collect()}[2] == "22"
+
+
 def test_delivery_ingest_loads_each_file_once(spark):
     first = {"2015-02-01/a.tsv": [GOOD, GOOD], "2015-02-01/b.tsv": [GOOD, _field(1, "zz")]}
     folder = _delivery(first)
