@@ -26,9 +26,14 @@ from streamstar.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter; the languages are learned from the corpus's own labels."""
-    found = language(learn_prototypes(docs))("text").getField("lang")
-    return docs.where(found != UNKNOWN)
+    """Drop texts without a letter; the languages are learned from the corpus's own labels.
+
+    Without any label no language is known, and all texts with a letter stay.
+    """
+    prototypes = learn_prototypes(docs.where(F.col("lang") != UNKNOWN))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language(prototypes)("text").getField("lang") != UNKNOWN)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

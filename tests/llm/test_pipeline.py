@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 
 
 def test_every_stage_drops_its_case_and_keeps_the_rest(spark, scratch):
@@ -21,3 +21,10 @@ def test_every_stage_drops_its_case_and_keeps_the_rest(spark, scratch):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert sorted(r.doc_id for r in run(spark, folder).collect()) == [*range(1, 40), 100]
     assert len(STAGES) == 5
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    texts = ["some words", "été", "日本", "12 34", "", None]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
