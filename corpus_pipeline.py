@@ -45,9 +45,12 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts."""
-    copies = group_similar(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of similar texts; of equal ids, one row."""
+    located = docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_file", "_row")
+    copies = group_similar(located.select(key.alias("key"), "text"), "key").where("doc_id != component_id").select(
+        "doc_id._file", "doc_id._row")
+    return located.join(copies, ["_file", "_row"], "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

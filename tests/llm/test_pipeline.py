@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, keep_known_languages, run
+from corpus_pipeline import STAGES, drop_near_copies, keep_known_languages, run
 
 
 def test_every_stage_drops_its_case_and_keeps_the_rest(spark, scratch):
@@ -28,3 +28,13 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     for label in (None, "und"):
         docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
         assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
+
+
+def test_near_copies_are_told_apart_by_row(spark, scratch):
+    words = [f"word{i}" for i in range(200)]
+    near = lambda k: " ".join([*words[:-1], f"end{k}"])
+    docs = [(1, near(1)), (2, near(2)), (2, "a text of its own"), (3, " ".join(words[::-1]) + " x"), (3, " ".join(words[::-1]) + " y")]
+    path = f"{scratch}/shared-ids"
+    spark.createDataFrame(docs, "doc_id long, text string").repartition(2).write.parquet(path)
+    kept = drop_near_copies(spark, spark.read.parquet(path), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 3] and "a text of its own" in [r.text for r in kept]
