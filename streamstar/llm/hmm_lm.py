@@ -12,6 +12,10 @@ a word is rare. A text's probability is
 computed exactly with the scaled forward recursion. Long texts are cut into
 segments whose transfer matrices are multiplied, which changes nothing but the
 order of the sums.
+
+Training differs: it takes each segment as a text of its own. The move across a
+cut is not counted, and the start probabilities are learned from the segments of
+long texts as well.
 """
 
 from __future__ import annotations
