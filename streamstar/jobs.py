@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
-from streamstar.plans import (catalog, diagnostics, enrichment, load, merges, reports, responses,
-                              sketches, staging, warehouse)
+from streamstar.plans import (audience, catalog, diagnostics, enrichment, load, merges, monitoring,
+                              reports, responses, sketches, staging, warehouse)
+from streamstar.plans.history import DeliveryHistory
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
@@ -36,6 +37,8 @@ TOP_K = 10
 REPLAY_DAY = dt.date(2015, 2, 10)
 # The last delivery day of the first load in the packaged merge jobs.
 FIRST_LOAD_LAST_DAY = dt.date(2015, 2, 14)
+# The faulty delivery of the packaged withdrawal.
+WITHDRAWN_DAY = dt.date(2015, 2, 10)
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +191,47 @@ def game_trends_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.game_trends_by_release_year(w["streams"], w["games"])
 
 
+def audience_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams, views and followers of every game and broadcaster per day, week, month and year."""
+    return audience.audience_by_period(_loaded(spark, data_dir, "audience_by_period"))
+
+
+def companion_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each game the games that the same broadcasters stream most."""
+    w = _loaded(spark, data_dir, "companion_games")
+    return audience.companion_games(w["streams"], w["games"], k=TOP_K)
+
+
+def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each game the broadcasters that stream its companions but not the game."""
+    w = _loaded(spark, data_dir, "campaign_targets")
+    return audience.campaign_targets(audience.companion_games(w["streams"], w["games"], k=TOP_K), w, TOP_K)
+
+
+def game_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the broadcasters that took up a game stream it in later weeks."""
+    w = _loaded(spark, data_dir, "game_retention")
+    return audience.game_retention(w["streams"], w["games"])
+
+
+# --- deliveries over time --------------------------------------------------------------
+
+def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values of every column per delivery, beside earlier ones."""
+    return monitoring.delivery_profile(_staging(spark, data_dir))
+
+
+def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers of each channel from delivery to delivery, with their gains."""
+    staging_rows = _staging(spark, data_dir)
+    return monitoring.follower_growth(staging_rows, warehouse.build_broadcasters(staging_rows))
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered after the start day of their stream, by delay in days."""
+    return monitoring.late_rows_report(_staging(spark, data_dir))
+
+
 # --- enrichment ----------------------------------------------------------------------
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +436,14 @@ def audit_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.audit_and_publish(store, _staging(spark, data_dir), _catalog(spark, data_dir))
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery, take one day out again, and list the streams that
+    this removes, changes or adds."""
+    history = DeliveryHistory(_store(spark, "withdraw_delivery"), _catalog(spark, data_dir))
+    history.load(_staging(spark, data_dir))
+    return history.withdraw(WITHDRAWN_DAY)
+
+
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marts written after a first load, then refreshed month by month after
     a reload of the whole history; returns the refreshed marts."""

@@ -106,6 +106,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/rows")
 
+    def replace_parts(self, table: str, df: DataFrame, part: str) -> None:
+        """Write the parts of an append-only table that ``df`` holds, one folder for each
+        value of ``part``; writing the same part again replaces it and leaves the others."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part)
+         .parquet(f"{self.root}/{table}/rows"))
+
     def read_appended(self, table: str) -> DataFrame | None:
         """The rows of an append-only table, or None before the first append."""
         try:

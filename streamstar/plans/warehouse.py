@@ -63,10 +63,10 @@ BEST_STREAM_COLUMNS = ["stream_id", "views", "time_id", "game_title", "broadcast
                        "source_resolution"]
 
 
-def broadcaster_candidates(staging: DataFrame) -> DataFrame:
-    """Rows that can describe a channel: id and name present."""
+def broadcaster_candidates(staging: DataFrame, *extra: str) -> DataFrame:
+    """Rows that can describe a channel: id and name present. ``extra`` columns are kept."""
     return (staging.where(F.col("broadcaster_id").isNotNull() & F.col("broadcaster_name").isNotNull())
-            .select(*BEST_BROADCASTER_COLUMNS))
+            .select(*BEST_BROADCASTER_COLUMNS, *extra))
 
 
 def best_broadcaster_rows(staging: DataFrame) -> DataFrame:
@@ -86,9 +86,9 @@ def build_broadcasters(staging: DataFrame) -> DataFrame:
     return clean_broadcasters(best_broadcaster_rows(staging))
 
 
-def parsed_times(staging: DataFrame) -> DataFrame:
-    """Distinct parsed start times of all staging rows."""
-    return (staging.select(parse_stream_time("stream_time").alias("time_id"))
+def parsed_times(staging: DataFrame, *extra: str) -> DataFrame:
+    """Distinct parsed start times of all staging rows, per value of the ``extra`` columns."""
+    return (staging.select(parse_stream_time("stream_time").alias("time_id"), *extra)
             .where(F.col("time_id").isNotNull()).distinct())
 
 
@@ -101,14 +101,14 @@ def build_time(staging: DataFrame) -> DataFrame:
     return time_rows(parsed_times(staging))
 
 
-def qualifying_stream_rows(staging: DataFrame) -> DataFrame:
-    """Rows the fact can use: ids, name, usable title and a parsable start."""
+def qualifying_stream_rows(staging: DataFrame, *extra: str) -> DataFrame:
+    """Rows the fact can use: ids, name, usable title and a parsable start. ``extra`` columns are kept."""
     return (staging
             .where(F.col("stream_id").isNotNull() & F.col("broadcaster_id").isNotNull()
                    & F.col("broadcaster_name").isNotNull() & usable_title("game_title"))
             .withColumn("time_id", parse_stream_time("stream_time"))
             .where(F.col("time_id").isNotNull())
-            .select(*BEST_STREAM_COLUMNS))
+            .select(*BEST_STREAM_COLUMNS, *extra))
 
 
 def best_stream_rows(staging: DataFrame) -> DataFrame:
