@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstar.operators import TableStore
-from streamstar.plans import (audience, catalog, diagnostics, enrichment, load, merges, monitoring,
-                              reports, responses, sketches, staging, warehouse)
+from streamstar.plans import (audience, catalog, diagnostics, enrichment, learned_titles, load, merges,
+                              monitoring, reports, responses, sketches, staging, warehouse)
 from streamstar.plans.history import DeliveryHistory
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
 from streamstar.streaming import best_rows as streaming_best
 from streamstar.streaming.deliveries import DeliveryIngest
+from streamstar.streaming.files import FileWarehouse
 from streamstar.streaming.incremental import IncrementalWarehouse, replay_differences
 
 log = logging.getLogger("streamstar")
@@ -266,6 +267,19 @@ def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.fuzzy_title_match(_staging(spark, data_dir), _catalog(spark, data_dir))
 
 
+def learned_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from stored search answers, then match the unmatched titles never searched."""
+    store, cat = _store(spark, "learned_title_match"), _catalog(spark, data_dir)
+    answers = responses.first_hit_per_title(_responses(spark, data_dir)).where("game_id IS NOT NULL")
+    if learned_titles.learn_title_model(store, answers, cat):
+        quality = store.read(learned_titles.QUALITY).first()
+        log.info("held-out titles matched with precision %s and recall %s", quality.precision, quality.recall)
+    known = answers.join(cat.select(F.col("id").cast("string").alias("game_id")), "game_id", "left_semi")
+    titles = enrichment.unmatched_titles(_staging(spark, data_dir), cat).join(
+        known.select(F.col("title").alias("game_title")), "game_title", "left_anti")
+    return learned_titles.match_titles(store, titles, cat)
+
+
 def dim_games_with_fuzzy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the game dimension from exact and edit-distance matches."""
     store = _store(spark, "dim_games_with_fuzzy_titles")
@@ -378,6 +392,15 @@ def stream_stage_deliveries(spark: SparkSession, folder: str,
     return ingest.staging(spark)
 
 
+def warehouse_from_files(spark: SparkSession, folder: str, catalog_rows: DataFrame, delimiter: str = "\t",
+                         header: bool = False, store: TableStore | None = None) -> DataFrame:
+    """Load every file that has arrived in a delivery folder into the warehouse;
+    returns its streams. Run again with the same ``store`` for later arrivals."""
+    files = FileWarehouse(store or _store(spark, "warehouse_from_files"), catalog_rows, folder, delimiter, header)
+    files.run()
+    return files.history.tables()["streams"]
+
+
 def check_row_types(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return every delivered line that does not fit the layout."""
     store = _store(spark, "check_row_types")
@@ -543,6 +566,13 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return engine.store.read("streams")
 
 
+def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the deliveries in day by day; returns the streams that each day inserted or changed."""
+    engine = IncrementalWarehouse(_store(spark, "stream_changes"), _catalog(spark, data_dir), record_changes=True)
+    engine.run(spark, _landing(data_dir))
+    return engine.store.read("stream_changes")
+
+
 def streaming_top_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-broadcasters report, refreshed after each streamed delivery."""
     engine = IncrementalWarehouse(_store(spark, "streaming_top_broadcasters"),

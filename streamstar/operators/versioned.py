@@ -12,6 +12,9 @@ versions can be written unpublished and published after they pass checks.
 The store assumes one writer at a time. It caches the manifest it last read
 or wrote, so resolving a table costs no Spark job; ``refresh`` rereads it.
 
+A table that only gains rows can be extended: a version may name several
+folders, so the new rows alone are written and appear when they are published.
+
 Append-only tables (staging, quarantine) are not versioned: ``append`` adds
 files to ``<root>/<table>/rows`` through Spark's commit protocol, so a failed
 append adds nothing.
@@ -71,6 +74,11 @@ class TableStore:
     def publish(self, table: str, version: str) -> None:
         self.publish_many({table: version})
 
+    @staticmethod
+    def new_version() -> str:
+        """Name of a version that no table has yet."""
+        return f"v-{uuid.uuid4().hex[:16]}"
+
     # -- tables --------------------------------------------------------------------
     def path(self, table: str, version: str | None = None) -> str:
         version = version or self.current_version(table)
@@ -79,15 +87,15 @@ class TableStore:
         return f"{self.root}/{table}/{version}"
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        path = self.path(table, version)
-        schema = self._schemas.get(path)
+        paths = [self.path(table, part) for part in (version or self.current_version(table) or "").split(",")]
+        schema = self._schemas.get(paths[0])
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def write(self, table: str, df: DataFrame, publish: bool = True,
               partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version; publish it unless told not to."""
-        version = f"v-{uuid.uuid4().hex[:16]}"
+        version = self.new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -99,6 +107,11 @@ class TableStore:
             self.publish(table, version)
         return version
 
+    def extend(self, table: str, base: str | None, df: DataFrame) -> str:
+        """Write ``df`` as more rows of version ``base``; returns the longer, unpublished version."""
+        more = self.write(table, df, publish=False)
+        return f"{base},{more}" if base else more
+
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows to an append-only table."""
         writer = df.write.mode("append")

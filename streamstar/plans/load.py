@@ -198,13 +198,20 @@ def audit_and_publish(store: TableStore, staging: DataFrame, catalog: DataFrame)
     return failures
 
 
+MART_COLUMNS = ["mart", "name", "year", "month", "value"]
+
+
 def marts(tables: dict[str, DataFrame]) -> DataFrame:
     """Both monthly summaries in one frame: (mart, name, year, month, value)."""
     views = monthly_broadcaster_views(tables["streams"], tables["broadcasters"])
     streams = monthly_game_streams(tables["streams"], tables["games"])
-    cols = ["mart", "name", "year", "month", "value"]
-    return (views.withColumn("mart", F.lit("broadcaster_views")).select(*cols)
-            .unionByName(streams.withColumn("mart", F.lit("game_streams")).select(*cols)))
+    return (views.withColumn("mart", F.lit("broadcaster_views")).select(*MART_COLUMNS)
+            .unionByName(streams.withColumn("mart", F.lit("game_streams")).select(*MART_COLUMNS)))
+
+
+def touched_months_of(streams: DataFrame) -> DataFrame:
+    """(year, month) in which each of the streams started."""
+    return streams.select(F.year("time_id").cast("int").alias("year"), F.month("time_id").cast("int").alias("month"))
 
 
 def touched_months(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
@@ -213,10 +220,6 @@ def touched_months(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> Data
     A month is touched when a stream in it was added, removed or changed, or
     when the name of its broadcaster or the title of its game changed.
     """
-    def months(streams):
-        return streams.select(F.year("time_id").cast("int").alias("year"),
-                              F.month("time_id").cast("int").alias("month"))
-
     changed = (new["streams"].exceptAll(old["streams"])
                .unionByName(old["streams"].exceptAll(new["streams"])))
     renamed = (new["broadcasters"].select("broadcaster_id", "broadcaster_name")
@@ -226,6 +229,7 @@ def touched_months(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> Data
                 .exceptAll(old["games"].select("game_id", "game_title")).select("game_id"))
     by_name = new["streams"].join(renamed, "broadcaster_id", "left_semi")
     by_title = new["streams"].join(retitled, "game_id", "left_semi")
+    months = touched_months_of
     return months(changed).unionByName(months(by_name)).unionByName(months(by_title)).distinct()
 
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamstar.functions.staging_fields import reject_reason, typed_fields
+from streamstar.functions.staging_fields import DELIMITER, reject_reason, typed_fields
 
 STAGED_COLUMNS_TAIL = ["source_file", "line_no"]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """Lines with their reject reason (NULL for good lines)."""
-    return lines.withColumn("reason", reject_reason(F.col("line")))
+    return lines.withColumn("reason", reject_reason(F.col("line"), delimiter))
 
 
 def check_row_types(lines: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def rejected_files(lines: DataFrame) -> DataFrame:
         F.col("first_bad_line").cast("bigint"))
 
 
-def staged_rows(lines: DataFrame) -> DataFrame:
+def staged_rows(lines: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """Typed staging rows of (good) lines, with source_file and line_no."""
-    return lines.select(*typed_fields(F.col("line")), *STAGED_COLUMNS_TAIL)
+    return lines.select(*typed_fields(F.col("line"), delimiter), *STAGED_COLUMNS_TAIL)
 
 
 def stage_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,12 +53,12 @@ def stage_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged_rows(accepted), bad.select("source_file", "line_no", "line", "reason")
 
 
-def stage_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage_lines(lines: DataFrame, delimiter: str = DELIMITER) -> tuple[DataFrame, DataFrame]:
     """Row-level load: (staged rows of every good line, quarantined bad lines)."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, delimiter)
     good = classified.where(F.col("reason").isNull())
     bad = classified.where(F.col("reason").isNotNull())
-    return staged_rows(good), bad.select("source_file", "line_no", "line", "reason")
+    return staged_rows(good, delimiter), bad.select("source_file", "line_no", "line", "reason")
 
 
 def delivery_load_audit(manifest: DataFrame, lines: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ up to d would give:
 * games: the games of all titles seen so far replace rows by game id;
 * streams: new streams inserted with all columns, known ones take only views.
 
+With ``record_changes`` each day also writes which streams it inserted or
+changed, and the monthly marts follow from these: only months with a change are
+summed up again. Both are published together with the day.
+
 The rerun is never done over the raw history. Three small state tables stand
 in for it: the best observation per stream, the best observation per channel
 and the set of titles seen. Each is a fold of the days so far (the best row is
@@ -31,7 +35,7 @@ are written, and each day is published in order once both are done.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +44,7 @@ from pyspark.sql import functions as F
 from streamstar.functions import usable_title
 from streamstar.operators import TableStore
 from streamstar.plans import merges
-from streamstar.plans.load import run_concurrently
+from streamstar.plans.load import MART_COLUMNS, marts, run_concurrently, touched_months_of
 from streamstar.plans.enrichment import games_from_title_pairs, title_hits
 from streamstar.plans.reports import top_broadcasters
 from streamstar.plans.warehouse import (clean_broadcasters, parsed_times, streams_from_best_rows,
@@ -61,10 +65,12 @@ def catalog_fingerprint(catalog: DataFrame) -> DataFrame:
 class IncrementalWarehouse:
     """Warehouse tables plus the state that lets them be upserted day by day."""
 
-    def __init__(self, store: TableStore, catalog: DataFrame, report_k: int | None = None):
+    def __init__(self, store: TableStore, catalog: DataFrame, report_k: int | None = None,
+                 record_changes: bool = False):
         self.store = store
         self.catalog = catalog
         self.report_k = report_k
+        self.record_changes = record_changes
         self.streams_state = stream_state(store)
         self.broadcasters_state = broadcaster_state(store)
 
@@ -89,15 +95,11 @@ class IncrementalWarehouse:
         return store.write("titles", seen.unionByName(new_titles), publish=False)
 
     def _append_times(self, day_rows: DataFrame, base: str | None) -> str:
-        """Append unseen start times to the time table; returns its version."""
-        store = self.store
+        """Write unseen start times beside those of ``base``; returns the longer version."""
         day_times = parsed_times(day_rows)
-        if base is None:
-            base = f"v-{uuid.uuid4().hex[:16]}"
-        else:
-            day_times = day_times.join(store.read("time", base).select("time_id"), "time_id", "left_anti")
-        time_rows(day_times).write.mode("append").parquet(store.path("time", base))
-        return base
+        if base is not None:
+            day_times = day_times.join(self.store.read("time", base).select("time_id"), "time_id", "left_anti")
+        return self.store.extend("time", base, time_rows(day_times))
 
     def _fold_state(self, day_rows: DataFrame, state: dict[str, str | None]) -> dict[str, str | None]:
         out = run_concurrently({
@@ -113,7 +115,7 @@ class IncrementalWarehouse:
             out["titles"] = state.get("titles")
         return out
 
-    def _upsert_tables(self, state: dict, tables: dict[str, str | None]) -> dict[str, str]:
+    def _upsert_tables(self, state: dict, tables: dict[str, str | None], day: dt.date | None) -> dict[str, str]:
         """Broadcasters, games and streams after the day; returns new versions."""
         store = self.store
 
@@ -152,13 +154,33 @@ class IncrementalWarehouse:
                                       store.read("broadcasters", written["broadcasters"]),
                                       self.report_k)
             written["top_broadcasters"] = store.write("top_broadcasters", report, publish=False)
+        if self.record_changes:
+            written |= self._write_changes(tables, written, day)
         return written
 
+    def _write_changes(self, before: dict[str, str | None], after: dict[str, str], day: dt.date | None) -> dict[str, str]:
+        """Streams that the day inserted or changed, and the marts of the months they touch."""
+        store, new = self.store, {t: self.store.read(t, after[t]) for t in ("streams", "games", "broadcasters")}
+        old = store.read("streams", before["streams"]) if before["streams"] else new["streams"].limit(0)
+        changes = merges.changed_streams(old, new["streams"]).select(F.lit(day).cast("date").alias("batch_day"), "*")
+        part = store.write("stream_changes", changes, publish=False)
+        listed = f"{before['stream_changes']},{part}" if before["stream_changes"] else part
+        months = touched_months_of(store.read("stream_changes", part))
+        if before["games"] and before["games"] != after["games"]:
+            titles = lambda games: games.select("game_id", "game_title")
+            retitled = titles(new["games"]).exceptAll(titles(store.read("games", before["games"]))).select("game_id")
+            months = months.unionByName(touched_months_of(new["streams"].join(retitled, "game_id", "left_semi")))
+        months = months.distinct()
+        rows = marts(new).join(months, ["year", "month"], "left_semi")
+        if before["marts"]:
+            rows = store.read("marts", before["marts"]).join(months, ["year", "month"], "left_anti").unionByName(rows.select(*MART_COLUMNS))
+        return {"stream_changes": listed, "marts": store.write("marts", rows.select(*MART_COLUMNS), publish=False)}
+
     def _published(self) -> tuple[dict, dict]:
         versions = self.store.versions()
         state = {t: versions.get(t) for t in ("best_broadcaster_rows", "best_stream_rows", "titles", "time")}
         tables = {t: versions.get(t) for t in ("broadcasters", "games", "streams", "top_broadcasters",
-                                                "catalog_fingerprint")}
+                                                "catalog_fingerprint", "stream_changes", "marts")}
         return state, tables
 
     def _fingerprint_version(self, published: str | None) -> str:
@@ -169,9 +191,11 @@ class IncrementalWarehouse:
         rows = self.store.spark.createDataFrame(now, "n_rows bigint, digest string, second_digest string")
         return self.store.write("catalog_fingerprint", rows.coalesce(1), publish=False)
 
-    def apply_days(self, day_frames: list[DataFrame]) -> None:
+    def apply_days(self, day_frames: list[DataFrame], names: list[dt.date | None] | None = None) -> None:
         """Apply delivery days in order, publishing every table after each day.
 
+        ``names`` are the days' dates, under which changes are recorded.
+
         The driver thread folds the state day after day; one writer thread
         upserts the tables of each day from that day's state and publishes the
         day (state and tables together), strictly in day order. So the state of
@@ -182,19 +206,19 @@ class IncrementalWarehouse:
         self._writer_failed = False
         with ThreadPoolExecutor(max_workers=1) as writer:
             days = []
-            for day_rows in day_frames:
+            for day_rows, name in zip(day_frames, names or [None] * len(day_frames)):
                 state = self._fold_state(day_rows, state)
-                days.append(writer.submit(self._write_day, state))
+                days.append(writer.submit(self._write_day, state, name))
             for day in days:
                 day.result()
 
-    def _write_day(self, state: dict) -> None:
+    def _write_day(self, state: dict, name: dt.date | None) -> None:
         # After a failed day no later day may be published: the batch is
         # replayed from the last published day instead.
         if self._writer_failed:
             raise RuntimeError("an earlier delivery day failed; later days are not applied")
         try:
-            tables = self._upsert_tables(state, dict(self._tables))
+            tables = self._upsert_tables(state, dict(self._tables), name)
             versions = {t: v for t, v in {**state, **tables}.items()
                         if v is not None and t != "titles_changed"}
             self.store.publish_many(versions)
@@ -221,7 +245,7 @@ class IncrementalWarehouse:
                 .where((F.col("source") == source_name) & (F.col("batch_id") == batch_id))
                 .drop("source", "batch_id"))
         days = [r.batch_day for r in rows.select("batch_day").distinct().orderBy("batch_day").collect()]
-        self.apply_days([rows.where(F.col("batch_day") == F.lit(day)) for day in days])
+        self.apply_days([rows.where(F.col("batch_day") == F.lit(day)) for day in days], days)
 
     def staging(self) -> DataFrame:
         """Every staged row, from every source and batch."""

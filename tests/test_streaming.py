@@ -4,12 +4,15 @@ Deliveries are written as Parquet files, one per day, into a landing folder
 that the streams read. The rows are made up for the test.
 """
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from streamstar.operators import TableStore
 from streamstar.plans import enrichment, merges, staging, warehouse
+from streamstar.plans.load import marts
 from streamstar.sources.delivery import read_delivery_lines
 from streamstar.streaming import best_rows
 from streamstar.streaming.deliveries import DeliveryIngest
@@ -99,6 +102,38 @@ def test_incremental_load_equals_daily_reruns_and_survives_restart(spark):
     assert staged.count() == len(GOLDEN_DAY_1) + 2 * len(GOLDEN_DAY_2) + len(EXTRA_DAY_3)
 
 
+def test_changes_are_recorded_and_a_failed_day_is_never_seen(spark, monkeypatch):
+    cat = catalog(spark)
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="warehouse-")
+    days = [GOLDEN_DAY_1, GOLDEN_DAY_2, EXTRA_DAY_3]
+    engine = lambda: IncrementalWarehouse(TableStore(spark, root), cat, record_changes=True)
+    _land(spark, landing, days[0], "day1")
+    engine().run(spark, landing)
+    before = {t: _rows(df) for t, df in engine().tables().items()}
+    _land(spark, landing, days[1] + days[2], "day2-3")
+    with monkeypatch.context() as failing:
+        failing.setattr(merges, "merge_streams", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            engine().run(spark, landing)
+    assert {t: _rows(df) for t, df in engine().tables().items()} == before
+
+    loaded = engine()
+    loaded.run(spark, landing)
+    # By hand: the streams after a rerun of each day, compared with those before it.
+    want, known = [], {}
+    for k in range(3):
+        for r in _daily_reruns(spark, days[:k + 1], cat)["streams"].collect():
+            if r.stream_id not in known or known[r.stream_id] != r.views:
+                change = "updated" if r.stream_id in known else "inserted"
+                want.append((dt.date(2015, 2, k + 1), r.stream_id, change, r.broadcaster_id, r.game_id, r.time_id,
+                             known.get(r.stream_id), r.views))
+                known[r.stream_id] = r.views
+    assert {r[2] for r in want} == {"inserted", "updated"}
+    assert sorted(map(repr, map(tuple, loaded.store.read("stream_changes").collect()))) == sorted(map(repr, want))
+    tables = loaded.tables()
+    assert sorted(map(repr, loaded.store.read("marts").collect())) == sorted(map(repr, marts(tables).collect()))
+
+
 def test_games_listed_later_appear_with_their_streams(spark):
     landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="warehouse-")
     _land(spark, landing, GOLDEN_DAY_1, "day1")
