@@ -19,6 +19,7 @@ from streamstar.operators import TableStore
 from streamstar.plans import (audience, catalog, diagnostics, enrichment, learned_titles, load, merges,
                               monitoring, reports, responses, sketches, staging, warehouse)
 from streamstar.plans.history import DeliveryHistory
+from streamstar.plans.title_index import TitleIndex
 from streamstar.session import new_run_dir
 from streamstar.sources import read_table
 from streamstar.sources.delivery import read_delivery_lines
@@ -552,6 +553,18 @@ def games_after_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return store.read("games")
 
 
+def title_matches_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match all titles, refresh the catalog, and match again the titles that it
+    can affect; returns each title's old and new game."""
+    index = TitleIndex(_store(spark, "title_matches_after_refresh"))
+    cat = _catalog(spark, data_dir)
+    index.build(enrichment.usable_titles(_staging(spark, data_dir)), cat)
+    before = index.matches().toDF("game_title", "old_game_id", "old_distance")
+    n = index.refresh(catalog.refresh_catalog(cat, _changes(spark, data_dir)))
+    log.info("%d titles were matched again after the catalog changed", n)
+    return before.join(index.matches().toDF("game_title", "new_game_id", "new_distance"), "game_title", "full")
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def _landing(data_dir: str) -> str:

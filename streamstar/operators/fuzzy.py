@@ -36,30 +36,26 @@ def _segment(length, i, k):
     return start, size
 
 
-def edit_distance_join(queries: DataFrame, query_id: list[str], query_key: str,
-                       targets: DataFrame, target_id: list[str], target_key: str,
-                       k: int) -> DataFrame:
-    """All pairs within distance ``k``.
+def target_segments(targets: DataFrame, target_id: list[str], target_key: str, k: int) -> DataFrame:
+    """Every target once per segment, as ``edit_distance_join`` looks it up.
 
-    Returns ``query_id`` columns, ``query_key``, ``target_id`` columns,
-    ``target_key`` and ``distance``; one row per distinct (query, target)
-    pair. The id lists may be empty when the keys themselves are the ids.
-    Query and target column names must not overlap.
+    Targets of at most ``k`` characters have one empty segment numbered -1. The
+    result can be stored and used again for many queries.
     """
-    q_cols = list(dict.fromkeys([*query_id, query_key]))
     t_cols = list(dict.fromkeys([*target_id, target_key]))
-    q = (queries.select(*q_cols).where(F.col(query_key).isNotNull())
-         .withColumn("_qlen", F.char_length(query_key)))
-    t = (targets.select(*t_cols).where(F.col(target_key).isNotNull())
-         .withColumn("_tlen", F.char_length(target_key)))
+    length, part = F.char_length(target_key), F.col("_part")
+    parts = F.when(length > k, F.sequence(F.lit(0), F.lit(k))).otherwise(F.array(F.lit(-1)))
+    start, size = _segment(F.col("_len"), part, k)
+    return (targets.select(*t_cols, length.alias("_len"), F.explode(parts).alias("_part")).where(F.col(target_key).isNotNull())
+            .select(*t_cols, "_len", "_part", F.when(part >= 0, F.substring(F.col(target_key), start + 1, size)).otherwise("").alias("_seg")))
 
-    # Long targets: k+1 segments each.
-    t_seg = (t.where(F.col("_tlen") >= k + 1)
-             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(k)))))
-    start, size = _segment(F.col("_tlen"), F.col("_part"), k)
-    t_seg = (t_seg.withColumn("_seg", F.substring(F.col(target_key), start + 1, size))
-             .select(*t_cols, F.col("_tlen").alias("_len"), "_part", "_seg"))
 
+def segment_join(queries: DataFrame, query_id: list[str], query_key: str,
+                 segments: DataFrame, target_key: str, k: int) -> DataFrame:
+    """All queries within distance ``k`` of the targets whose ``target_segments`` are given."""
+    q_cols = list(dict.fromkeys([*query_id, query_key]))
+    t_cols = [c for c in segments.columns if c not in ("_len", "_part", "_seg")]
+    q = (queries.select(*q_cols).where(F.col(query_key).isNotNull()).withColumn("_qlen", F.char_length(query_key)))
     q_len = (q.withColumn("_len", F.explode(F.sequence(F.col("_qlen") - k, F.col("_qlen") + k))))
     q_seg = (q_len.where(F.col("_len") >= k + 1)
              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(k)))))
@@ -71,15 +67,24 @@ def edit_distance_join(queries: DataFrame, query_id: list[str], query_key: str,
              .withColumn("_seg", F.substring(F.col(query_key), F.col("_pos") + 1, size))
              .select(*q_cols, "_len", "_part", "_seg")
              .dropDuplicates([*q_cols, "_len", "_part", "_seg"]))
-    long_pairs = q_seg.join(t_seg, ["_len", "_part", "_seg"], "inner")
-
-    # Short targets: every query of a compatible length is a candidate.
-    t_short = t.where(F.col("_tlen") <= k).select(*t_cols, F.col("_tlen").alias("_len"))
-    q_short = q_len.where((F.col("_len") >= 0) & (F.col("_len") <= k)).select(*q_cols, "_len")
-    short_pairs = q_short.join(t_short, ["_len"], "inner")
-
+    # Every query of a compatible length is a candidate for a short target.
+    q_short = q_len.where((F.col("_len") >= 0) & (F.col("_len") <= k)).select(
+        *q_cols, "_len", F.lit(-1).alias("_part"), F.lit("").alias("_seg"))
     cols = [*q_cols, *t_cols]
-    pairs = long_pairs.select(*cols).unionByName(short_pairs.select(*cols))
+    pairs = q_seg.unionByName(q_short).join(segments, ["_len", "_part", "_seg"], "inner").select(*cols)
     return (pairs.withColumn("distance", F.levenshtein(F.col(query_key), F.col(target_key), k))
             .where(F.col("distance") >= 0)
             .dropDuplicates(cols))
+
+
+def edit_distance_join(queries: DataFrame, query_id: list[str], query_key: str,
+                       targets: DataFrame, target_id: list[str], target_key: str,
+                       k: int) -> DataFrame:
+    """All pairs within distance ``k``.
+
+    Returns ``query_id`` columns, ``query_key``, ``target_id`` columns,
+    ``target_key`` and ``distance``; one row per distinct (query, target)
+    pair. The id lists may be empty when the keys themselves are the ids.
+    Query and target column names must not overlap.
+    """
+    return segment_join(queries, query_id, query_key, target_segments(targets, target_id, target_key, k), target_key, k)
