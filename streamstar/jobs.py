@@ -229,6 +229,14 @@ def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.follower_growth(staging_rows, warehouse.build_broadcasters(staging_rows))
 
 
+def partner_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write when each channel gained or lost partner status, beside the warehouse."""
+    store, staging_rows = _store(spark, "partner_periods"), _staging(spark, data_dir)
+    w = load.read_tables(store, load.write_tables(store, staging_rows, _catalog(spark, data_dir)))
+    store.write("partner_periods", monitoring.partner_periods(staging_rows, w["broadcasters"], w["streams"]))
+    return store.read("partner_periods")
+
+
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered after the start day of their stream, by delay in days."""
     return monitoring.late_rows_report(_staging(spark, data_dir))

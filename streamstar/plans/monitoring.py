@@ -1,4 +1,4 @@
-"""Watching the deliveries: column profiles, follower growth and late rows.
+"""Watching the deliveries: column profiles, follower growth, partner status and late rows.
 
 These reports read staged rows as they were delivered, before or beside the
 warehouse. Each passes over them once and aggregates before it shuffles.
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamstar.functions import parse_stream_time
+from streamstar.functions import parse_stream_time, partner_flag
+from streamstar.operators import best_row
+from streamstar.plans.warehouse import broadcaster_candidates, broadcaster_order
 from streamstar.schemas import STAGING_COLUMNS
 
 
@@ -49,6 +51,33 @@ def follower_growth(staging: DataFrame, broadcasters: DataFrame, days: int = 7)
         "broadcaster_id", "batch_day", "broadcaster_name", "partner_status", "followers", "gain", f"gain_{days}d")
 
 
+def partner_periods(staging: DataFrame, broadcasters: DataFrame, streams: DataFrame) -> DataFrame:
+    """When each channel gained or lost partner status, with its streams in each period.
+
+    A period is a run of delivery days with the same status; it lasts until the
+    day before the next one, the last is open. Streams from before the first
+    delivery count in the first period.
+    """
+    rows = broadcaster_candidates(staging.where("batch_day IS NOT NULL"), "batch_day")
+    in_order = Window.partitionBy("broadcaster_id").orderBy("batch_day")
+    status = best_row(rows, ["broadcaster_id", "batch_day"], broadcaster_order()).select(
+        "broadcaster_id", "batch_day", partner_flag("partner_status").alias("partner_status"))
+    starts = (status.withColumn("before", F.lag("partner_status").over(in_order)).where("NOT partner_status <=> before")
+              .select("broadcaster_id", "partner_status", F.col("batch_day").alias("valid_from"),
+                      F.date_sub(F.lead("batch_day").over(in_order), 1).alias("valid_to"), F.col("before").isNull().alias("first")))
+    # The fact is summed up by day first, so a busy channel brings one row for each day.
+    daily = streams.groupBy("broadcaster_id", F.to_date("time_id").alias("day")).agg(
+        F.count("*").alias("n"), F.sum("views").alias("views"), F.count("views").alias("n_views"))
+    inside = ((starts.broadcaster_id == daily.broadcaster_id) & (F.col("first") | (F.col("day") >= F.col("valid_from")))
+              & (F.col("valid_to").isNull() | (F.col("day") <= F.col("valid_to"))))
+    periods = (starts.join(daily, inside, "left")
+               .groupBy(starts.broadcaster_id, "valid_from", "valid_to", "partner_status")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_streams"), F.sum("views").alias("sum_views"),
+                    F.try_divide(F.sum("views"), F.sum("n_views")).alias("avg_views")))
+    return periods.join(broadcasters.select("broadcaster_id", "broadcaster_name"), "broadcaster_id").select(
+        "broadcaster_id", "valid_from", "valid_to", "broadcaster_name", "partner_status", "n_streams", "sum_views", "avg_views")
+
+
 def late_rows_report(staging: DataFrame) -> DataFrame:
     """Rows delivered after the day on which their stream started, by delay in days.
 

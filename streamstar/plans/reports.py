@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstar.functions import calendar_part
@@ -127,12 +127,17 @@ def _period(streams: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return streams.where((F.col("time_id") >= _ntz(lo)) & (F.col("time_id") < _ntz(hi)))
 
 
+def _grain_start(grain: str) -> Column:
+    """First day of the ``day``, ``week``, ``month``, ``quarter`` or ``year`` of ``time_id``, as ``day``."""
+    return F.date_trunc(grain, "time_id").cast("date").alias("day")
+
+
 def game_period_measures(streams: DataFrame, games: DataFrame, broadcasters: DataFrame,
-                         start: dt.date, end: dt.date) -> DataFrame:
-    """Per game title and day in [start, end): streams, views, and the
-    followers of its distinct broadcasters (each channel counted once)."""
-    per_channel = (with_calendar(_period(streams, start, end), "date")
-                   .groupBy("game_id", F.col("date").alias("day"), "broadcaster_id")
+                         start: dt.date, end: dt.date, grain: str = "day") -> DataFrame:
+    """Per game title and day (or other ``grain``) in [start, end): streams, views, and
+    the followers of its distinct broadcasters (each channel counted once)."""
+    per_channel = (_period(streams, start, end)
+                   .groupBy("game_id", _grain_start(grain), "broadcaster_id")
                    .agg(F.count(F.lit(1)).alias("n"), _sum_views().alias("sv"),
                         F.count("views").alias("nv")))
     joined = (per_channel.join(games.select("game_id", "game_title"), "game_id")
@@ -154,9 +159,10 @@ def game_period_measures(streams: DataFrame, games: DataFrame, broadcasters: Dat
 
 
 def broadcaster_period_measures(streams: DataFrame, broadcasters: DataFrame,
-                                start: dt.date, end: dt.date) -> DataFrame:
-    per_id = (with_calendar(_period(streams, start, end), "date")
-              .groupBy("broadcaster_id", F.col("date").alias("day"))
+                                start: dt.date, end: dt.date, grain: str = "day") -> DataFrame:
+    """Per channel and day (or other ``grain``) in [start, end): streams and views, beside followers."""
+    per_id = (_period(streams, start, end)
+              .groupBy("broadcaster_id", _grain_start(grain))
               .agg(F.count(F.lit(1)).cast("bigint").alias("n_streams"),
                    _sum_views().alias("sum_views"),
                    F.avg("views").cast("double").alias("avg_views")))

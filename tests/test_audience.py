@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 
 from streamstar import jobs
-from streamstar.plans import audience, monitoring
+from streamstar.plans import audience, monitoring, reports
 from streamstar.plans.warehouse import build_warehouse
 from streamstar.schemas import STAGING_COLUMNS
 
@@ -148,6 +148,48 @@ def test_follower_growth(spark, data):
     assert rounded(jobs.follower_growth(spark, folder).collect()) == rounded(expected)
 
 
+def test_partner_periods(spark, data):
+    folder, rows, _, w = data
+    best = defaultdict(dict)
+    order = lambda r: (r.broadcaster_followers is not None, -(r.broadcaster_followers or 0), r.partner_status is not None,
+                       [-ord(c) for c in r.partner_status or ""] + [1], r.broadcaster_name)
+    for r in rows.collect():
+        if None not in (r.broadcaster_id, r.broadcaster_name, r.batch_day):
+            of = best[r.broadcaster_id]
+            of[r.batch_day] = min(of.get(r.batch_day, r), r, key=order)
+    names = {r["broadcaster_id"]: r["broadcaster_name"] for r in w["broadcasters"]}
+    expected = []
+    for channel, of in best.items():
+        starts = []
+        for day in sorted(of):
+            partner = of[day].partner_status != "-1"
+            if not starts or starts[-1][1] != partner:
+                starts.append((day, partner))
+        for (day, partner), after in zip(starts, [*starts[1:], (None, None)]):
+            views = [s["views"] for s in w["streams"] if s["broadcaster_id"] == channel
+                     and (day == starts[0][0] or s["time_id"].date() >= day) and (after[0] is None or s["time_id"].date() < after[0])]
+            known = [v for v in views if v is not None]
+            expected.append((channel, day, after[0] and after[0] - dt.timedelta(1), names[channel], partner, len(views), total(known), mean(known)))
+    assert rounded(jobs.partner_periods(spark, folder).collect()) == rounded(expected)
+    assert sum(r[5] for r in expected) == len(w["streams"])
+
+
+@pytest.mark.parametrize("grain", ["week", "month"])
+def test_period_measures_of_other_grains(data, grain):
+    _, _, tables, w = data
+    first, last = dt.date(2015, 2, 1), dt.date(2015, 2, 15)
+    groups = defaultdict(list)
+    for s in w["streams"]:
+        day = s["time_id"].date()
+        if first <= day < last:
+            groups[s["broadcaster_id"], day.replace(day=1) if grain == "month" else day - dt.timedelta(day.weekday())].append(s["views"])
+    got = reports.broadcaster_period_measures(tables["streams"], tables["broadcasters"], first, last, grain)
+    assert {(r.broadcaster_id, r.day): r.n_streams for r in got.collect()} == {k: len(v) for k, v in groups.items()}
+    by_game = reports.game_period_measures(tables["streams"], tables["games"], tables["broadcasters"], first, last, grain)
+    assert sum(r.n_streams for r in by_game.collect()) == sum(map(len, groups.values()))
+    assert {r.day for r in by_game.collect()} == {day for _, day in groups}
+
+
 def test_late_rows_report(data):
     _, rows, _, _ = data
     from streamstar.functions import parse_stream_time
