@@ -47,6 +47,8 @@ PART_BYTES = 4 << 20
 #: New symbols of the grammar in all, and in each pass over the sequences.
 MAX_RULES = 512
 RULES_A_PASS = 64
+#: Neighbours this much rarer than the first rule's are not worth another pass.
+RARE = 1000
 
 _SPACE = " \t\n\x0b\x0c\r"
 #: States: nothing yet, after system, after user, after assistant.
@@ -157,8 +159,8 @@ class Grammar:
 def learn_grammar(sequences: DataFrame) -> Grammar:
     """Re-Pair over all rows of ``sequence``, ``n``, several rules in each pass.
 
-    Ends when no neighbours occur twice or after ``MAX_RULES``, which bounds the
-    grammar sent to all tasks; a smaller grammar only shares less work.
+    Ends when the neighbours left are rare, or after ``MAX_RULES``, which bounds
+    the grammar sent to all tasks; a smaller grammar only shares less work.
     """
     grammar = Grammar()
 
@@ -171,9 +173,10 @@ def learn_grammar(sequences: DataFrame) -> Grammar:
                     found["".join(pair)] += n
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["pair", "n"])
 
+    least = 2
     while len(grammar.rules) < MAX_RULES:
         counts = sequences.mapInArrow(neighbours, "pair string, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-        best = counts.where("n > 1").orderBy(F.desc("n"), "pair").limit(min(RULES_A_PASS, MAX_RULES - len(grammar.rules))).collect()
+        best = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "pair").limit(min(RULES_A_PASS, MAX_RULES - len(grammar.rules))).collect()
         taken = set()
         for row in best:
             # A symbol used up by a more frequent pair of this pass may be gone.
@@ -182,6 +185,7 @@ def learn_grammar(sequences: DataFrame) -> Grammar:
                 taken |= set(row.pair)
         if not best:
             break
+        least = max(least, best[0].n // RARE)
     return grammar
 
 
