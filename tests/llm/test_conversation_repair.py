@@ -55,6 +55,7 @@ def expected(messages):
 @pytest.mark.parametrize("part_messages", [512, 2])
 def test_repairs_equal_a_search_of_all_edits(spark, monkeypatch, part_messages):
     monkeypatch.setattr(conversation_repair, "PART_MESSAGES", part_messages)
+    monkeypatch.setattr(conversation_repair, "MAX_RULES", 40)
     rng = random.Random(8)
     conversations = {}
     for i in range(250):

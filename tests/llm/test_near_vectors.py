@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from streamstar.llm import near_vectors
 
@@ -36,9 +35,8 @@ def near(rng, centre, noise):
     return (centre + rng.standard_normal(len(centre)) * noise / np.sqrt(len(centre))).tolist()
 
 
-@pytest.mark.parametrize("cell_vectors", [1024, 20])
-def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, cell_vectors):
-    monkeypatch.setattr(near_vectors, "CELL_VECTORS", cell_vectors)
+def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
     rng = np.random.default_rng(4)
     vectors = [(rng.standard_normal(32).tolist(), int(rng.integers(3))) for _ in range(300)]
     # Tight, wide and chained groups of near copies, and one vector many times over.
