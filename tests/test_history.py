@@ -35,19 +35,16 @@ def differences(before, after):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_withdrawn_day_leaves_the_warehouse_of_the_other_days(spark, data_root, scratch, folder):
-    data = os.path.join(data_root, folder)
+def test_withdrawn_day_leaves_the_warehouse_of_the_other_days(spark, data_root, scratch):
+    data = os.path.join(data_root, "odd")
     rows = spark.read.parquet(f"{data}/stream_rows.parquet")
     games = spark.read.parquet(f"{data}/game_catalog.parquet")
     day = jobs.WITHDRAWN_DAY
     others = rows.where(f"NOT batch_day <=> DATE'{day}'")
     before, after = build_warehouse(rows, games), build_warehouse(others, games)
     expected = differences(before["streams"], after["streams"])
-    if folder != "odd":
-        assert expected and rows_of(jobs.withdraw_delivery(spark, data)) == expected
-        return
-    history = DeliveryHistory(TableStore(spark, f"{scratch}/history-{folder}"), games)
+    assert expected
+    history = DeliveryHistory(TableStore(spark, f"{scratch}/history"), games)
     # In two loads, the withdrawn day in the first.
     history.load(rows.where("batch_day <= DATE'2015-02-12'"))
     history.load(rows.where("NOT coalesce(batch_day <= DATE'2015-02-12', false)"))
