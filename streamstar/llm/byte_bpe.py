@@ -3,8 +3,11 @@
 Texts are cut in front of every space that a word follows, where no match of
 the split pattern ever continues. The distinct pieces of each block of
 documents are shuffled by content, every distinct piece of the corpus is
-encoded once, and its tokens are joined back and put in place. Decoding looks
-tokens up in the table of token bytes, whose size is that of the vocabulary.
+encoded once, and its tokens go back to the blocks and are put in place. A piece
+is known by its number within the block on the way back, so its text travels
+once. A bounded list of common pieces, taken from a sample, goes to all tasks
+instead: it saves shuffling them for each block and changes no result. Decoding
+looks tokens up in the table of token bytes, whose size is that of the vocabulary.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +31,10 @@ from .text_blocks import into_blocks, per_block, texts_of, with_facts
 #: How this vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Common pieces known to all tasks, and the bytes of text they are taken from.
+COMMON_PIECES = 1 << 18
+SAMPLE_BYTES = 32 << 20
+
 _LONE_SPACE = re.compile(r" (?=\s|\Z)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 
@@ -55,35 +64,62 @@ def pieces(text: str) -> list[str]:
     return (_WORD_SPACE.split if _LONE_SPACE.search(text) else lambda t: t.split(" "))(text)
 
 
-def _distinct_pieces(block: pa.Table) -> pa.Table:
-    """Distinct pieces of a block, those after a space with it."""
-    found: set[str] = set()
-    firsts: set[str] = set()
-    for text in texts_of(block):
+def _all_pieces(texts: Iterable[bytes]) -> Iterator[list[str]]:
+    """Pieces of each text, those after a space with it."""
+    for text in texts:
         first, *rest = pieces(text.decode())
-        firsts.add(first)
-        found.update(rest)
-    words = [" " + w for w in found]
-    words += firsts.difference(words)
-    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(words), pa.int32()), "piece": pa.array(words, pa.string())})
+        yield [first, *[" " + w for w in rest]]
+
+
+def _common_pieces(docs: DataFrame) -> list[str]:
+    """Frequent pieces of a sample of about ``SAMPLE_BYTES`` of text, in order."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 + total // SAMPLE_BYTES)) == 0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            for words in _all_pieces(x.as_py().encode() for x in batch["text"] if x.is_valid):
+                found.update(words)
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["piece", "n"])
+
+    counts = sample.mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+    # Long pieces are rare; leaving them out bounds what is sent to all tasks.
+    best = counts.where(F.length("piece") <= 32).orderBy(F.desc("n"), "piece").limit(COMMON_PIECES)
+    return best.select("piece").toArrow()["piece"].to_pylist()
+
+
+def _rare_pieces(texts: Iterable[bytes], common: dict[str, int]) -> list[str]:
+    """Distinct pieces that are not common, in an order that does not depend on that of the texts."""
+    found: set[str] = set()
+    for words in _all_pieces(texts):
+        found.update(words)
+    return sorted(found.difference(common))
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and the length of each list."""
+    lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
 
-def _assemble(block: pa.Table, known: pa.Table) -> pa.Table:
+def _assemble(block: pa.Table, known: pa.Table, common: dict[str, int], common_ids: pa.ChunkedArray) -> pa.Table:
     """Put the tokens of each document's pieces in their order."""
-    place = {piece: k for k, piece in enumerate(known["piece"].to_pylist())}
-    tokens = known["ids"].combine_chunks()
-    offsets = tokens.offsets.to_numpy().astype(np.int64)
-    values = tokens.values.to_numpy()
-    ids, lengths = [], [0]
-    for text in texts_of(block):
-        first, *rest = pieces(text.decode())
-        at = np.fromiter((place[first], *(place[" " + w] for w in rest)), dtype=np.int64, count=len(rest) + 1)
-        begin, size = offsets[at], offsets[at + 1] - offsets[at]
+    place = dict(common)
+    place.update((piece, len(common) + k) for k, piece in enumerate(_rare_pieces(texts_of(block), common)))
+    known = known.sort_by("place")
+    (values, sizes), (rare_values, rare_sizes) = _flat(common_ids), _flat(known["ids"])
+    values, sizes = np.concatenate((values, rare_values)), np.concatenate((sizes, rare_sizes)).astype(np.int64)
+    offsets = np.cumsum(sizes) - sizes
+    ids, lengths = [np.zeros(0, np.int32)], [0]
+    for words in _all_pieces(texts_of(block)):
+        at = np.fromiter(map(place.__getitem__, words), dtype=np.int32, count=len(words))
+        size = sizes[at]
         ends = np.cumsum(size)
-        ids.append(values[np.repeat(begin - ends + size, size) + np.arange(ends[-1])])
+        ids.append(values[np.repeat(offsets[at] - ends + size, size) + np.arange(ends[-1])])
         lengths.append(len(ids[-1]))
-    lists = pa.LargeListArray.from_arrays(pa.array(np.cumsum(lengths)), pa.array(np.concatenate(ids)))
-    return pa.table({"doc_id": block["doc_id"], "ids": lists.cast(pa.list_(pa.int32()))})
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+    return pa.table({"doc_id": block["doc_id"], "ids": lists})
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,17 +131,35 @@ def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id
     special tokens are ordinary text.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-    @arrow_udf("array<int>")
-    def tokens(words: pa.Array) -> pa.Array:
-        encoding = _encoding(path)
-        return pa.array([encoding.encode_ordinary(w) for w in words.to_pylist()], pa.list_(pa.int32()))
-
-    blocks = into_blocks(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    words = per_block(blocks, _distinct_pieces, "block int, piece string").repartition("piece")
-    known = words.select("piece").distinct().select("piece", tokens("piece").alias("ids"))
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return with_facts(blocks, words.join(known, "piece"), _assemble, f"doc_id {kind}, ids array<int>")
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    pieces_in_order = _common_pieces(docs)
+    encoding = _encoding(path)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        {piece: k for k, piece in enumerate(pieces_in_order)},
+        pa.chunked_array([pa.array([encoding.encode_ordinary(p) for p in pieces_in_order], pa.list_(pa.int32()))])))
+
+    def rare(block: pa.Table) -> pa.Table:
+        words = _rare_pieces(texts_of(block), shared.value[0])
+        return pa.table({"block": pa.array(np.full(len(words), block["block"][0].as_py(), np.int32)),
+                         "place": pa.array(np.arange(len(words), dtype=np.int32)), "piece": pa.array(words, pa.string())})
+
+    def encode_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal pieces come one after another; each is encoded at its first."""
+        last, ids = None, None
+        for batch in batches:
+            out = []
+            for piece in batch["piece"].to_pylist():
+                if piece != last:
+                    last, ids = piece, _encoding(path).encode_ordinary(piece)
+                out.append(ids)
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], pa.array(out, pa.list_(pa.int32()))],
+                                             ["block", "place", "ids"])
+
+    blocks = into_blocks(docs)
+    known = (per_block(blocks, rare, "block int, place int, piece string").repartition("piece").sortWithinPartitions("piece")
+             .mapInArrow(encode_once, "block int, place int, ids array<int>"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return with_facts(blocks, known, lambda block, facts: _assemble(block, facts, *shared.value), f"doc_id {kind}, ids array<int>")
 
 
 def decoded(ranks_path: str | None = None):

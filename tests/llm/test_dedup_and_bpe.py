@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ def test_dedup_of_an_empty_table(spark, scratch):
     assert deduplicate(spark.read.parquet(f"{scratch}/nothing-to-deduplicate")).count() == 0
 
 
-def test_tokens_equal_the_library_and_decode_to_the_text(spark):
+@pytest.mark.parametrize("common", [byte_bpe.COMMON_PIECES, 6])
+def test_tokens_equal_the_library_and_decode_to_the_text(spark, monkeypatch, common):
+    monkeypatch.setattr(byte_bpe, "COMMON_PIECES", common)
     rng = random.Random(8)
     marks = [" ", "  ", "\n", " \n", "\t", " ", "a", "it's", "Zoë", "12", "...", "日本", "<|endoftext|>", " ", "x "]
     texts = ["", " ", "   ", "a", " a", "y" * 5000] + ["".join(rng.choice(marks) for _ in range(rng.randrange(60))) for _ in range(400)]
