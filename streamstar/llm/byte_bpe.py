@@ -22,15 +22,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .text_blocks import into_blocks, per_block, texts_of, with_facts
+from .text_blocks import per_block, with_facts
 
 #: How this vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes of text that one task puts together at a time.
+BLOCK_BYTES = 14 << 20
 #: Common pieces known to all tasks, and the bytes of text they are taken from.
 COMMON_PIECES = 1 << 18
 SAMPLE_BYTES = 32 << 20
@@ -71,6 +74,43 @@ def _all_pieces(texts: Iterable[bytes]) -> Iterator[list[str]]:
         yield [first, *[" " + w for w in rest]]
 
 
+def _into_packed_blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` to blocks of about ``BLOCK_BYTES``, partitioned by ``block``.
+
+    Texts that come from one batch into one block are packed together, which
+    takes less room than packing each alone. The block follows from the row's
+    content, so that a repeated task agrees; null counts as empty.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + total // BLOCK_BYTES)).cast("int")
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=5).compress
+        for batch in batches:
+            numbers = batch["block"].to_numpy()
+            for number in np.unique(numbers):
+                rows = pa.array(np.flatnonzero(numbers == number))
+                texts = [x.as_py().encode() if x.is_valid else b"" for x in batch["text"].take(rows)]
+                ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), batch["doc_id"].take(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number], pa.int32()), ids, pa.array([list(map(len, texts))], pa.list_(pa.int64())),
+                     pa.array([compress(b"".join(texts))], pa.binary())], ["block", "doc_ids", "sizes", "packed"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.select(block.alias("block"), "doc_id", "text")
+            .mapInArrow(pack, f"block int, doc_ids array<{kind}>, sizes array<bigint>, packed binary").repartition("block"))
+
+
+def _texts_of(block: pa.Table) -> Iterator[bytes]:
+    """UTF-8 texts of a block, in the order of its ids."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for sizes, packed in zip(block["sizes"], block["packed"]):
+        texts, begin = unpack(packed.as_py()) if packed.as_py() else b"", 0
+        for size in sizes.as_py():
+            yield texts[begin:begin + size]
+            begin += size
+
+
 def _common_pieces(docs: DataFrame) -> list[str]:
     """Frequent pieces of a sample of about ``SAMPLE_BYTES`` of text, in order."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -93,8 +133,8 @@ def _rare_pieces(texts: Iterable[bytes], common: dict[str, int]) -> list[str]:
     """Distinct pieces that are not common, in an order that does not depend on that of the texts."""
     found: set[str] = set()
     for words in _all_pieces(texts):
-        found.update(words)
-    return sorted(found.difference(common))
+        found.update(set(words).difference(common))
+    return sorted(found)
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,20 +146,20 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def _assemble(block: pa.Table, known: pa.Table, common: dict[str, int], common_ids: pa.ChunkedArray) -> pa.Table:
     """Put the tokens of each document's pieces in their order."""
     place = dict(common)
-    place.update((piece, len(common) + k) for k, piece in enumerate(_rare_pieces(texts_of(block), common)))
+    place.update((piece, len(common) + k) for k, piece in enumerate(_rare_pieces(_texts_of(block), common)))
     known = known.sort_by("place")
     (values, sizes), (rare_values, rare_sizes) = _flat(common_ids), _flat(known["ids"])
     values, sizes = np.concatenate((values, rare_values)), np.concatenate((sizes, rare_sizes)).astype(np.int64)
     offsets = np.cumsum(sizes) - sizes
     ids, lengths = [np.zeros(0, np.int32)], [0]
-    for words in _all_pieces(texts_of(block)):
+    for words in _all_pieces(_texts_of(block)):
         at = np.fromiter(map(place.__getitem__, words), dtype=np.int32, count=len(words))
         size = sizes[at]
         ends = np.cumsum(size)
         ids.append(values[np.repeat(offsets[at] - ends + size, size) + np.arange(ends[-1])])
         lengths.append(len(ids[-1]))
     lists = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-    return pa.table({"doc_id": block["doc_id"], "ids": lists})
+    return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "ids": lists})
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,7 +179,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id
         pa.chunked_array([pa.array([encoding.encode_ordinary(p) for p in pieces_in_order], pa.list_(pa.int32()))])))
 
     def rare(block: pa.Table) -> pa.Table:
-        words = _rare_pieces(texts_of(block), shared.value[0])
+        words = _rare_pieces(_texts_of(block), shared.value[0])
         return pa.table({"block": pa.array(np.full(len(words), block["block"][0].as_py(), np.int32)),
                          "place": pa.array(np.arange(len(words), dtype=np.int32)), "piece": pa.array(words, pa.string())})
 
@@ -155,7 +195,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], pa.array(out, pa.list_(pa.int32()))],
                                              ["block", "place", "ids"])
 
-    blocks = into_blocks(docs)
+    blocks = _into_packed_blocks(docs)
     known = (per_block(blocks, rare, "block int, place int, piece string").repartition("piece").sortWithinPartitions("piece")
              .mapInArrow(encode_once, "block int, place int, ids array<int>"))
     kind = docs.schema["doc_id"].dataType.simpleString()
