@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -217,7 +217,7 @@ def _cells(vectors: DataFrame, cosine: float) -> DataFrame:
     def build(rows: pa.Table) -> pa.Table:
         first, built = rows["slice"][0].as_py() << 36, []
         for dim in rows["dim"].unique().to_pylist():
-            built.append(_cells_of(rows.filter(pa.compute.equal(rows["dim"], dim)), first, angle, plans[dim]))
+            built.append(_cells_of(rows.filter(pc.equal(rows["dim"], dim)), first, angle, plans[dim]))
             first += len(built[-1])
         return pa.concat_tables(built)
 
