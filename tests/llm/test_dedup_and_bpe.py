@@ -49,7 +49,8 @@ def test_dedup_of_an_empty_table(spark, scratch):
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, monkeypatch, common):
     monkeypatch.setattr(byte_bpe, "COMMON_PIECES", common)
     rng = random.Random(8)
-    marks = [" ", "  ", "\n", " \n", "\t", " ", "a", "it's", "Zoë", "12", "...", "日本", "<|endoftext|>", " ", "x "]
+    marks = [" ", "  ", "\n", " \n", "\t", " ", "a", "it's", "Zoë", "12", "...", "日本", "<|endoftext|>", " ", "x ",
+             "\x85", "\u1680", "\u2003", "\u2028", "\u3000", "\u200b", "\x1c", "“", "é", "\x7f"]
     texts = ["", " ", "   ", "a", " a", "y" * 5000] + ["".join(rng.choice(marks) for _ in range(rng.randrange(60))) for _ in range(400)]
     docs = spark.createDataFrame([*enumerate(texts), (9999, None), (0, ""), (None, "no id")], "doc_id long, text string")
     got = encode(docs.withColumn("ids", F.lit(1))).withColumn("back", decoded()("ids")).collect()
@@ -60,3 +61,5 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, monkeypatch, com
         text = "no id" if r.doc_id is None else "" if r.doc_id == 9999 else texts[r.doc_id]
         assert list(r.ids) == library.encode_ordinary(text) and bytes(r.back).decode() == text
     assert encode(docs.limit(0)).count() == 0
+    empty = encode(docs.where("text = ''")).withColumn("back", decoded()("ids")).collect()
+    assert {(*r.ids, bytes(r.back)) for r in empty} == {(b"",)}
