@@ -25,16 +25,42 @@ from .text_arrays import scramble
 #: Rows of one input block, and of one stretch of a shard that a task writes.
 BLOCK_ROWS = 1 << 20
 STRETCH_ROWS = 1 << 16
+#: Rows from which on numpy draws no hypergeometric numbers.
+GENERATOR_ROWS = 1_000_000_000
 
 
-def _draw(rng: np.random.Generator, chosen: int, rest: int, n: int) -> int:
-    """How many of ``n`` rows drawn from ``chosen + rest`` are among the chosen ones."""
+def _log_odds(trials: int, chance: float, low: int, high: int) -> float:
+    """Logarithm of how much likelier ``high`` successes are than ``low``, by the binomial law."""
+    at = np.arange(low, high, dtype=np.float64)
+    return float(np.log((trials - at) / (at + 1) * (chance / (1 - chance))).sum())
+
+
+def draw(rng: np.random.Generator, chosen: int, rest: int, n: int) -> int:
+    """How many of ``n`` rows drawn from ``chosen + rest`` are among the chosen ones.
+
+    The numpy generator of this law takes fewer than ``GENERATOR_ROWS`` rows. Of
+    more, each row is first drawn or not by itself, and the outcome counts only if
+    ``n`` rows were drawn in all, which gives the same law. The number drawn from
+    the smaller part is proposed, and accepted by the chance that the larger part
+    gives what is missing.
+    """
     total = chosen + rest
-    if total < 1_000_000_000:
+    if total < GENERATOR_ROWS:
         return int(rng.hypergeometric(chosen, rest, n)) if n else 0
-    # Beyond the generator's range the law is normal to within a row's rounding.
-    spread = (n * (chosen / total) * (rest / total) * ((total - n) / (total - 1))) ** 0.5
-    return int(min(max(round(rng.normal(n * (chosen / total), spread)), n - rest, 0), n, chosen))
+    if n in (0, total):
+        return chosen if n else 0
+    if chosen > rest:
+        return n - draw(rng, rest, chosen, n)
+    chance = n / total
+    likeliest = min(int((rest + 1) * chance), rest)
+    while True:
+        found = int(rng.binomial(chosen, chance))
+        others = n - found
+        if 0 <= others <= rest:
+            odds = (_log_odds(rest, chance, likeliest, others) if others >= likeliest
+                    else -_log_odds(rest, chance, others, likeliest))
+            if np.log1p(-rng.random()) <= odds:
+                return found
 
 
 def _deal(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
@@ -42,7 +68,7 @@ def _deal(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
     dealt, left = np.zeros_like(room), int(room.sum())
     for shard, places in enumerate(room.tolist()):
         left -= places
-        dealt[shard] = _draw(rng, places, left, n)
+        dealt[shard] = draw(rng, places, left, n)
         n -= int(dealt[shard])
     return dealt
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamstar.llm.language_id import language, learn_prototypes
-from streamstar.llm.sharding import block_counts, permuted, shuffle_into_shards
+from streamstar.llm import sharding
+from streamstar.llm.sharding import block_counts, draw, permuted, shuffle_into_shards
 from streamstar.llm.token_counts import token_count
 
 ODD = ["", " ", "a", "  two  spaces ", "x" * 200_000, "naïve café▁x <s> \u0000 ﬁ", "\n\n a\r\n", "日本語のテキスト" * 5000]
@@ -60,6 +62,24 @@ def test_shards_are_equal_gapless_and_repeatable(spark, scratch):
     assert shuffle_into_shards(spark, f"{path}-empty", 7).count() == 0
 
 
+@pytest.mark.parametrize("chosen, rest, n", [(5, 9, 6), (9, 5, 6), (3, 3, 5), (1, 12, 12), (4, 0, 2), (0, 4, 2)])
+def test_large_draws_follow_the_law_of_small_ones(monkeypatch, chosen, rest, n):
+    monkeypatch.setattr(sharding, "GENERATOR_ROWS", 0)
+    rng = np.random.default_rng(5)
+    counts = np.bincount([draw(rng, chosen, rest, n) for _ in range(20_000)], minlength=n + 1)
+    law = [math.comb(chosen, k) * math.comb(rest, n - k) / math.comb(chosen + rest, n) for k in range(n + 1)]
+    assert np.abs(counts / 20_000 - law).max() < 0.015
+    assert (counts[np.array(law) == 0] == 0).all()
+
+
+def test_draws_beyond_the_generators_range():
+    rng = np.random.default_rng(6)
+    chosen, rest, n = 10 ** 11, 23 * 10 ** 11, 12 * 10 ** 11
+    spread = math.sqrt(n * (1 / 24) * (23 / 24) * 0.5)
+    found = [(draw(rng, chosen, rest, n) - n / 24) / spread for _ in range(200)]
+    assert abs(np.mean(found)) < 0.3 and 0.8 < np.std(found) < 1.2
+
+
 def test_every_order_is_equally_likely():
     sizes, before = np.array([2, 2]), np.array([0, 1, 3, 4])
     together = 0
