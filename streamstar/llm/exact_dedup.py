@@ -31,6 +31,9 @@ _STATE_CONF = {
 }
 
 
+_LANDED = "doc_id bigint, file string, row bigint, digest string, text_sha256 string"
+
+
 def normalised(text: Column) -> Column:
     """What texts are compared by: A-Z in lower case, null as the empty text."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -65,8 +68,15 @@ def _fold(spark: SparkSession, landing: str, state: str, files_per_batch: int) -
     return newest.select("digest", "state.group_size", "state.kept")
 
 
+def _not_landed(located: DataFrame, landing: str) -> DataFrame:
+    """Rows of files that no earlier call has landed."""
+    spark = located.sparkSession
+    spark.createDataFrame([], _LANDED).write.mode("ignore").parquet(landing)
+    return located.join(spark.read.schema(_LANDED).parquet(landing).select("file").distinct(), "file", "left_anti")
+
+
 def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest=_digest,
-                files_per_batch: int = 1000) -> DataFrame:
+                files_per_batch: int = 1000, state: str | None = None) -> DataFrame:
     """Which document of each group of equal texts stays: the one with the largest id.
 
     ``docs`` must be read from stored files, as content is located by file and
@@ -75,15 +85,21 @@ def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
     (its location), ``keep_id``, ``group_size``, ``kept``, ``text_sha256``. Of
     rows that also share the id, the last by location stays; null ids rank
     lowest. An empty table gives an empty result.
+
+    ``state`` names a shared folder that outlives the call. A later call with the
+    same folder is given all files delivered so far and takes in only the new
+    ones, which are compared with everything seen before. Without it, a call
+    starts from nothing.
     """
     spark = docs.sparkSession
-    state = f"{checkpoint_dir(spark)}/exact-dedup-{uuid.uuid4().hex[:12]}"
-    landing = f"{state}/landing"
+    folder = state or f"{checkpoint_dir(spark)}/exact-dedup-{uuid.uuid4().hex[:12]}"
+    landing = f"{folder}/landing"
     located = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col("_metadata.file_path").alias("file"),
                           F.col("_metadata.row_index").alias("row"), F.col(text).alias("text"))
-    (located.select("doc_id", "file", "row", digest(F.col("text")).alias("digest"),
-                    _digest(F.col("text")).alias("text_sha256")).write.parquet(landing))
-    rows, groups = spark.read.parquet(landing), _fold(spark, landing, state, files_per_batch)
+    fresh = _not_landed(located, landing) if state else located
+    (fresh.select("doc_id", "file", "row", digest(F.col("text")).alias("digest"),
+                  _digest(F.col("text")).alias("text_sha256")).write.mode("append").parquet(landing))
+    rows, groups = spark.read.parquet(landing), _fold(spark, landing, folder, files_per_batch)
 
     hits = rows.join(groups.where("group_size > 1"), "digest").select("file", "row", "digest", "kept").checkpoint()
     place = F.xxhash64("file", "row")

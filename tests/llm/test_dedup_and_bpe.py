@@ -40,6 +40,20 @@ def test_dedup_equals_grouping_also_when_digests_collide(spark, scratch):
     check_groups(spark, path, files_per_batch=2, digest=lambda t: F.left(F.sha2(normalised(t), 256), F.lit(0)))
 
 
+def test_a_later_delivery_is_compared_with_earlier_ones(spark, scratch):
+    path, state = f"{scratch}/deliveries", f"{scratch}/dedup-state"
+    deliver = lambda rows: spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.mode("append").parquet(path)
+    deliver([(1, "one"), (2, "two"), (3, "ONE"), (4, None)])
+    check_groups(spark, path, state=state)
+    landed = lambda: {r[0] for r in spark.read.parquet(f"{state}/landing").select("_metadata.file_path").collect()}
+    before = landed()
+    deliver([(5, "One"), (6, "six"), (0, "two"), (7, "")])
+    check_groups(spark, path, state=state)
+    assert before < landed() and spark.read.parquet(f"{state}/landing").count() == 8
+    check_groups(spark, path, state=state)
+    assert spark.read.parquet(f"{state}/landing").count() == 8
+
+
 def test_dedup_of_an_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/nothing-to-deduplicate")
     assert deduplicate(spark.read.parquet(f"{scratch}/nothing-to-deduplicate")).count() == 0
