@@ -64,6 +64,12 @@ def _row_hashes() -> tuple[F.Column, F.Column]:
     return first, F.hash(*schemas.STAGING_COLUMNS, first)
 
 
+def _rows_of_files(staging: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of the given files. Every task gets the names of these few files, so
+    that the rows of all others are left out where they are read, not shuffled."""
+    return staging.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
+
+
 def redelivered_files(staging: DataFrame) -> DataFrame:
     """Files whose rows (as a multiset over the sixteen fields) equal another file's.
 
@@ -94,8 +100,8 @@ def redelivered_files(staging: DataFrame) -> DataFrame:
     # representative with the same multiplicity, and both must hold the same
     # number of distinct rows. No member is ever paired with all rows of its
     # representative, so a large group of copies spreads over many tasks.
-    row_text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    counted = (rows.join(members.select("source_file"), "source_file", "left_semi")
+    row_text = F.to_json(F.struct(*[F.col(c).alias(str(i)) for i, c in enumerate(cols)]), {"ignoreNullFields": "false"})
+    counted = (_rows_of_files(staging, members)
                .groupBy("source_file", row_text.alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
                .join(members.select("source_file", "_rep"), "source_file").checkpoint())
     rep_rows = (counted.where(F.col("source_file") == F.col("_rep"))

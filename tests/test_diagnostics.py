@@ -57,3 +57,14 @@ def test_redelivered_files_is_exact_even_when_fingerprints_collide(spark, monkey
     rows = _file(a, "a") + _file(b, "b") + _file(c, "c") + _file(d, "d")
     got = sorted(map(tuple, diagnostics.redelivered_files(stream_rows(spark, rows)).collect()))
     assert got == [("a", "b", 2), ("b", "a", 2)]
+
+
+def test_rows_of_other_files_are_not_shuffled_to_find_copies(spark):
+    rows = stream_rows(spark, _file([row(1, 1, 10, "2015-02-01T00:00:00Z", "Moon", 5, "ana", 5, "-1", "EN")], "a"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = diagnostics._rows_of_files(rows, rows.select("source_file"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning" not in plan
