@@ -394,9 +394,12 @@ def _appended(store: TableStore) -> DataFrame:
 
 
 def stream_stage_deliveries(spark: SparkSession, folder: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the files of a delivery folder as a stream; returns staging."""
-    ingest = DeliveryIngest(new_run_dir(spark, "stream_stage_deliveries"), folder)
+                            max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
+    """Ingest the files of a delivery folder as a stream; returns staging.
+
+    Run again with the same ``root`` for later arrivals.
+    """
+    ingest = DeliveryIngest(root or new_run_dir(spark, "stream_stage_deliveries"), folder)
     ingest.run(spark, max_files_per_trigger)
     return ingest.staging(spark)
 

@@ -37,15 +37,19 @@ def _plain_path(uri):
 
 
 def delivery_text(spark: SparkSession, folder: str, streaming: bool = False,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Raw lines of the readable files below ``folder`` with their file metadata.
 
     With ``streaming`` the folder is read as a file stream: files are picked
-    up once, as they arrive, at most ``max_files_per_trigger`` per batch.
+    up once, as they arrive, at most ``max_files_per_trigger`` or about
+    ``max_bytes_per_trigger`` per batch.
     """
     reader = spark.readStream if streaming else spark.read
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif streaming and max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     raw = (reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
            .select(F.col("value").alias("line"),
                    _plain_path(F.col("_metadata.file_path")).alias("_path"),

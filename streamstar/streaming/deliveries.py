@@ -8,6 +8,9 @@ rejected files to ``quarantine``, each with its reason. Both writes replace
 the partition of the batch id, so a batch that runs again after a failure
 rewrites its own rows instead of adding them twice; the streaming checkpoint
 makes sure a file that was committed is never read again, across restarts.
+
+A batch takes files up to ``BATCH_BYTES`` unless a number of files is given: each
+batch has a fixed cost, so many small files are loaded together.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 from streamstar.plans.staging import stage_files
 from streamstar.sources.delivery import delivery_text, number_lines
 
+#: Size of the files that one batch takes.
+BATCH_BYTES = 256 << 20
+
 
 class DeliveryIngest:
     def __init__(self, root: str, folder: str):
@@ -41,7 +47,7 @@ class DeliveryIngest:
     def run(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> None:
         """Ingest every file available now, then stop."""
         stream = delivery_text(spark, self.folder, streaming=True,
-                               max_files_per_trigger=max_files_per_trigger)
+                               max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=BATCH_BYTES)
         (stream.writeStream.foreachBatch(self.apply_batch)
          .option("checkpointLocation", f"{self.root}/_checkpoints/deliveries")
          .trigger(availableNow=True).start().awaitTermination())
