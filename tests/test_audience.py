@@ -83,6 +83,16 @@ def test_companion_games(data, monkeypatch, block):
     assert expected and rounded(got.collect()) == rounded(expected)
 
 
+def test_games_that_only_very_active_channels_share_are_not_paired(spark, monkeypatch):
+    # Made-up channels: 1 and 2 stream all 300 games, 3 only four of them, and each game has one of its own.
+    played = [(b, f"g{g:03}") for g in range(300) for b in (1, 2, 1000 + g)] + [(3, f"g{g:03}") for g in range(4)]
+    listed, count = [], audience._pairs_of_channels
+    monkeypatch.setattr(audience, "_pairs_of_channels", lambda rows: listed.append(count(rows)) or listed[-1])
+    got = audience.common_broadcasters(spark.createDataFrame(played, "broadcaster_id long, game_id string"), 3)
+    assert sorted(map(tuple, got.collect())) == [(f"g{a:03}", f"g{b:03}", 3) for a, b in combinations(range(4), 2)]
+    assert listed[0].count() == 6
+
+
 def test_campaign_targets(data):
     _, _, tables, w = data
     near = audience.companion_games(tables["streams"], tables["games"], min_common=2)
