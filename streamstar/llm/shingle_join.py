@@ -4,8 +4,11 @@ An exact set-similarity join with prefix filtering (Chaudhuri et al. 2006; Xiao
 et al., PPJoin+, 2008). Each document's n-grams are ordered from rare to
 frequent; two sets that are similar enough must share one of the first few, so
 only those prefixes are joined. Candidates then pass filters on length, on the
-position of the first shared n-gram and on how the n-grams after it spread over
-a few bins, and are verified once on their full sets.
+position of the first shared n-gram and on parity sketches of the sets, and are
+verified once on their full sets. A sketch holds for each of ``SKETCH_BITS`` bins
+whether the number of n-grams in it is odd. Sketches differ in no more bits than
+the sets do in n-grams, and in nearly as many while the sets differ in fewer
+n-grams than there are bins, so few other pairs are left.
 
 Groups of thousands of near copies never turn into all their pairs. Every n-gram
 first offers one random document to the others that hold it, each document is
@@ -38,8 +41,8 @@ MIN_PERCENT = 75
 
 #: N-gram frequencies are counted in this many shared counters.
 COUNTERS = 1 << 18
-#: Bins of the suffix filter.
-BINS = 128
+#: Bins of a set's sketch.
+SKETCH_BITS = 2048
 #: Rounds that compare each set with one partner before all open pairs are listed.
 PARTNER_ROUNDS = 2
 
@@ -86,38 +89,44 @@ def _handle(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "little", signed=True)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of n-grams in each bin, as 64-bit words."""
+    odd = np.bincount((shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, classes: Broadcast) -> DataFrame:
-    """Digest, size, bins and rare-first prefix of every document's set.
+    """Digest, size, sketch and rare-first prefix of every document's set.
 
     Further copies of a set within a task have no prefix: one stands for all.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[bytes] = set()
         for batch in batches:
-            digests, sizes, bins, prefixes = [], [], [], []
+            digests, sizes, sketches, prefixes = [], [], [], []
             for shingles in _shingle_sets(batch["text"]):
                 size = len(shingles)
                 digest = _digest(shingles) if size else None
                 digests.append(digest)
                 sizes.append(size)
                 if not size or digest in known:
-                    bins.append(None)
+                    sketches.append(None)
                     prefixes.append(None)
                     continue
                 known.add(digest)
                 order = np.argsort(classes.value[shingles & np.uint64(COUNTERS - 1)], kind="stable")
                 needed = -(-size * MIN_PERCENT // 100)
                 prefixes.append(shingles[order[:size - needed + 1]].view(np.int64))
-                bins.append(np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=BINS))
+                sketches.append(_sketch(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(digests, pa.binary()),
                  pa.array([d and _handle(d) for d in digests], pa.int64()), pa.array(sizes, pa.int32()),
-                 pa.array(bins, pa.list_(pa.int32())), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "handle", "size", "bins", "prefix"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "handle", "size", "sketch", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, digest binary, handle bigint, size int, "
-                                "bins array<int>, prefix array<bigint>")
+                                "sketch array<bigint>, prefix array<bigint>")
 
 
 def _sets(docs: DataFrame, wanted: Broadcast) -> DataFrame:
@@ -149,7 +158,7 @@ def _may_be_similar(overlap: str) -> str:
 
 _LENGTHS = f"100 * least(size_a, size_b) >= {MIN_PERCENT} * greatest(size_a, size_b)"
 _POSITIONS = _may_be_similar("least(size_a - at_a, size_b - at_b)")
-_DISTANCE = "aggregate(zip_with(bins_a, bins_b, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)"
+_DISTANCE = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
 _SPREAD = _may_be_similar("(size_a + size_b - distance) / 2")
 
 
@@ -198,13 +207,20 @@ def _grown(components: DataFrame | None, links: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
+def _one_of_each(prefixes: DataFrame) -> DataFrame:
+    """The rows with a prefix, without most copies of sets that several tasks have."""
+    rows = prefixes.where("prefix IS NOT NULL")
+    place = F.xxhash64("place")
+    first = rows.groupBy("digest").agg(F.min("place").alias("place")).checkpoint()
+    return rows.where(maybe_in(broadcast_bitmap(first, place))(place))
+
+
 def _shared(prefixes: DataFrame) -> DataFrame:
     """Prefix n-grams that two or more different sets have, with their place in each.
 
     Groups are counted before they are shuffled, so no n-gram is too frequent
-    for a task. Copies of a set from different tasks count too: the n-grams that
-    only they hold pair nothing. The bitmap leaves out most of the others before
-    the join.
+    for a task. Copies of a set may count too: the n-grams that only they hold
+    pair nothing. The bitmap leaves out most of the others before the join.
     """
     rows = prefixes.select("handle", "size", F.posexplode("prefix").alias("at", "shingle"))
     common = rows.groupBy("shingle").count().where("count > 1").select("shingle").checkpoint()
@@ -215,9 +231,9 @@ def _shared(prefixes: DataFrame) -> DataFrame:
 def _partners(rows: DataFrame, turn: int) -> DataFrame:
     """Candidates of each set: for each of its n-grams a random set that has it too, if of another component."""
     offered = rows.groupBy("shingle").agg(F.min_by(
-        F.struct("handle", "component"), F.xxhash64(F.lit(turn), "shingle", "handle")).alias("b"))
-    return (rows.join(offered, "shingle").where("component != b.component")
-            .select(F.col("handle").alias("a"), "b.handle").distinct().withColumnRenamed("handle", "b"))
+        F.struct("handle", "component", "size"), F.xxhash64(F.lit(turn), "shingle", "handle")).alias("offer"))
+    return (_end(rows, "a", on=("shingle",)).join(_end(offered.select("shingle", "offer.*"), "b", on=("shingle",)), "shingle")
+            .where("component_a != component_b").where(_LENGTHS).select("a", "b").distinct())
 
 
 def _across(rows: DataFrame) -> DataFrame:
@@ -256,11 +272,12 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     gets the smallest id of its group, or null.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = _prefixes(docs, _frequency_classes(docs)).checkpoint()
-    shared = _shared(found)
-    sketches = (shared.select("handle").distinct().join(found.where("bins IS NOT NULL"), "handle")
-                .select("handle", "digest", "size", "bins").dropDuplicates(["digest"]).checkpoint())
-    found = found.drop("prefix", "bins")
+    found = _prefixes(docs, _frequency_classes(docs)).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    different = _one_of_each(found)
+    shared = _shared(different)
+    sketches = (shared.select("handle").distinct().join(different, "handle")
+                .select("handle", "digest", "size", "sketch").dropDuplicates(["digest"]).checkpoint())
+    found = found.drop("prefix", "sketch", "place")
     digests, sketches = sketches.select("handle", "digest"), sketches.drop("digest")
 
     components = None

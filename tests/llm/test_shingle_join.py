@@ -5,8 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from streamstar.llm.bitmap import broadcast_bitmap, in_bitmap
 from streamstar.llm.components import connected_components
-from streamstar.llm.shingle_join import group_similar
+from streamstar.llm.shingle_join import _sketch, group_similar
 
 from .plain import space_words
 
@@ -68,3 +72,17 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
+
+
+def test_sketches_tell_sets_apart_that_share_half():
+    grams = np.random.default_rng(5).integers(0, 1 << 63, 1800, dtype=np.uint64) * np.uint64(2)
+    one, half, close = grams[:1200], grams[600:], grams[50:1250]
+    distance = lambda other: int(np.bitwise_count((_sketch(one) ^ _sketch(other)).view(np.uint64)).sum())
+    # Sets of 1200 that overlap in 75 % of their union differ in at most 342 n-grams.
+    assert 342 < distance(half) <= 1200 and distance(close) <= 100
+
+
+def test_bitmap_grows_with_its_keys(spark):
+    bitmap = broadcast_bitmap(spark.range(3_000_000), F.xxhash64("id"))
+    others = np.random.default_rng(6).integers(0, 1 << 63, 100_000, dtype=np.uint64)
+    assert in_bitmap(bitmap.value, others).mean() < 0.15
