@@ -110,6 +110,12 @@ def test_campaign_targets(data):
     assert expected and rounded(audience.campaign_targets(near, tables).collect()) == rounded(expected)
 
 
+def test_only_candidates_with_enough_companions_are_listed(spark):
+    played = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, "a"), (3, "b"), (3, "g")], "broadcaster_id long, game_id string")
+    companions = spark.createDataFrame([("g", "a", 2), ("g", "b", 2), ("b", "a", 1)], "game_id string, companion_id string, least int")
+    assert sorted(audience._candidates(companions, played).collect()) == [("b", 2, 1), ("g", 1, 2)]
+
+
 def test_game_retention(data):
     _, _, tables, w = data
     weeks = defaultdict(set)
