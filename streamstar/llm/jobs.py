@@ -118,8 +118,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document to be toxic, learned from four of five labelled ones."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    machine = learn_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    machine = learn_toxicity(docs.where(~held_out), labels=_table(spark, data_dir, "labels"))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(machine)("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -159,20 +159,31 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray, share: float) -> tuple[floa
     return float(solution[0]), float(solution[1])
 
 
-def learn_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxicity:
+def learn_toxicity(texts: DataFrame, text: str = "text", toxic: str = "toxic",
+                   labels: DataFrame | None = None, key: str = "doc_id") -> Toxicity:
     """Fit the machine on labelled texts (1 toxic, 0 clean; others are ignored).
 
+    ``toxic`` is a column of ``texts``, or of ``labels`` if that is given; both
+    tables then have the column ``key``.
+
     It sees at most ``MAX_TEXTS`` texts of each kind, picked by a hash of their
     content, so the fit needs the same memory for any number of labels. With
     labels of one kind only, every text gets the same low or high score.
     """
-    known = texts.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
-        "text IS NOT NULL AND toxic IN (0, 1)").distinct()
+    # Texts are matched and counted by their digests; only the chosen texts are moved.
+    texts = texts.where(F.col(text).isNotNull()).withColumns(
+        {"_order": F.xxhash64(text), "_digest": F.unhex(F.md5(text))})
+    marks = texts if labels is None else texts.select(key, "_order", "_digest").join(labels.select(key, toxic), key)
+    known = marks.select("_order", "_digest", F.col(toxic).cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Toxicity(np.zeros(_SYMBOLS ** 3), 0.0, 5.0 if 1 in sizes else -5.0)
-    chosen = [[words_of(r["text"]) for r in known.where(F.col("toxic") == kind)
-               .orderBy(F.xxhash64("text")).limit(MAX_TEXTS).toLocalIterator()] for kind in (0, 1)]
+    chosen = []
+    for kind in (0, 1):
+        first = known.where(F.col("toxic") == kind).orderBy("_order", "_digest").limit(MAX_TEXTS).select("_order", "_digest")
+        found = (texts.select("_order", "_digest", F.col(text).alias("text")).join(F.broadcast(first), ["_order", "_digest"])
+                 .dropDuplicates(["_order", "_digest"]).orderBy("_order", "_digest"))
+        chosen.append([words_of(r["text"]) for r in found.toLocalIterator()])
     clean, bad = ([words for words in group if words] for group in chosen)
     if not clean or not bad:
         return Toxicity(np.zeros(_SYMBOLS ** 3), 0.0, -5.0)

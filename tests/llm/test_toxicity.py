@@ -36,3 +36,12 @@ def test_insults_are_found_when_disguised(spark):
     assert [(r.text, r.toxic) for r in got if (r.p >= 0.5) != r.toxic or not 0 <= r.p <= 1] == []
     one_kind = tox.learn_toxicity(spark.createDataFrame([("a b", 0)], "text string, toxic int"))
     assert rows.select(tox.toxicity(one_kind)("text").alias("p")).where("p >= 0.5").count() == 0
+
+
+def test_labels_may_stand_in_a_table_of_their_own(spark):
+    # Made-up insult.
+    docs = spark.createDataFrame([(i, f"green field {i} {'blargwub' if i % 3 == 0 else 'river'}") for i in range(60)] + [(60, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(50)] + [(60, 1), (70, 1), (3, None)], "doc_id long, toxic int")
+    apart, joined = tox.learn_toxicity(docs, labels=labels), tox.learn_toxicity(docs.join(labels, "doc_id"))
+    assert np.allclose(apart.table, joined.table) and (apart.slope, apart.offset) == (joined.slope, joined.offset)
