@@ -28,6 +28,8 @@ UNKNOWN = "und"
 
 _SLICE_BYTES = 1 << 20
 _MANY = 1 << 22
+#: Kinds of letter triples whose vectors are worked on at a time, which bounds memory.
+_KINDS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -78,13 +80,24 @@ def _triples(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         # The last letter of a triple may be the gap in front of the next text.
         within = (owner[1:-1] == owner[:-2]) & (codes[1:-1] != 0)
         vectors = _letter_vectors(alphabet)
-        bound = (np.roll(vectors, 2, axis=1)[kinds // size ** 2] * np.roll(vectors, 1, axis=1)[kinds // size % size]
-                 * vectors[kinds % size])
+        first_letter, second_letter = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
+        bound = np.empty((len(kinds), DIMENSIONS), dtype=np.int8)
+        for low in range(0, len(kinds), _KINDS):
+            some = kinds[low:low + _KINDS]
+            bound[low:low + _KINDS] = first_letter[some // size ** 2] * second_letter[some // size % size] * vectors[some % size]
         has_letter = np.zeros(last - first + 1, dtype=bool)
         has_letter[owner[codes != 0]] = True
         yield first, last, owner[:-2][within], kind[within], bound, has_letter[:-1]
 
 
+def _weighted_sum(counts: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """For each row of ``counts``, the sum of the kinds' vectors, each as often as it occurs."""
+    total = np.zeros((len(counts), DIMENSIONS), dtype=np.float32)
+    for low in range(0, len(bound), _KINDS):
+        total += counts[:, low:low + _KINDS].astype(np.float32) @ bound[low:low + _KINDS].astype(np.float32)
+    return total
+
+
 def learn_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
     """Prototype vector of each language from all rows with a text and a language.
 
@@ -98,9 +111,9 @@ def learn_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang") ->
             for first, last, owner, kind, bound, _ in _triples(batch["text"]):
                 of = index[first:last][owner]
                 for k in np.unique(of).tolist():
-                    counts = np.bincount(kind[of == k], minlength=len(bound)).astype(np.float32)
+                    counts = np.bincount(kind[of == k], minlength=len(bound))
                     name = names.dictionary[k].as_py()
-                    sums[name] = sums.get(name, 0) + (counts @ bound.astype(np.float32)).astype(np.float64)
+                    sums[name] = sums.get(name, 0) + _weighted_sum(counts[None], bound)[0].astype(np.float64)
         for name, vector in sums.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(vector)],
@@ -128,14 +141,13 @@ def language(prototypes: dict[str, np.ndarray]):
         best = np.full(len(texts), -1)
         scores = np.zeros(len(texts))
         for first, last, owner, kind, bound, has_letter in _triples(texts) if names else ():
-            bound = bound.astype(np.float32)
             block = max(1, _MANY // max(1, len(bound)))
             limits = np.searchsorted(owner, np.arange(0, last - first + block, block))
             for step, (low, high) in enumerate(zip(limits[:-1], limits[1:])):
                 rows = min(block, last - first - step * block)
                 counts = np.bincount((owner[low:high] - step * block) * len(bound) + kind[low:high],
                                      minlength=rows * len(bound)).reshape(rows, len(bound))
-                vectors = counts.astype(np.float32) @ bound
+                vectors = _weighted_sum(counts, bound)
                 norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
                 cosines = vectors @ matrix.T / norms[:, None]
                 at = slice(first + step * block, first + step * block + rows)
