@@ -13,6 +13,8 @@ Everything is a DataFrame expression, join or grouping; no group is gathered.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,56 +26,86 @@ _WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20]
 _ROW = ["file", "row"]
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its place in the text and among such lines, size and digest."""
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line that is not blank: its place in the text and among such lines, size and digest."""
     lines = F.expr("""filter(transform(split(text, '\\n'), (line, i) -> struct(i AS at, trim(' \\t\\r' FROM line) AS line)),
                              x -> x.line != '')""")
+    # Any line has the one word that is asked for at least, so words are counted only for more.
+    words = F.greatest(F.regexp_count("x.line", F.lit(_WORD)), F.lit(1)) if min_words > 1 else F.lit(1)
     return docs.select("doc_id", *_ROW, F.posexplode(lines).alias("i", "x")).select(
-        "doc_id", *_ROW, "i", "x.at", F.greatest(F.regexp_count("x.line", F.lit(_WORD)), F.lit(1)).alias("words"), F.md5("x.line").alias("line"))
+        "doc_id", *_ROW, "i", "x.at", words.alias("words"), F.md5("x.line").alias("line"))
 
 
 def _classes(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose ``key`` occurs at least twice, with ``class``: one number for each such key."""
-    names = rows.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct(*_ROW, "i")).alias("first")).where("n > 1")
-    return rows.join(names.select(*key, F.xxhash64("first").alias("class")), key)
+    """Rows whose ``key`` occurs at least twice, with the ``first`` of them and ``class``, one number for each such key."""
+    names = rows.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", *_ROW, "i", "at")).alias("first")).where("n > 1")
+    return rows.join(names.select(*key, "first", F.xxhash64("first.file", "first.row", "first.i").alias("class")), key).drop(*key)
 
 
 def _run_starts(docs: DataFrame, min_words: int) -> DataFrame:
-    """Starts of runs of at least ``min_words`` words, of repeated lines only: ``m`` lines each."""
+    """Repeated lines. From each on, ``m`` repeated lines have ``min_words`` words, or null if they never do."""
+    repeated = _classes(_lines(docs, min_words), ["line"])
+    if min_words <= 1:
+        return repeated.withColumn("m", F.lit(1)).drop("words")
     order = Window.partitionBy(*_ROW).orderBy("i")
     ahead = Window.partitionBy(*_ROW, "stretch").orderBy("before").rangeBetween(0, min_words - 1)
-    repeated = _classes(_lines(docs), ["line"]).drop("line")
     return (repeated.withColumn("stretch", F.col("i") - F.row_number().over(order))
             .withColumn("before", F.sum("words").over(order) - F.col("words"))
             .withColumn("m", F.count("*").over(ahead).cast("int"))
             .withColumn("enough", F.max(F.col("before") + F.col("words")).over(ahead) >= F.col("before") + min_words)
-            .select("doc_id", *_ROW, "i", "at", "class", F.when(F.col("enough"), F.col("m")).alias("m")))
+            .withColumn("m", F.when(F.col("enough"), F.col("m"))).drop("words", "stretch", "before", "enough"))
+
 
+def _levels(starts: DataFrame) -> list[DataFrame]:
+    """Starts of repeated runs of 1, 2, 4, ... lines, as long as any run repeats."""
+    levels, length = [], 1
+    level = starts.checkpoint()
+    while not levels or not level.isEmpty():
+        levels.append(level)
+        behind = Window.partitionBy(*_ROW).orderBy("i").rangeBetween(length, length)
+        pairs = level.drop("first").withColumnRenamed("class", "head").withColumn("tail", F.first("head").over(behind))
+        level, length = _classes(pairs.where("tail IS NOT NULL"), ["head", "tail"]).checkpoint(), 2 * length
+    return levels
 
-def _later_copies(starts: DataFrame) -> DataFrame:
-    """Run starts that repeat an earlier run: ``i`` and ``m`` for each."""
-    found, level, length = None, starts.checkpoint(), 1
-    while not level.isEmpty():
+
+def _enough_words(levels: list[DataFrame]) -> DataFrame:
+    """Lines of every run of ``m`` lines that repeats an earlier one beside it."""
+    runs = []
+    for k, level in enumerate(levels):
         # Runs of length to 2 * length - 1 lines: covered by two of ``length``.
+        length = 1 << k
         tail = level.select(*_ROW, F.col("i").alias("j"), F.col("class").alias("tail"))
-        runs = level.where(F.col("m").between(length, 2 * length - 1))
-        if length == 1:
-            runs = runs.withColumn("tail", F.col("class"))
-        else:
-            runs = runs.withColumn("j", F.col("i") + F.col("m") - length).join(tail, [*_ROW, "j"])
-        first = runs.groupBy("m", "class", "tail").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", *_ROW, "i")).alias("first")).where("n > 1")
-        copies = (runs.join(first, ["m", "class", "tail"])
-                  .where("NOT (file = first.file AND row = first.row AND i < first.i + m)").select(*_ROW, "i", "m"))
-        found = copies if found is None else found.unionByName(copies)
-        if level.where(F.col("m") >= 2 * length).isEmpty():
-            break
-        after = tail.withColumn("i", F.col("j") - length).drop("j")
-        level = _classes(level.withColumnRenamed("class", "head").join(after, [*_ROW, "i"]), ["head", "tail"])
-        level, length = level.drop("head", "tail").checkpoint(), 2 * length
-        if level.where(F.col("m") >= length).isEmpty():
-            break
-    return found
+        covered = (level.drop("first").where(F.col("m").between(length, 2 * length - 1))
+                   .withColumn("j", F.col("i") + F.col("m") - length).join(tail, [*_ROW, "j"]))
+        runs.append(_classes(covered.select("*", F.col("m").alias("lines"), F.col("class").alias("head")).drop("class"),
+                             ["lines", "head", "tail"])
+                    .where("NOT (file = first.file AND row = first.row AND i < first.i + m)").select(*_ROW, "i", "m"))
+    return reduce(DataFrame.unionByName, runs).select(*_ROW, F.explode(F.expr("sequence(i, i + m - 1)")).alias("i")).distinct()
+
+
+def _longest_copies(levels: list[DataFrame]) -> DataFrame:
+    """Every line with an earlier copy, with the longest run of 1, 2, 4, ... lines from it on that has one."""
+    later = [level.where("NOT (file = first.file AND row = first.row AND i = first.i)")
+             .select(*_ROW, "i", F.struct(F.lit(1 << k).alias("lines"), "at", "first").alias("run"))
+             for k, level in enumerate(levels)]
+    return reduce(DataFrame.unionByName, later).groupBy(*_ROW, "i").agg(F.max("run").alias("run"))
+
+
+def _joined(copies: DataFrame) -> DataFrame:
+    """``deleted`` lines of each row, and its ``runs``: copies that follow each other here and there are one."""
+    order = Window.partitionBy(*_ROW).orderBy("i")
+    place = F.struct("run.first.file", "run.first.row", (F.col("run.first.i") - F.col("i")).alias("shift"))
+    goes_on = F.lag(place).over(order).eqNullSafe(place) & (F.lag("i").over(order) == F.col("i") - 1)
+    runs = (copies.withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("number", F.sum("new").over(order))
+            .groupBy(*_ROW, "number").agg(
+                F.min("i").alias("i"), F.max(F.col("i") + F.col("run.lines")).alias("end"),
+                F.min_by("run", "i").alias("run"), F.collect_list("run.at").alias("lines")))
+    # A run within the one before it says nothing new.
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    run = F.struct(F.col("run.at").alias("line"), (F.col("end") - F.col("i")).alias("n_lines"),
+                   F.col("run.first.doc_id").alias("copy_of"), F.col("run.first.at").alias("copy_line"))
+    return (runs.withColumn("run", F.when(F.coalesce(F.col("end") > reached, F.lit(True)), run))
+            .groupBy(*_ROW).agg(F.flatten(F.collect_list("lines")).alias("deleted"), F.sort_array(F.collect_list("run")).alias("runs")))
 
 
 def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -87,21 +119,20 @@ def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     from stored files, as rows are known by file and row.
 
     One row for each row of ``docs``: ``doc_id``, ``text`` without the copies
-    (null stays null), ``n_lines`` before, and ``n_deleted``.
+    (null stays null), ``n_lines`` before, ``n_deleted``, and ``runs``: where the
+    deleted lines come from. Each run names its first ``line`` (from 0), its
+    ``n_lines`` that are not blank, and the document and line where the same
+    lines stand in one piece earlier (``copy_of``, ``copy_line``).
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    starts = _run_starts(docs, min_words).checkpoint()
-    copies = _later_copies(starts)
-    if copies is None:
-        deleted = starts.select(*_ROW, F.array("at").alias("deleted"))
-    else:
-        covered = copies.select(*_ROW, F.explode(F.expr("sequence(i, i + m - 1)")).alias("i")).distinct()
-        deleted = covered.join(starts.select(*_ROW, "i", "at"), [*_ROW, "i"]).groupBy(*_ROW).agg(
-            F.collect_list("at").alias("deleted"))
-    return docs.join(deleted, _ROW, "left").select(
+    levels = _levels(_run_starts(docs, min_words))
+    copies = _longest_copies(levels)
+    if min_words > 1:
+        copies = copies.join(_enough_words(levels), [*_ROW, "i"], "left_semi")
+    return docs.join(_joined(copies), _ROW, "left").select(
         "doc_id",
         F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.expr(
             "array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(deleted, i)), '\\n')")).alias("text"),
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("deleted"), F.lit(0)).alias("n_deleted"))
+        F.coalesce(F.size("deleted"), F.lit(0)).alias("n_deleted"), F.coalesce("runs", F.array()).alias("runs"))

@@ -57,3 +57,20 @@ def test_letters_count_as_words_where_words_are_not_spaced(spark, scratch):
                           "doc_id long, text string").write.parquet(path)
     got = {r.doc_id: r.text for r in delete_repeated_lines(spark.read.parquet(path), min_words=10).collect()}
     assert got == {1: f"{long}\nown\n{short}", 2: f"other\n{short}"}
+
+
+def test_runs_are_as_long_as_their_copies(spark, scratch):
+    passage = [f"line {k} of a passage" for k in range(11)]
+    docs = {1: ["own 1", *passage, "end 1"],
+            2: ["own 2", passage[0], "", *passage[1:], "end 2"],
+            3: [*passage[3:8], "own 3", "end 1", "end 1"],
+            4: ["same"] * 6}
+    path = f"{scratch}/passages"
+    spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs.items()], "doc_id long, text string").write.parquet(path)
+    got = {r.doc_id: (r.text, r.n_deleted, [tuple(run) for run in r.runs])
+           for r in delete_repeated_lines(spark.read.parquet(path)).collect()}
+    assert got == {1: ("\n".join(docs[1]), 0, []),
+                   2: ("own 2\n\nend 2", 11, [(1, 11, 1, 1)]),
+                   3: ("own 3", 7, [(0, 5, 1, 4), (6, 1, 1, 12), (7, 1, 1, 12)]),
+                   # Equal lines repeat themselves: both runs are copies of the first four.
+                   4: ("same", 5, [(1, 4, 4, 0), (2, 4, 4, 0)])}
