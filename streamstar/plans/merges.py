@@ -38,7 +38,7 @@ def merge_streams(target: DataFrame, source: DataFrame) -> DataFrame:
 def changed_streams(before: DataFrame, after: DataFrame) -> DataFrame:
     """Streams that a merge inserted, or updated with other views (NULL equals NULL)."""
     known = before.select("stream_id", F.col("views").alias("views_before"), F.lit(True).alias("_known"))
-    rows = after.join(known, "stream_id", "left")
+    rows = after.join(known.hint("merge"), "stream_id", "left")
     return (rows.where(F.col("_known").isNull() | ~F.col("views").eqNullSafe(F.col("views_before")))
             .select("stream_id", F.when(F.col("_known"), "updated").otherwise("inserted").alias("change"),
                     "broadcaster_id", "game_id", "time_id", "views_before", F.col("views").alias("views_after")))

@@ -80,7 +80,8 @@ class IncrementalWarehouse:
     # previous day's state. ``_upsert_tables`` then upserts broadcasters, games
     # and streams from that state and the previous day's tables. Versions are
     # passed explicitly, so the state of day d+1 can be folded while the tables
-    # of day d are still being written.
+    # of day d are still being written. Tables that grow with the history are
+    # merged, never broadcast: each day would send them through the driver again.
 
     def _fold_titles(self, day_rows: DataFrame, base: str | None) -> str | None:
         """New version of the seen titles, or None when the day adds none."""
@@ -89,7 +90,7 @@ class IncrementalWarehouse:
         if base is None:
             return store.write("titles", day_titles, publish=False)
         seen = store.read("titles", base)
-        new_titles = day_titles.join(seen, "game_title", "left_anti")
+        new_titles = day_titles.join(seen.hint("merge"), "game_title", "left_anti")
         if new_titles.limit(1).count() == 0:
             return None
         return store.write("titles", seen.unionByName(new_titles), publish=False)
@@ -98,7 +99,8 @@ class IncrementalWarehouse:
         """Write unseen start times beside those of ``base``; returns the longer version."""
         day_times = parsed_times(day_rows)
         if base is not None:
-            day_times = day_times.join(self.store.read("time", base).select("time_id"), "time_id", "left_anti")
+            known = self.store.read("time", base).select("time_id")
+            day_times = day_times.join(known.hint("merge"), "time_id", "left_anti")
         return self.store.extend("time", base, time_rows(day_times))
 
     def _fold_state(self, day_rows: DataFrame, state: dict[str, str | None]) -> dict[str, str | None]:
@@ -139,7 +141,7 @@ class IncrementalWarehouse:
 
         def merge_streams():
             best = store.read("best_stream_rows", state["best_stream_rows"])
-            source = streams_from_best_rows(best, title_game_ids(games))
+            source = streams_from_best_rows(best, title_game_ids(games).hint("merge"))
             old = read("streams")
             streams = source if old is None else merges.merge_streams(old, source)
             return store.write("streams", streams, publish=False)

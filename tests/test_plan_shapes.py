@@ -7,7 +7,7 @@ import io
 import pytest
 
 from streamstar import jobs
-from streamstar.plans import reports, warehouse
+from streamstar.plans import merges, reports, warehouse
 from streamstar.sources import read_table
 
 PLAN_JOBS = ["top_broadcasters", "top_games", "fact_streams_with_title_map", "fuzzy_title_match",
@@ -51,3 +51,9 @@ def test_reports_aggregate_before_joining_names(spark, small_dir):
     # Two aggregations: per channel id and month, then per name and month.
     assert plan.count("HashAggregate(keys=[broadcaster_id") >= 1
     assert "TakeOrderedAndProject" in plan
+
+
+def test_known_streams_are_merged_not_broadcast(spark):
+    streams = spark.range(3).selectExpr("id AS stream_id", "id AS broadcaster_id", "'g' AS game_id",
+                                        "timestamp_ntz'2015-02-01 00:00:00' AS time_id", "id AS views")
+    assert "Broadcast" not in _plan(merges.changed_streams(streams, streams))
