@@ -65,10 +65,14 @@ def check_summary(tables: dict[str, DataFrame]) -> DataFrame:
     nn = (not_null_report(tables).where(F.col("n_null") > 0)
           .select("table_name", F.lit("not_null").alias("check_name"), "column_name",
                   F.col("n_null").alias("n_violations")))
-    fk = (foreign_key_report(tables).groupBy("column_name")
-          .agg(F.count(F.lit(1)).cast("bigint").alias("n_violations"))
-          .select(F.lit("streams").alias("table_name"), F.lit("foreign_key").alias("check_name"),
-                  "column_name", "n_violations"))
+    # Streams are counted by key first, so that each key is looked up once.
+    orphans = {column: orphan_keys(tables["streams"].groupBy(column).count(), tables[dim], column)
+               for column, dim in schemas.FACT_REFERENCES.items()}
+    fk = _union([
+        keys.agg(F.sum("count").alias("n_violations")).where("n_violations > 0")
+        .select(F.lit("streams").alias("table_name"), F.lit("foreign_key").alias("check_name"),
+                F.lit(column).alias("column_name"), "n_violations")
+        for column, keys in orphans.items()])
     return pk.unionByName(nn).unionByName(fk)
 
 
@@ -151,7 +155,7 @@ def stage_new_rows(store: TableStore, history: DataFrame) -> None:
     are new or have grown.
     """
     staged = store.read_appended("staging")
-    new_rows = history
+    new_rows, by_day = history, False
     if staged is not None:
         columns = history.columns
         staged = staged.select(*columns)
@@ -159,7 +163,10 @@ def stage_new_rows(store: TableStore, history: DataFrame) -> None:
                    .select(F.col("source_file").alias("_file")))
         of_changed = lambda rows: rows.join(changed, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
         new_rows = of_changed(history).exceptAll(of_changed(staged))
-    store.append("staging", new_rows.select(*history.columns), partition_by=["batch_day"])
+        by_day = any("/batch_day=" in path for path in staged.inputFiles())
+    # A folder for each day would mean sorting all rows on disk first. A table
+    # that already has such folders keeps them.
+    store.append("staging", new_rows.select(*history.columns), partition_by=["batch_day"] if by_day else None)
 
 
 def load_warehouse(store: TableStore, history: DataFrame, catalog: DataFrame) -> DataFrame:

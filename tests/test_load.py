@@ -107,6 +107,29 @@ def test_new_rows_of_a_known_file_are_staged(spark):
     assert staged.exceptAll(rows).isEmpty() and rows.exceptAll(staged).isEmpty()
 
 
+def test_staging_is_written_without_sorting_and_keeps_folders_it_has(spark):
+    import os
+
+    rows, both = stream_rows(spark, GOLDEN_DAY_1), stream_rows(spark, GOLDEN_DAY_1 + GOLDEN_DAY_2)
+    plain, by_day = (TableStore(spark, tempfile.mkdtemp(prefix="wh-")) for _ in range(2))
+    by_day.append("staging", rows, partition_by=["batch_day"])
+    load.stage_new_rows(plain, rows)
+    for store, has_folders in ((plain, False), (by_day, True)):
+        load.stage_new_rows(store, both)
+        assert any(f.startswith("batch_day=") for f in os.listdir(f"{store.root}/staging/rows")) == has_folders
+        staged = store.read_appended("staging").select(*both.columns)
+        assert staged.exceptAll(both).isEmpty() and both.exceptAll(staged).isEmpty()
+
+
+def test_summary_counts_streams_without_a_dimension_row(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    load.load_warehouse(store, stream_rows(spark, GOLDEN_DAY_1 + GOLDEN_DAY_2), catalog(spark))
+    tables = load.read_tables(store)
+    tables["time"] = tables["time"].limit(0)
+    found = [tuple(r) for r in load.check_summary(tables).collect()]
+    assert found == [("streams", "foreign_key", "time_id", tables["streams"].count())]
+
+
 def test_init_warehouse_twice_in_a_process(spark):
     for _ in range(2):
         load.init_warehouse(TableStore(spark, tempfile.mkdtemp(prefix="wh-")))
