@@ -623,11 +623,8 @@ def replay_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "replay_delivery_check")
     engine = IncrementalWarehouse(store, _catalog(spark, data_dir))
     engine.run(spark, _landing(data_dir))
-    # Snapshot the tables: the time table grows by appends, so a lazy read of
-    # its folder would see rows added by the replay.
-    before = {}
-    for table in ("broadcasters", "time", "games", "streams"):
-        before[table] = store.read(f"before_{table}", store.write(f"before_{table}", store.read(table)))
+    # Versions never change once written, so these frames keep the tables before the replay.
+    before = engine.tables()
     redelivery = f"{store.root}/redelivery"
     (_staging(spark, data_dir).where(F.col("batch_day") == F.lit(REPLAY_DAY))
      .write.mode("errorifexists").parquet(redelivery))

@@ -278,11 +278,13 @@ def replay_differences(before: dict[str, DataFrame], after: dict[str, DataFrame]
     """
     out = None
     for table in WAREHOUSE_TABLES:
-        b, a = before[table], after[table]
-        text = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in b.columns])
-        diff = (b.exceptAll(a).select(F.lit(table).alias("table_name"), F.lit("before").alias("side"),
-                                      text.alias("row_text"))
-                .unionByName(a.exceptAll(b).select(F.lit(table).alias("table_name"),
-                                                   F.lit("after").alias("side"), text.alias("row_text"))))
+        columns = before[table].columns
+        text = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+        # Equal rows of both sides cancel out; what is left over belongs to one side.
+        left_over = (before[table].withColumn("_n", F.lit(1)).unionByName(after[table].withColumn("_n", F.lit(-1)))
+                     .groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+        diff = (left_over.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n"))))
+                .select(F.lit(table).alias("table_name"), F.when(F.col("_n") > 0, "before").otherwise("after").alias("side"),
+                        text.alias("row_text")))
         out = diff if out is None else out.unionByName(diff)
     return out

@@ -14,11 +14,12 @@ from streamstar.operators import TableStore
 from streamstar.plans import enrichment, merges, staging, warehouse
 from streamstar.plans.load import marts
 from streamstar.sources.delivery import read_delivery_lines
-from streamstar.streaming import best_rows
+from streamstar.streaming import best_rows, incremental
 from streamstar.streaming.deliveries import DeliveryIngest
 from streamstar.streaming.incremental import IncrementalWarehouse, replay_differences
 from tests.fixtures import GOLDEN_CATALOG, GOLDEN_DAY_1, GOLDEN_DAY_2, catalog, row, stream_rows
 from tests.test_delivery_files import GOOD, _delivery, _field
+from tests.test_plan_shapes import _plan
 
 EXTRA_DAY_3 = [
     row(3, 6, 4, "2015-02-03T10:00:00Z", "Moon Miner", 600, "eve", 9, "-1", "EN"),
@@ -167,6 +168,16 @@ def test_delivery_ingest_loads_each_file_once(spark):
             .collect()] == [("2015-02-01/b.tsv", 2, "bad_views")]
 
 
+def test_replay_differences_counts_copies_in_one_pass(spark):
+    one = spark.createDataFrame([(1, None)], "k int, v string")
+    before = {t: one for t in incremental.WAREHOUSE_TABLES}
+    after = before | {"time": one.unionByName(one).unionByName(one)}
+    found = replay_differences(before, after)
+    # Rows of both sides are brought together once for each table, not once for each side.
+    assert _plan(found).count("Exchange hashpartitioning") <= len(before)
+    assert [tuple(r) for r in found.collect()] == [("time", "after", "1\t")] * 2
+
+
 def test_replay_differences_reports_changed_rows(spark):
     before = {t: spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
               for t in ("broadcasters", "time", "games", "streams")}
