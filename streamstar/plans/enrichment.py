@@ -65,9 +65,13 @@ def catalog_hits(catalog: DataFrame) -> DataFrame:
 
 def title_hits(titles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Titles (a ``game_title`` column) joined to their catalog hit, slug present."""
+    return hits_of_titles(titles, catalog_hits(catalog))
+
+
+def hits_of_titles(titles: DataFrame, hits: DataFrame) -> DataFrame:
+    """As ``title_hits``, from the ``catalog_hits`` of the catalog."""
     keyed = titles.select("game_title").withColumn("match_key", match_key("game_title"))
-    return (keyed.join(catalog_hits(catalog), "match_key", "inner")
-            .where(F.col("slug").isNotNull()))
+    return keyed.join(hits, "match_key", "inner").where(F.col("slug").isNotNull())
 
 
 def games_from_title_pairs(pairs: DataFrame) -> DataFrame:

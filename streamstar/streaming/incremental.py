@@ -16,11 +16,10 @@ With ``record_changes`` each day also writes which streams it inserted or
 changed, and the monthly marts follow from these: only months with a change are
 summed up again. Both are published together with the day.
 
-The rerun is never done over the raw history. Three small state tables stand
-in for it: the best observation per stream, the best observation per channel
-and the set of titles seen. Each is a fold of the days so far (the best row is
-associative), so a day's work is proportional to those tables, not to the
-number of observations staged.
+The rerun is never done over the raw history. Small state tables stand in for it:
+the best rows of streams and of channels, and the titles seen. What each day of a
+batch adds to them is found in one pass over the batch. Channels and streams are
+then upserted only from the best rows that their day brought.
 
 Progress is durable on two levels. The streaming checkpoint records which
 files each batch covered, so a restarted query only reads new files. Within a
@@ -29,31 +28,36 @@ writes, so a crash leaves the previous day's tables in place; replaying a
 day, or a whole batch, changes nothing because every step is idempotent.
 A fingerprint of the catalog is published with the tables: after a change of
 the catalog, the next day matches all titles seen so far again.
-Days are pipelined: the state of day d+1 is folded while the tables of day d
-are written, and each day is published in order once both are done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamstar.functions import usable_title
-from streamstar.operators import TableStore
+from streamstar.functions import calendar_parts, usable_title
+from streamstar.operators import TableStore, best_row
 from streamstar.plans import merges
 from streamstar.plans.load import MART_COLUMNS, marts, run_concurrently, touched_months_of
-from streamstar.plans.enrichment import games_from_title_pairs, title_hits
+from streamstar.plans.enrichment import catalog_hits, games_from_title_pairs, hits_of_titles
 from streamstar.plans.reports import top_broadcasters
-from streamstar.plans.warehouse import (clean_broadcasters, parsed_times, streams_from_best_rows,
-                                        time_rows, title_game_ids)
-from streamstar.streaming.best_rows import broadcaster_state, staging_stream, stream_state
+from streamstar.plans.warehouse import (broadcaster_candidates, broadcaster_order, clean_broadcasters, parsed_times,
+                                        qualifying_stream_rows, stream_order, streams_from_best_rows, title_game_ids)
+from streamstar.streaming.best_rows import staging_stream
 
 WAREHOUSE_TABLES = ["broadcasters", "time", "games", "streams"]
 
 
+def _done(value) -> Future:
+    future = Future()
+    future.set_result(value)
+    return future
+
+
 def catalog_fingerprint(catalog: DataFrame) -> DataFrame:
     """One row that differs when the catalog's rows do, in whatever order they come."""
     text = F.to_json(F.struct(*catalog.columns))
@@ -62,6 +66,24 @@ def catalog_fingerprint(catalog: DataFrame) -> DataFrame:
                        total(F.xxhash64(F.lit("again"), text)).alias("second_digest"))
 
 
+#: A state table of more parts than this is written anew as one before a batch.
+MAX_PARTS = 100
+
+
+@dataclass
+class Gains:
+    """What each delivery day of a batch adds to a state table."""
+
+    rows: DataFrame     # with the day's number in ``step``
+    base: str           # version before the batch
+    version: str        # of ``rows``, one folder for each step
+    steps: list[int]    # those that add anything
+
+    def until(self, step: int) -> str:
+        """Version of the table after the day."""
+        return ",".join([self.base, *(f"{self.version}/step={s}" for s in self.steps if s <= step)])
+
+
 class IncrementalWarehouse:
     """Warehouse tables plus the state that lets them be upserted day by day."""
 
@@ -71,94 +93,92 @@ class IncrementalWarehouse:
         self.catalog = catalog
         self.report_k = report_k
         self.record_changes = record_changes
-        self.streams_state = stream_state(store)
-        self.broadcasters_state = broadcaster_state(store)
-
-    # -- one day -------------------------------------------------------------------
-    # A day has two parts. ``_fold_state`` folds the day's rows into the state
-    # tables (best rows, titles) and appends new start times; it needs only the
-    # previous day's state. ``_upsert_tables`` then upserts broadcasters, games
-    # and streams from that state and the previous day's tables. Versions are
-    # passed explicitly, so the state of day d+1 can be folded while the tables
-    # of day d are still being written. Tables that grow with the history are
-    # merged, never broadcast: each day would send them through the driver again.
-
-    def _fold_titles(self, day_rows: DataFrame, base: str | None) -> str | None:
-        """New version of the seen titles, or None when the day adds none."""
-        store = self.store
-        day_titles = day_rows.where(usable_title("game_title")).select("game_title").distinct()
-        if base is None:
-            return store.write("titles", day_titles, publish=False)
-        seen = store.read("titles", base)
-        new_titles = day_titles.join(seen.hint("merge"), "game_title", "left_anti")
-        if new_titles.limit(1).count() == 0:
+
+    # -- state ---------------------------------------------------------------------
+    # The state tables only gain rows. What each day adds is found for all days of a
+    # batch at once, so the history is shuffled once for a batch, not for each day.
+    # Tables that grow with the history are merged, never broadcast: they would be
+    # sent through the driver.
+
+    def _known(self, table: str, keys: list[str], order: list | None) -> DataFrame | None:
+        version = self.store.current_version(table)
+        if version is None:
             return None
-        return store.write("titles", seen.unionByName(new_titles), publish=False)
-
-    def _append_times(self, day_rows: DataFrame, base: str | None) -> str:
-        """Write unseen start times beside those of ``base``; returns the longer version."""
-        day_times = parsed_times(day_rows)
-        if base is not None:
-            known = self.store.read("time", base).select("time_id")
-            day_times = day_times.join(known.hint("merge"), "time_id", "left_anti")
-        return self.store.extend("time", base, time_rows(day_times))
-
-    def _fold_state(self, day_rows: DataFrame, state: dict[str, str | None]) -> dict[str, str | None]:
-        out = run_concurrently({
-            "best_broadcaster_rows": lambda: self.broadcasters_state.fold(
-                day_rows, publish=False, base_version=state.get("best_broadcaster_rows")),
-            "best_stream_rows": lambda: self.streams_state.fold(
-                day_rows, publish=False, base_version=state.get("best_stream_rows")),
-            "titles": lambda: self._fold_titles(day_rows, state.get("titles")),
-            "time": lambda: self._append_times(day_rows, state.get("time")),
-        })
-        out["titles_changed"] = out["titles"] is not None
-        if out["titles"] is None:
-            out["titles"] = state.get("titles")
-        return out
+        known = self.store.read(table, version)
+        if version.count(",") < MAX_PARTS:
+            return known
+        self._bases[table] = self.store.write(table, best_row(known, keys, order) if order else known, publish=False)
+        return self.store.read(table, self._bases[table])
 
-    def _upsert_tables(self, state: dict, tables: dict[str, str | None], day: dt.date | None) -> dict[str, str]:
-        """Broadcasters, games and streams after the day; returns new versions."""
+    def _write_gains(self, table: str, rows: DataFrame) -> Gains:
         store = self.store
+        base = self._bases.get(table) or store.current_version(table) or store.write(
+            table, rows.drop("step").limit(0), publish=False)
+        version = store.write(table, rows.hint("rebalance", "step"), publish=False, partition_by=["step"])
+        written = store.spark.read.schema(rows.schema).parquet(store.path(table, version))
+        return Gains(written, base, version, sorted(r.step for r in written.select("step").distinct().collect()))
+
+    def _better_rows(self, table: str, candidates: DataFrame, key: str, order: list) -> Gains:
+        """Each day's best row per key where it is better than all rows of earlier days."""
+        rows = best_row(candidates, [key, "step"], order)
+        known = self._known(table, [key], order)
+        if known is not None:
+            rows = rows.unionByName(known.withColumn("step", F.lit(-1)))
+        better = Window.partitionBy(key).orderBy(*order, "step").rowsBetween(Window.unboundedPreceding, -1)
+        return self._write_gains(table, rows.withColumn("_earliest", F.min("step").over(better))
+                                 .where("step >= 0 AND (_earliest IS NULL OR step < _earliest)").drop("_earliest"))
+
+    def _new_values(self, table: str, values: DataFrame, key: str) -> DataFrame:
+        """Values not known before the batch, with the first day that has them."""
+        first = values.groupBy(key).agg(F.min("step").alias("step"))
+        known = self._known(table, [key], None)
+        return first if known is None else first.join(known.select(key).hint("merge"), key, "left_anti")
+
+    def _fold_state(self, rows: DataFrame) -> dict[str, Gains]:
+        """What the days add to each state table; ``rows`` have their day's number in ``step``."""
+        self._bases = {}
+        titles = rows.where(usable_title("game_title")).select("game_title", "step")
+
+        def new_times():
+            times = self._new_values("time", parsed_times(rows, "step"), "time_id")
+            return times.select("time_id", *calendar_parts("time_id"), "step")
+
+        return run_concurrently({
+            "best_broadcaster_rows": lambda: self._better_rows(
+                "best_broadcaster_rows", broadcaster_candidates(rows, "step"), "broadcaster_id", broadcaster_order()),
+            "best_stream_rows": lambda: self._better_rows(
+                "best_stream_rows", qualifying_stream_rows(rows, "step"), "stream_id", stream_order()),
+            "titles": lambda: self._write_gains("titles", self._new_values("titles", titles, "game_title")),
+            "time": lambda: self._write_gains("time", new_times()),
+        })
 
-        def read(table):
-            return store.read(table, tables[table]) if tables.get(table) else None
+    # -- tables after one day --------------------------------------------------------
+    # Each takes the version before the day and returns the one after it.
 
-        def merge_channels():
-            source = clean_broadcasters(store.read("best_broadcaster_rows", state["best_broadcaster_rows"]))
-            old = read("broadcasters")
-            channels = source if old is None else merges.merge_broadcasters(old, source)
-            return store.write("broadcasters", channels, publish=False)
+    def _merge_broadcasters(self, state: dict[str, Gains], step: int, before: str | None) -> str:
+        source = clean_broadcasters(state["best_broadcaster_rows"].rows.where(F.col("step") == step))
+        return self.store.write("broadcasters", source if before is None else merges.merge_broadcasters(
+            self.store.read("broadcasters", before), source), publish=False)
 
+    def _merge_games(self, state: dict[str, Gains], step: int, before: str | None, new_catalog: bool) -> str:
         # Games change only with a title seen for the first time or another catalog.
-        games = read("games")
-        if state["titles_changed"] or games is None or tables["catalog_fingerprint"] != self._fingerprint:
-            source = games_from_title_pairs(title_hits(store.read("titles", state["titles"]), self.catalog))
-            games = source if games is None else merges.merge_games(games, source)
-            write_games = True
-        else:
-            write_games = False
-
-        def merge_streams():
-            best = store.read("best_stream_rows", state["best_stream_rows"])
-            source = streams_from_best_rows(best, title_game_ids(games).hint("merge"))
-            old = read("streams")
-            streams = source if old is None else merges.merge_streams(old, source)
-            return store.write("streams", streams, publish=False)
-
-        tasks = {"broadcasters": merge_channels, "streams": merge_streams}
-        if write_games:
-            tasks["games"] = lambda: store.write("games", games, publish=False)
-        written = {**tables, **run_concurrently(tasks), "catalog_fingerprint": self._fingerprint}
-
-        if self.report_k:
-            report = top_broadcasters(store.read("streams", written["streams"]),
-                                      store.read("broadcasters", written["broadcasters"]),
-                                      self.report_k)
-            written["top_broadcasters"] = store.write("top_broadcasters", report, publish=False)
-        if self.record_changes:
-            written |= self._write_changes(tables, written, day)
-        return written
+        if before is not None and not new_catalog and step not in state["titles"].steps:
+            return before
+        titles = self.store.read("titles", state["titles"].until(step))
+        source = games_from_title_pairs(hits_of_titles(titles, self._catalog_hits))
+        return self.store.write("games", source if before is None else merges.merge_games(
+            self.store.read("games", before), source), publish=False)
+
+    def _merge_streams(self, state: dict[str, Gains], step: int, before: str | None, new_catalog: bool, games: str) -> str:
+        # With the same catalog a game's title only gives way to a greater one, so no title
+        # seen before gains a game, and streams that keep their best row stay as they are.
+        best = state["best_stream_rows"].rows.where(F.col("step") == step)
+        if new_catalog:
+            best = best_row(self.store.read("best_stream_rows", state["best_stream_rows"].until(step)),
+                            ["stream_id"], stream_order())
+        source = streams_from_best_rows(best, title_game_ids(self.store.read("games", games)).hint("merge"))
+        return self.store.write("streams", source if before is None else merges.merge_streams(
+            self.store.read("streams", before), source), publish=False)
 
     def _write_changes(self, before: dict[str, str | None], after: dict[str, str], day: dt.date | None) -> dict[str, str]:
         """Streams that the day inserted or changed, and the marts of the months they touch."""
@@ -178,13 +198,6 @@ class IncrementalWarehouse:
             rows = store.read("marts", before["marts"]).join(months, ["year", "month"], "left_anti").unionByName(rows.select(*MART_COLUMNS))
         return {"stream_changes": listed, "marts": store.write("marts", rows.select(*MART_COLUMNS), publish=False)}
 
-    def _published(self) -> tuple[dict, dict]:
-        versions = self.store.versions()
-        state = {t: versions.get(t) for t in ("best_broadcaster_rows", "best_stream_rows", "titles", "time")}
-        tables = {t: versions.get(t) for t in ("broadcasters", "games", "streams", "top_broadcasters",
-                                                "catalog_fingerprint", "stream_changes", "marts")}
-        return state, tables
-
     def _fingerprint_version(self, published: str | None) -> str:
         """Version of the stored fingerprint: the published one while the catalog is the same."""
         now = catalog_fingerprint(self.catalog).collect()
@@ -193,45 +206,50 @@ class IncrementalWarehouse:
         rows = self.store.spark.createDataFrame(now, "n_rows bigint, digest string, second_digest string")
         return self.store.write("catalog_fingerprint", rows.coalesce(1), publish=False)
 
-    def apply_days(self, day_frames: list[DataFrame], names: list[dt.date | None] | None = None) -> None:
+    def apply_days(self, rows: DataFrame, names: dict[int, dt.date | None]) -> None:
         """Apply delivery days in order, publishing every table after each day.
 
-        ``names`` are the days' dates, under which changes are recorded.
+        ``rows`` have the number of their day, from 0, in ``step``; ``names`` are
+        the dates of these numbers, under which changes are recorded.
 
-        The driver thread folds the state day after day; one writer thread
-        upserts the tables of each day from that day's state and publishes the
-        day (state and tables together), strictly in day order. So the state of
-        later days is folded while earlier days' tables are being written.
+        Each table goes through the days in a thread of its own, so the games of
+        later days are merged while the streams of earlier ones are written. A day
+        is published, state and tables together, when all its tables are there. After
+        a failed day none is: the batch is replayed from the last published day.
         """
-        state, self._tables = self._published()
-        self._fingerprint = self._fingerprint_version(self._tables["catalog_fingerprint"])
-        self._writer_failed = False
-        with ThreadPoolExecutor(max_workers=1) as writer:
-            days = []
-            for day_rows, name in zip(day_frames, names or [None] * len(day_frames)):
-                state = self._fold_state(day_rows, state)
-                days.append(writer.submit(self._write_day, state, name))
-            for day in days:
-                day.result()
-
-    def _write_day(self, state: dict, name: dt.date | None) -> None:
-        # After a failed day no later day may be published: the batch is
-        # replayed from the last published day instead.
-        if self._writer_failed:
-            raise RuntimeError("an earlier delivery day failed; later days are not applied")
-        try:
-            tables = self._upsert_tables(state, dict(self._tables), name)
-            versions = {t: v for t, v in {**state, **tables}.items()
-                        if v is not None and t != "titles_changed"}
-            self.store.publish_many(versions)
-        except Exception:
-            self._writer_failed = True
-            raise
-        self._tables = tables
+        published = self.store.versions()
+        tables = {t: published.get(t) for t in ("broadcasters", "games", "streams", "top_broadcasters",
+                                                "catalog_fingerprint", "stream_changes", "marts")}
+        fingerprint = self._fingerprint_version(tables["catalog_fingerprint"])
+        self._catalog_hits = self.store.read("catalog_hits", self.store.write(
+            "catalog_hits", catalog_hits(self.catalog), publish=False))
+        state = self._fold_state(rows)
+        with ThreadPoolExecutor(1) as channels, ThreadPoolExecutor(1) as games, ThreadPoolExecutor(1) as streams:
+            days, last = [], {t: _done(tables[t]) for t in ("broadcasters", "games", "streams")}
+            for step in sorted(names):
+                new_catalog = not days and fingerprint != tables["catalog_fingerprint"]
+                b, g, s = last["broadcasters"], last["games"], last["streams"]
+                g_after = games.submit(lambda k, g, new: self._merge_games(state, k, g.result(), new), step, g, new_catalog)
+                last = {"games": g_after,
+                        "broadcasters": channels.submit(lambda k, b: self._merge_broadcasters(state, k, b.result()), step, b),
+                        "streams": streams.submit(lambda k, s, new, g: self._merge_streams(state, k, s.result(), new, g.result()),
+                                                  step, s, new_catalog, g_after)}
+                days.append((step, last))
+            for step, merged in days:
+                after = {**tables, **{t: version.result() for t, version in merged.items()}, "catalog_fingerprint": fingerprint}
+                if self.report_k:
+                    report = top_broadcasters(self.store.read("streams", after["streams"]),
+                                              self.store.read("broadcasters", after["broadcasters"]), self.report_k)
+                    after["top_broadcasters"] = self.store.write("top_broadcasters", report, publish=False)
+                if self.record_changes:
+                    after |= self._write_changes(tables, after, names[step])
+                versions = {**{t: gains.until(step) for t, gains in state.items()}, **after}
+                self.store.publish_many({t: v for t, v in versions.items() if v is not None})
+                tables = after
 
     def apply_day(self, day_rows: DataFrame) -> None:
         """Fold one delivery day into the state and upsert the tables."""
-        self.apply_days([day_rows])
+        self.apply_days(day_rows.withColumn("step", F.lit(0)), {0: None})
 
     # -- one micro-batch -----------------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int, source_name: str = "deliveries") -> None:
@@ -247,7 +265,11 @@ class IncrementalWarehouse:
                 .where((F.col("source") == source_name) & (F.col("batch_id") == batch_id))
                 .drop("source", "batch_id"))
         days = [r.batch_day for r in rows.select("batch_day").distinct().orderBy("batch_day").collect()]
-        self.apply_days([rows.where(F.col("batch_day") == F.lit(day)) for day in days], days)
+        dated = [day for day in days if day is not None]
+        first = dated[0] if dated else dt.date.min
+        # Rows without a day belong to none.
+        self.apply_days(rows.where(F.col("batch_day").isNotNull()).withColumn("step", F.date_diff("batch_day", F.lit(first))),
+                        {(day - first).days: day for day in dated} or {0: None})
 
     def staging(self) -> DataFrame:
         """Every staged row, from every source and batch."""

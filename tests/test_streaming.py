@@ -135,6 +135,31 @@ def test_changes_are_recorded_and_a_failed_day_is_never_seen(spark, monkeypatch)
     assert sorted(map(repr, loaded.store.read("marts").collect())) == sorted(map(repr, marts(tables).collect()))
 
 
+def test_a_day_upserts_only_streams_whose_best_row_it_brought(spark, monkeypatch):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="warehouse-")
+    days, upserted, merge = [GOLDEN_DAY_1, GOLDEN_DAY_2, EXTRA_DAY_3], [], merges.merge_streams
+
+    def watched(old, source):
+        upserted.append(sorted(r.stream_id for r in source.collect()))
+        return merge(old, source)
+
+    monkeypatch.setattr(merges, "merge_streams", watched)
+    # Also when the state is put together before each load.
+    monkeypatch.setattr(incremental, "MAX_PARTS", 0)
+    for k, rows in enumerate([days[0] + days[1], days[2]]):
+        _land(spark, landing, rows, f"part{k}")
+        engine = IncrementalWarehouse(TableStore(spark, root), catalog(spark))
+        engine.run(spark, landing)
+    monkeypatch.undo()
+    # On day three, stream 1 has more views than before and stream 6 is new; stream 3 has no better row.
+    best = lambda upto: {r.stream_id: r.views for r in warehouse.best_stream_rows(stream_rows(spark, sum(days[:upto], []))).collect()}
+    changed = {s for s, views in best(3).items() if best(2).get(s, -1) != views}
+    assert len(upserted) == 2 and set(upserted[1]) <= changed < set(best(3))
+    want = _daily_reruns(spark, days, catalog(spark))
+    for table, got in engine.tables().items():
+        assert _rows(got) == _rows(want[table].select(*got.columns)), table
+
+
 def test_games_listed_later_appear_with_their_streams(spark):
     landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="warehouse-")
     _land(spark, landing, GOLDEN_DAY_1, "day1")
